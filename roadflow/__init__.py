@@ -16,3 +16,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code inside Python UDF closures, so executors run the
+# same code as the caller whether or not the package is installed on them.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

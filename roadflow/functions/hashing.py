@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MOD = 4294967296  # 2^32
 
+def java_hash_values(values: pd.Series) -> pd.Series:
+    """Java ``String.hashCode`` of each string, as signed decimal text.
 
-def java_string_hash(c: Column | str) -> Column:
-    """Java ``String.hashCode`` of a string, as signed decimal text.
-
-    The hash runs over UTF-16 code units: ``h = 31 * h + unit`` with 32-bit
-    wrap-around. A character outside the Basic Multilingual Plane counts as its
-    two surrogate units. Null input gives null.
+    The hash is ``sum(unit[i] * 31^(n-1-i))`` over the UTF-16 code units, with
+    32-bit wrap-around. Multiplying and adding ``uint32`` arrays wraps the same
+    way, so one vectorised pass covers a whole batch of strings.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    chars = F.filter(F.split(col, ""), lambda x: x != F.lit(""))
-
-    def step(h, x):
-        cp = F.ascii(x).cast("long")
-        hi = F.lit(0xD800) + F.shiftright(cp - F.lit(0x10000), 10)
-        lo = F.lit(0xDC00) + F.bitwise_and(cp - F.lit(0x10000), F.lit(0x3FF))
-        bmp = F.pmod(h * F.lit(31) + cp, F.lit(_MOD))
-        pair = F.pmod(F.pmod(h * F.lit(31) + hi, F.lit(_MOD)) * F.lit(31) + lo, F.lit(_MOD))
-        return F.when(cp > F.lit(0xFFFF), pair).otherwise(bmp)
-
-    unsigned = F.aggregate(chars, F.lit(0).cast("long"), step)
-    signed = F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(_MOD)).otherwise(unsigned)
-    return F.when(col.isNotNull(), signed.cast("string"))
+    mask = values.notna().to_numpy()
+    out = pd.Series([None] * len(values), index=values.index, dtype=object)
+    if not mask.any():
+        return out
+    encoded = [s.encode("utf-16-be") for s in values[mask]]
+    lengths = np.fromiter((len(b) // 2 for b in encoded), dtype=np.int64, count=len(encoded))
+    units = np.frombuffer(b"".join(encoded), dtype=">u2").astype(np.uint32)
+    total = int(lengths.sum())
+    hashes = np.zeros(len(encoded), dtype=np.uint32)
+    if total:
+        maxlen = int(lengths.max())
+        pow31 = np.ones(maxlen, dtype=np.uint32)
+        for i in range(1, maxlen):
+            pow31[i] = pow31[i - 1] * np.uint32(31)
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        owner = np.repeat(np.arange(len(encoded)), lengths)
+        exponent = ends[owner] - 1 - np.arange(total)
+        terms = units * pow31[exponent]
+        nonempty = lengths > 0
+        sums = np.add.reduceat(terms, starts[nonempty]).astype(np.uint32)
+        hashes[nonempty] = sums
+    signed = hashes.astype(np.int64)
+    signed[signed >= 2**31] -= 2**32
+    out[mask] = signed.astype(str)
+    return out
+
+
+@F.pandas_udf("string")
+def _java_hash_udf(values: pd.Series) -> pd.Series:
+    return java_hash_values(values)
+
+
+def java_string_hash(c: Column | str) -> Column:
+    """Java ``String.hashCode`` of a string column, as signed decimal text; null stays null."""
+    return _java_hash_udf(F.col(c) if isinstance(c, str) else c)

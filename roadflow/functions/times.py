@@ -47,7 +47,7 @@ def day_key(c: Column | str) -> Column:
 
 def parse_day(c: Column | str) -> Column:
     """Day-first date: first token parsed as ``d/M/yyyy``; impossible dates are null."""
-    return F.try_to_date(F.get(F.split(_c(c), " "), 0), F.lit(DAY_FORMAT))
+    return F.try_to_date(F.get(F.split(_c(c), " "), 0), DAY_FORMAT)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -163,3 +163,77 @@ def lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
               .withColumn("_tot", F.sum("_n").over(Window.partitionBy(*keys))))
     return (ranked.filter(F.col("_cum") * 2 >= F.col("_tot"))
             .groupBy(*keys).agg(F.min(value).alias("median")))
+
+
+def open_intervals(incidents: DataFrame) -> DataFrame:
+    """Open interval ``[start, end)`` of each incident; ``end`` null means still open.
+
+    Closed incidents without a parseable closing time and incidents without a
+    parseable first sighting are left out.
+    """
+    start = parse_minute("first_seen")
+    keep = start.isNotNull() & (~F.col("is_closed") | F.col("closed_at").isNotNull())
+    return incidents.filter(keep).select(
+        "incident_id", "lat", "lon", start.alias("start"),
+        F.when(F.col("is_closed"), F.col("closed_at")).alias("end"))
+
+
+def open_per_hour(intervals: DataFrame, first_hour: str, hours: int) -> DataFrame:
+    """Incidents open during each hour of ``[first_hour, first_hour + hours)``.
+
+    Each interval adds +1 at the first hour it overlaps and -1 after the last,
+    and a running sum over the hour spine gives the counts, so the work grows
+    with the number of incidents, not with incidents times hours.
+    """
+    from pyspark.sql import Window
+
+    spark = intervals.sparkSession
+    lo = F.lit(first_hour).cast("timestamp_ntz")
+    hi = F.timestamp_add("HOUR", F.lit(hours), lo)
+    start_hour = F.date_trunc("hour", F.col("start")).cast("timestamp_ntz")
+    end = F.col("end")
+    end_hour = F.date_trunc("hour", end).cast("timestamp_ntz")
+    last_hour = F.when(end.isNull(), F.timestamp_add("HOUR", F.lit(-1), hi)).when(
+        end == end_hour, F.timestamp_add("HOUR", F.lit(-1), end_hour)).otherwise(end_hour)
+    spans = intervals.select(F.greatest(start_hour, lo).alias("a"),
+                             F.least(last_hour, F.timestamp_add("HOUR", F.lit(-1), hi)).alias("b"),
+                             (end.isNull() | (end > F.col("start"))).alias("nonempty"))
+    spans = spans.filter(F.col("nonempty") & (F.col("a") <= F.col("b")))
+    deltas = (spans.select(F.col("a").alias("hour_start"), F.lit(1).alias("d"))
+              .unionByName(spans.select(F.timestamp_add("HOUR", F.lit(1), F.col("b")).alias("hour_start"),
+                                        F.lit(-1).alias("d")))
+              .groupBy("hour_start").agg(F.sum("d").alias("d")))
+    spine = spark.range(hours).select(F.timestamp_add("HOUR", F.col("id"), lo).alias("hour_start"))
+    w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    return (spine.join(deltas, "hour_start", "left")
+            .select("hour_start", F.coalesce(F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w), F.lit(0))
+                    .cast("long").alias("open_incidents")))
+
+
+def reopen_attempts(observations: DataFrame) -> DataFrame:
+    """Open observations that arrive after an incident's first closing one.
+
+    ``observations`` must hold one row per distinct message.
+    """
+    seq = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    first_closed = (observations.groupBy("incident_id")
+                    .agg(F.min(F.when(F.col("is_closed"), F.struct(seq.alias("seq"),
+                                                                   F.col("fecha_cierre")))).alias("fc"))
+                    .filter(F.col("fc").isNotNull())
+                    .select("incident_id", F.col("fc.seq").alias("closed_seq"),
+                            F.col("fc.fecha_cierre").alias("first_closed_raw")))
+    opens = observations.filter(~F.col("is_closed")).select("incident_id", seq.alias("seq"), "kafka_offset")
+    from roadflow.operators.joins import salted_join
+    joined = salted_join(opens, first_closed, ["incident_id"], F.col("kafka_offset"))
+    return (joined.filter(F.col("seq") > F.col("closed_seq"))
+            .groupBy("incident_id", "first_closed_raw")
+            .agg(F.count(F.lit(1)).alias("open_after_close"))
+            .select("incident_id", "first_closed_raw", "open_after_close"))
+
+
+# Serving document field names of an incident, in order, with their columns.
+INCIDENT_DOCUMENT_FIELDS = [
+    ("idIncidencia", "incident_id"), ("latitud", "lat"), ("longitud", "lon"),
+    ("codigoIncidencia", "code"), ("desc", "text"), ("fechaIncidencia", "first_seen"),
+    ("fechacierreIncidencia", "closed_raw"),
+]

@@ -66,3 +66,99 @@ def lifecycle_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every live incident from all incident messages."""
     return lifecycle_table(spark, data_dir).select(*ops.LIFECYCLE_COLUMNS)
+
+
+def _distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)))
+    return decoded.filter(F.col("status") == F.lit("ok"))
+
+
+def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct incident message, typed, with the reason it cannot be used.
+
+    Messages that are not usable are also written, with their raw value, to a
+    quarantine folder under the shared working folder.
+    """
+    decoded = msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)),
+                                            keep_raw=True).persist()
+    msgs.quarantine(decoded).write.mode("overwrite").parquet(
+        work_dir(spark, "incident-quarantine"))
+    return decoded.select("kafka_partition", "kafka_offset", "kafka_ts", "status", "incident_id",
+                          "lat", "lon", "code", "text", "fecha_cierre", "fecha", "is_closed")
+
+
+# July 2018 is the batch whose change set the two reports below describe.
+CHANGE_BATCH_START = "2018-07-01 00:00:00"
+CHANGE_BATCH_END = "2018-08-01 00:00:00"
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.change_sets(_observations(spark, data_dir),
+                           F.lit(CHANGE_BATCH_START).cast("timestamp_ntz"),
+                           F.lit(CHANGE_BATCH_END).cast("timestamp_ntz"))
+
+
+def new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents first seen in July 2018, given the table built from earlier messages."""
+    return ops.new_incidents(_changes(spark, data_dir))
+
+
+def incident_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored incidents that July 2018 closes, keeping their stored first sighting."""
+    return ops.incident_closures(_changes(spark, data_dir))
+
+
+def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each closed incident lasted, in minutes."""
+    return ops.incident_durations(lifecycle_table(spark, data_dir))
+
+
+def incident_duration_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident counts and closing times per incident code."""
+    return ops.duration_by_code(lifecycle_table(spark, data_dir))
+
+
+def open_incidents_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of incidents open during each hour of 2018."""
+    intervals = ops.open_intervals(lifecycle_table(spark, data_dir))
+    return ops.open_per_hour(intervals, "2018-01-01 00:00:00", 365 * 24)
+
+
+def incidents_opened_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New incidents per day and code."""
+    inc = lifecycle_table(spark, data_dir)
+    day = F.try_to_date(F.substring("first_seen", 1, 10), "yyyy-MM-dd")
+    return (inc.groupBy(day.alias("day"), "code")
+            .agg(F.count(F.lit(1)).alias("incidents"),
+                 F.count(F.when(F.col("is_closed"), 1)).alias("closed")))
+
+
+def stale_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open incidents last listed more than a day before the feed's latest poll."""
+    state = ops.lifecycle_state(_observations(spark, data_dir))
+    feed_end = state.agg(F.max("last_seen").alias("feed_end"))  # a single row
+    hours = F.timestamp_diff("MICROSECOND", F.col("last_seen"), F.col("feed_end")) / F.lit(3_600_000_000.0)
+    return (state.filter(F.col("last_closed").isNull() & F.col("last_seen").isNotNull())
+            .crossJoin(F.broadcast(feed_end))
+            .select("incident_id", F.col("first.fecha").alias("first_seen"), "last_seen",
+                    hours.alias("hours_silent"))
+            .filter(F.col("hours_silent") > F.lit(24.0)))
+
+
+def incident_reopen_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents reported open again after their first closing observation."""
+    return ops.reopen_attempts(_distinct_observations(spark, data_dir))
+
+
+def incident_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.sinks.documents import document
+    inc = lifecycle_table(spark, data_dir)
+    return inc.select("incident_id", document(ops.INCIDENT_DOCUMENT_FIELDS).alias("document"))
+
+
+def export_incident_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the incident table as serving documents and return what was written."""
+    from roadflow.sinks.documents import write_documents
+    path = work_dir(spark, "incident-documents")
+    write_documents(incident_documents(spark, data_dir), path)
+    return spark.read.parquet(path)
