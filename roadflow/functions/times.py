@@ -71,3 +71,20 @@ def floor_to_seconds(c: Column | str, seconds: int) -> Column:
 def weekday_iso(c: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(_c(c)) + F.lit(1)
+
+
+def wall_to_instant(c: Column | str) -> Column:
+    """Read a wall-clock ``timestamp_ntz`` as the UTC instant with the same digits.
+
+    Event-time operators (watermarks, windows) need instants; going through
+    epoch microseconds keeps the mapping independent of the session time zone
+    and keeps windows aligned to the wall-clock hour.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(c)))
+
+
+def instant_to_wall(c: Column | str) -> Column:
+    """Inverse of :func:`wall_to_instant`."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(c)), epoch)

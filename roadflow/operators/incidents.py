@@ -32,32 +32,38 @@ def _obs_struct() -> Column:
                     *[F.col(c) for c in _OBS_FIELDS])
 
 
-def lifecycle_state(observations: DataFrame) -> DataFrame:
+def lifecycle_state(observations: DataFrame, first_closed: bool = False) -> DataFrame:
     """Per-id state: earliest observation, latest closed one, latest stated minute.
 
     ``observations`` are decoded incident messages with status ok; copies of a
-    message may be present and do not change the state.
+    message may be present and do not change the state. With ``first_closed``
+    the state also keeps the earliest closed observation (for closure alerts).
     """
-    return observations.groupBy("incident_id").agg(
+    aggs = [
         F.min(_obs_struct()).alias("first"),
         F.max(F.when(F.col("is_closed"), _obs_struct())).alias("last_closed"),
         F.max(parse_minute("fecha")).alias("last_seen"),
-    )
+    ]
+    if first_closed:
+        aggs.append(F.min(F.when(F.col("is_closed"), _obs_struct())).alias("first_closed"))
+    return observations.groupBy("incident_id").agg(*aggs)
 
 
 def merge_states(states: DataFrame) -> DataFrame:
     """Combine several states of the same ids (e.g. stored state and a new batch)."""
-    return states.groupBy("incident_id").agg(
-        F.min("first").alias("first"),
-        F.max("last_closed").alias("last_closed"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    aggs = [F.min("first").alias("first"), F.max("last_closed").alias("last_closed"),
+            F.max("last_seen").alias("last_seen")]
+    if "first_closed" in states.columns:
+        aggs.append(F.min("first_closed").alias("first_closed"))
+    return states.groupBy("incident_id").agg(*aggs)
 
 
-def finalize_state(state: DataFrame) -> DataFrame:
-    """Incident table rows from the per-id state."""
+def finalize_state(state: DataFrame, keep_state: bool = False) -> DataFrame:
+    """Incident table rows from the per-id state (with the state columns if asked)."""
     chosen = F.coalesce(F.col("last_closed"), F.col("first"))
+    extra = [c for c in state.columns if c != "incident_id"] if keep_state else []
     return state.select(
+        *extra,
         "incident_id",
         chosen["lat"].alias("lat"),
         chosen["lon"].alias("lon"),

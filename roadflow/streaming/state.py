@@ -1,0 +1,46 @@
+"""A table kept as one complete version per micro-batch.
+
+Version ``n`` is written from the newest complete version before ``n`` plus
+batch ``n``. Replaying batch ``n`` therefore rebuilds the same version, and a
+crash mid-write leaves an incomplete version that readers skip (Spark writes
+``_SUCCESS`` only after a job commits).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+class VersionedTable:
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        fs, root, jvm = _fs(spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v="):
+                done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        older = [v for v in self.versions(spark) if v < batch_id]
+        return spark.read.parquet(f"{self.path}/v={older[-1]}") if older else None
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        vs = self.versions(spark)
+        return spark.read.parquet(f"{self.path}/v={vs[-1]}") if vs else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
