@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def java_hash_values(values: pd.Series) -> pd.Series:
@@ -26,9 +27,10 @@ def java_hash_values(values: pd.Series) -> pd.Series:
     hashes = np.zeros(len(encoded), dtype=np.uint32)
     if total:
         maxlen = int(lengths.max())
-        pow31 = np.ones(maxlen, dtype=np.uint32)
-        for i in range(1, maxlen):
-            pow31[i] = pow31[i - 1] * np.uint32(31)
+        # 31^e for e = 0 .. maxlen-1; array products wrap modulo 2^32
+        pow31 = np.full(maxlen, 31, dtype=np.uint32)
+        pow31[0] = 1
+        pow31 = np.cumprod(pow31, dtype=np.uint32)
         ends = np.cumsum(lengths)
         starts = ends - lengths
         owner = np.repeat(np.arange(len(encoded)), lengths)
@@ -43,7 +45,7 @@ def java_hash_values(values: pd.Series) -> pd.Series:
     return out
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _java_hash_udf(values: pd.Series) -> pd.Series:
     return java_hash_values(values)
 
