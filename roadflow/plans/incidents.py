@@ -23,8 +23,10 @@ WITH m AS (
          msg_value->>'$.Codigo' AS code, msg_value->>'$.Texto' AS text,
          msg_value->>'$.FechaCierre' AS fc, msg_value->>'$.Fecha' AS fecha,
          coalesce(replace(replace(msg_value->>'$.FechaCierre', ' ', ''), chr(10), '') <> 'SINCERRAR', false) AS closed
-  FROM m
-  WHERE msg_value IS NOT NULL AND json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+  FROM (SELECT kafka_ts, kafka_partition, kafka_offset,
+               CASE WHEN coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false)
+                    THEN msg_value END AS msg_value FROM m)
+  WHERE msg_value IS NOT NULL
 ), f AS (
   SELECT incident_id, fecha AS first_seen FROM o
   WHERE incident_id IS NOT NULL
@@ -162,3 +164,101 @@ def export_incident_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "incident-documents")
     write_documents(incident_documents(spark, data_dir), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the reports above. Each reads the raw message table.
+_OBSERVATIONS = """
+  SELECT kafka_ts, kafka_partition, kafka_offset,
+         msg_value->>'$.Identificador' AS incident_id, msg_value->>'$.Codigo' AS code,
+         msg_value->>'$.Texto' AS text, msg_value->>'$.FechaCierre' AS fc, msg_value->>'$.Fecha' AS fecha,
+         coalesce(replace(replace(msg_value->>'$.FechaCierre', ' ', ''), chr(10), '') <> 'SINCERRAR', false) AS closed
+  FROM (SELECT kafka_ts, kafka_partition, kafka_offset,
+               CASE WHEN coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false)
+                    THEN msg_value END AS msg_value
+        FROM (SELECT DISTINCT * FROM incident_messages))
+  WHERE msg_value->>'$.Identificador' IS NOT NULL
+"""
+
+DECODED_INCIDENT_MESSAGES_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts,
+  CASE WHEN msg_value IS NULL THEN 'null_value' WHEN NOT ok THEN 'bad_json'
+       WHEN v->>'$.Identificador' IS NULL THEN 'missing_id' ELSE 'ok' END AS status,
+  v->>'$.Identificador' AS incident_id, v->>'$.Latitud' AS lat, v->>'$.Longitud' AS lon,
+  v->>'$.Codigo' AS code, v->>'$.Texto' AS text, v->>'$.FechaCierre' AS fecha_cierre,
+  v->>'$.Fecha' AS fecha,
+  coalesce(replace(replace(v->>'$.FechaCierre', ' ', ''), chr(10), '') <> 'SINCERRAR', false) AS is_closed
+FROM (SELECT *, CASE WHEN ok THEN msg_value END AS v
+      FROM (SELECT *, coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false) AS ok
+            FROM (SELECT DISTINCT * FROM incident_messages)))
+"""
+
+NEW_INCIDENTS_SQL = f"""
+WITH o AS ({_OBSERVATIONS}),
+prior AS (SELECT DISTINCT incident_id FROM o WHERE kafka_ts < TIMESTAMP '2018-07-01'),
+b AS (SELECT * FROM o WHERE kafka_ts >= TIMESTAMP '2018-07-01' AND kafka_ts < TIMESTAMP '2018-08-01'
+      QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1)
+SELECT incident_id, fecha AS first_seen, code, fc AS closed_raw, closed AS is_closed
+FROM b WHERE incident_id NOT IN (SELECT incident_id FROM prior)
+"""
+
+INCIDENT_CLOSURES_SQL = f"""
+WITH o AS ({_OBSERVATIONS}),
+prior AS (SELECT * FROM o WHERE kafka_ts < TIMESTAMP '2018-07-01'
+          QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1),
+b AS (SELECT * FROM o WHERE closed AND kafka_ts >= TIMESTAMP '2018-07-01' AND kafka_ts < TIMESTAMP '2018-08-01'
+      QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT b.incident_id, prior.fecha AS first_seen, b.code, b.text, b.fc AS closed_raw
+FROM b JOIN prior USING (incident_id)
+"""
+
+INCIDENT_DURATIONS_SQL = f"""
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL})
+SELECT incident_id, code, try_strptime(first_seen, '%Y-%m-%d %H:%M') AS first_seen_at, closed_at,
+       epoch(closed_at - try_strptime(first_seen, '%Y-%m-%d %H:%M')) / 60.0 AS minutes
+FROM lc WHERE is_closed AND closed_at IS NOT NULL
+"""
+
+INCIDENT_DURATION_BY_CODE_SQL = f"""
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL}),
+d AS (SELECT incident_id, epoch(closed_at - try_strptime(first_seen, '%Y-%m-%d %H:%M')) / 60.0 AS minutes
+      FROM lc WHERE is_closed AND closed_at IS NOT NULL)
+SELECT code, count(*) AS incidents, count(*) FILTER (WHERE is_closed) AS closed, count(d.minutes) AS timed,
+       avg(d.minutes) AS mean_minutes, quantile_disc(d.minutes, 0.5) AS median_minutes, max(d.minutes) AS max_minutes
+FROM lc LEFT JOIN d USING (incident_id) GROUP BY code
+"""
+
+INCIDENTS_OPENED_PER_DAY_SQL = f"""
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL})
+SELECT try_strptime(substr(first_seen, 1, 10), '%Y-%m-%d')::DATE AS day, code,
+       count(*) AS incidents, count(*) FILTER (WHERE is_closed) AS closed
+FROM lc GROUP BY ALL
+"""
+
+OPEN_INCIDENTS_HOURLY_SQL = f"""
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL}),
+iv AS (SELECT try_strptime(first_seen, '%Y-%m-%d %H:%M') AS s, CASE WHEN is_closed THEN closed_at END AS e
+       FROM lc WHERE try_strptime(first_seen, '%Y-%m-%d %H:%M') IS NOT NULL AND (NOT is_closed OR closed_at IS NOT NULL)),
+h AS (SELECT TIMESTAMP '2018-01-01' + INTERVAL (i) HOUR AS hour_start FROM range(8760) t(i))
+SELECT hour_start, count(iv.s) AS open_incidents
+FROM h LEFT JOIN iv ON iv.s < h.hour_start + INTERVAL 1 HOUR AND (iv.e IS NULL OR iv.e > h.hour_start)
+GROUP BY hour_start
+"""
+
+STALE_OPEN_INCIDENTS_SQL = f"""
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL}), o AS ({_OBSERVATIONS}),
+ls AS (SELECT incident_id, max(try_strptime(fecha, '%Y-%m-%d %H:%M')) AS last_seen FROM o GROUP BY 1),
+fe AS (SELECT max(try_strptime(fecha, '%Y-%m-%d %H:%M')) AS feed_end FROM o)
+SELECT lc.incident_id, lc.first_seen, ls.last_seen, epoch(fe.feed_end - ls.last_seen) / 3600.0 AS hours_silent
+FROM lc JOIN ls USING (incident_id), fe
+WHERE NOT lc.is_closed AND epoch(fe.feed_end - ls.last_seen) / 3600.0 > 24
+"""
+
+INCIDENT_REOPEN_ATTEMPTS_SQL = f"""
+WITH o AS ({_OBSERVATIONS}),
+fc AS (SELECT incident_id, kafka_ts, kafka_partition, kafka_offset, fc FROM o WHERE closed
+       QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1)
+SELECT fc.incident_id, fc.fc AS first_closed_raw, count(*) AS open_after_close
+FROM fc JOIN o ON o.incident_id = fc.incident_id AND NOT o.closed
+  AND (o.kafka_ts, o.kafka_partition, o.kafka_offset) > (fc.kafka_ts, fc.kafka_partition, fc.kafka_offset)
+GROUP BY ALL
+"""
