@@ -107,3 +107,36 @@ def approx_heavy_incidents(spark: SparkSession, data_dir: str, share: float = 0.
     return (counts.crossJoin(F.broadcast(total))
             .filter(F.col("count_est") >= F.col("n") * F.lit(share))
             .select("incident_id", "count_est"))
+
+
+# Reference SQL (DuckDB) for the reports above, over both raw message tables.
+_ALL = "(SELECT DISTINCT * FROM (SELECT * FROM incident_messages UNION ALL SELECT * FROM status_messages))"
+_LAGS = f"""
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, fecha, fecha_at,
+         epoch_us(kafka_ts - fecha_at) / 1e6 AS lag_s
+  FROM (SELECT *, v->>'$.Fecha' AS fecha, try_strptime(v->>'$.Fecha', '%Y-%m-%d %H:%M') AS fecha_at
+        FROM (SELECT *, CASE WHEN coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false)
+                             THEN msg_value END AS v FROM {_ALL}))
+  WHERE fecha_at IS NOT NULL
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+WITH m AS (SELECT * FROM incident_messages UNION ALL SELECT * FROM status_messages),
+c AS (SELECT topic, kafka_partition, count(*) AS rows, count(DISTINCT kafka_offset) AS messages FROM m GROUP BY ALL),
+r AS (SELECT topic, kafka_partition, count(*) AS repeated_values FROM (
+        SELECT topic, kafka_partition, msg_value FROM m WHERE msg_value IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT kafka_offset) > 1) GROUP BY ALL)
+SELECT topic, kafka_partition, rows, messages, rows - messages AS redelivered,
+       coalesce(repeated_values, 0) AS repeated_values
+FROM c LEFT JOIN r USING (topic, kafka_partition)
+"""
+
+MESSAGE_LAG_DAILY_SQL = f"""
+SELECT topic, fecha_at::DATE AS day, count(*) AS messages, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s,
+       count(*) FILTER (WHERE lag_s > 600) AS late
+FROM ({_LAGS}) GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, fecha, kafka_ts, lag_s FROM ({_LAGS}) WHERE lag_s > 600
+"""
