@@ -117,3 +117,14 @@ def export_accident_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "accident-documents")
     write_documents(docs, out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) for reports that need no CSV quote handling.
+LIST_ACCIDENT_FILES_SQL = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
+       CASE WHEN regexp_full_match(substr(regexp_extract(file_path, '[^/]*$'), 20, 4), '[0-9]{4}')
+            THEN substr(regexp_extract(file_path, '[^/]*$'), 20, 4)::INTEGER END AS year,
+       CASE WHEN substr(regexp_extract(file_path, '[^/]*$'), 20, 4) = '2016' THEN '2016' ELSE 'standard' END AS layout,
+       count(*) FILTER (WHERE record_no > 0) AS records
+FROM accident_records GROUP BY file_path
+"""
