@@ -42,7 +42,8 @@ def incident_hotspots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
     proj = inc.crossJoin(F.broadcast(centre)).select(
         "*", (F.col("lat") * F.lit(_M_PER_DEG)).alias("y"),
         (F.col("lon") * F.lit(_M_PER_DEG) * F.cos(F.radians("lat0"))).alias("x"))
-    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(proj)
+    # one row per incident: small next to the messages it was built from
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(proj).persist()
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot").fit(feats)
     assigned = model.transform(feats)
     stats = assigned.groupBy("hotspot").agg(

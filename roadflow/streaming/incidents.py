@@ -65,9 +65,9 @@ def _process(paths: IncidentPaths):
         day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
         tables.replace_partitions(
             obs.drop("msg_value").withColumn("day", day).withColumn("batch_id", F.lit(batch_id)),
-            paths.archive, ["day", "batch_id"])
+            paths.archive, ["day", "batch_id"], micro_batch=True)
         tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.quarantine, ["batch_id"])
+                                  paths.quarantine, ["batch_id"], micro_batch=True)
         previous = table.latest_before(spark, batch_id)
         state = ops.lifecycle_state(obs, first_closed=True)
         if previous is not None:
@@ -87,12 +87,12 @@ def _process(paths: IncidentPaths):
         tables.replace_partitions(
             fresh.select("incident_id", F.col("first_closed.fecha_cierre").alias("closed_raw"),
                          F.col("first_closed.kafka_ts").alias("alerted_at"))
-            .withColumn("batch_id", F.lit(batch_id)), paths.alerts, ["batch_id"])
+            .withColumn("batch_id", F.lit(batch_id)), paths.alerts, ["batch_id"], micro_batch=True)
         counts = stored.agg(F.count(F.lit(1)).alias("incidents"),
                             F.count(F.when(~F.col("is_closed"), 1)).alias("open"),
                             F.count(F.when(F.col("is_closed"), 1)).alias("closed"))
         tables.replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), paths.counts,
-                                  ["batch_id"])
+                                  ["batch_id"], micro_batch=True)
         merged.unpersist()
         decoded.unpersist()
 

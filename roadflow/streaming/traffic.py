@@ -56,11 +56,11 @@ def _process(paths: StatusPaths):
         day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
         tables.replace_partitions(
             ok.drop("msg_value").withColumn("day", day).withColumn("batch_id", F.lit(batch_id)),
-            paths.archive, ["day", "batch_id"])
+            paths.archive, ["day", "batch_id"], micro_batch=True)
         tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.quarantine, ["batch_id"])
+                                  paths.quarantine, ["batch_id"], micro_batch=True)
         tables.replace_partitions(served_rows(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.served, ["batch_id"])
+                                  paths.served, ["batch_id"], micro_batch=True)
         decoded.unpersist()
 
     return process
