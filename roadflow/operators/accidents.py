@@ -206,3 +206,8 @@ def severity_by_collision(served: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("fatalities") > 0, 1)).alias("fatal_rows"))
             .select("collision_type", "rows", "casualties",
                     (F.col("casualties") / F.col("rows")).alias("casualties_per_row"), "fatal_rows"))
+
+
+def filter_year(served: DataFrame, year: int) -> DataFrame:
+    """Rows whose date text mentions ``year`` (the selection a per-year delete uses)."""
+    return served.filter(F.col("date_text").contains(str(year)))
