@@ -29,7 +29,9 @@ def append_new(messages: DataFrame, archive_path: str) -> DataFrame:
     read (dynamic partition pruning), and a rerun or replay writes nothing.
     """
     spark = messages.sparkSession
-    new = archivable(messages).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    from roadflow.sources.messages import distinct_messages
+
+    new = archivable(distinct_messages(messages))
     existing = tables.read_if_exists(spark, archive_path)
     if existing is not None:
         seen = existing.select(*ARCHIVE_KEY)

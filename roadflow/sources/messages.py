@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.text import is_closed_text
 from roadflow.functions.times import parse_minute
-from roadflow.schemas import INCIDENT_FIELDS, MESSAGE_KEY, STATUS_FIELDS, json_schema
+from roadflow.schemas import INCIDENT_FIELDS, STATUS_FIELDS, json_schema
 
 RED = "#FF0000"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: re-delivered copies share topic, partition and offset."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per message (topic, partition, offset).
+
+    A re-delivered copy repeats its message exactly, every column included,
+    so whole-row ``distinct`` removes copies. It plans as a hash aggregate
+    with map-side combining, where keeping one row per key with ``first`` of
+    the string columns would need a sort-based aggregate.
+    """
+    return messages.distinct()
 
 
 def _parsed(messages: DataFrame, fields: list[str]) -> tuple[DataFrame, Column]:

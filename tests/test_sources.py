@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from roadflow.plans import snapshots as snap_plans
 from roadflow.sources import accidents as acc_src
