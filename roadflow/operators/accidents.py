@@ -192,10 +192,9 @@ def hour_profile(served: DataFrame) -> DataFrame:
     t = F.col("time_text")
     h = F.regexp_extract(t, r"^([0-9]{1,2}):[0-9]{2}$", 1)
     hour = F.when(t.rlike(r"^[0-9]{1,2}:[0-9]{2}$") & (h.cast("int") <= 23), h.cast("int"))
-    total = served.agg(F.count(F.lit(1)).alias("_all"))  # one row
+    total = served.select(F.count(F.lit(1))).scalar()
     return (served.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("accidents"))
-            .crossJoin(F.broadcast(total))
-            .select("hour", "accidents", (F.col("accidents") / F.col("_all")).alias("share")))
+            .select("hour", "accidents", (F.col("accidents") / total).alias("share")))
 
 
 def severity_by_collision(served: DataFrame) -> DataFrame:

@@ -83,11 +83,11 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, accepted and rejected by each ingest job."""
     def message_counts(table: str, decode) -> DataFrame:
         raw = read_table(spark, data_dir, table)
-        rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
+        rows_in = raw.select(F.count(F.lit(1))).scalar()
         dec = decode(msgs.distinct_messages(raw)).agg(
             F.count(F.when(F.col("status") == "ok", 1)).alias("accepted"),
             F.count(F.when(F.col("status") != "ok", 1)).alias("rejected"))
-        return rows_in.crossJoin(dec).select(F.lit(table).alias("source"), "*")
+        return dec.select(F.lit(table).alias("source"), rows_in.alias("rows_in"), "accepted", "rejected")
 
     frames = [message_counts("incident_messages", msgs.decode_incident_messages),
               message_counts("status_messages", msgs.decode_status_messages)]

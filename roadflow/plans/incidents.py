@@ -136,10 +136,9 @@ def incidents_opened_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open incidents last listed more than a day before the feed's latest poll."""
     state = ops.lifecycle_state(_observations(spark, data_dir))
-    feed_end = state.agg(F.max("last_seen").alias("feed_end"))  # a single row
-    hours = F.timestamp_diff("MICROSECOND", F.col("last_seen"), F.col("feed_end")) / F.lit(3_600_000_000.0)
+    feed_end = state.select(F.max("last_seen")).scalar()
+    hours = F.timestamp_diff("MICROSECOND", F.col("last_seen"), feed_end) / F.lit(3_600_000_000.0)
     return (state.filter(F.col("last_closed").isNull() & F.col("last_seen").isNotNull())
-            .crossJoin(F.broadcast(feed_end))
             .select("incident_id", F.col("first.fecha").alias("first_seen"), "last_seen",
                     hours.alias("hours_silent"))
             .filter(F.col("hours_silent") > F.lit(24.0)))

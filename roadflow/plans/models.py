@@ -38,10 +38,10 @@ def incident_hotspots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
         "incident_id", "is_closed", F.col("lat").try_cast("double").alias("lat"),
         F.col("lon").try_cast("double").alias("lon"))
     inc = inc.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
-    centre = inc.agg(F.avg("lat").alias("lat0"))  # one row
-    proj = inc.crossJoin(F.broadcast(centre)).select(
+    lat0 = inc.select(F.avg("lat")).scalar()
+    proj = inc.select(
         "*", (F.col("lat") * F.lit(_M_PER_DEG)).alias("y"),
-        (F.col("lon") * F.lit(_M_PER_DEG) * F.cos(F.radians("lat0"))).alias("x"))
+        (F.col("lon") * F.lit(_M_PER_DEG) * F.cos(F.radians(lat0))).alias("x"))
     # one row per incident: small next to the messages it was built from
     feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(proj).persist()
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot").fit(feats)
@@ -67,19 +67,19 @@ def forecast_daily_users(spark: SparkSession, data_dir: str, weeks: int = 4,
     (the recent trend). ``basis_days`` counts the days behind each value.
     """
     latest = tot_plans.latest(spark, data_dir).filter(F.col("users").isNotNull()).select("day", "users")
-    last = latest.agg(F.max("day").alias("last_day"))  # one row
+    last_day = latest.select(F.max("day")).scalar()
     span = weeks * 7
-    rows = latest.crossJoin(F.broadcast(last)).withColumn("age", F.datediff("last_day", "day"))
+    rows = latest.withColumn("age", F.datediff(last_day, F.col("day")))
     recent = rows.filter(F.col("age") < span)
-    trend = rows.agg(
-        F.avg(F.when(F.col("age") < span, F.col("users"))).alias("now"),
-        F.avg(F.when((F.col("age") >= span) & (F.col("age") < 2 * span), F.col("users"))).alias("before"))
+    now = rows.select(F.avg(F.when(F.col("age") < span, F.col("users")))).scalar()
+    before = rows.select(F.avg(F.when((F.col("age") >= span) & (F.col("age") < 2 * span),
+                                      F.col("users")))).scalar()
     profile = recent.groupBy(weekday_iso("day").alias("weekday")).agg(
         F.avg("users").alias("base"), F.count(F.lit(1)).alias("basis_days"))
-    days = last.select(F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"))
-    factor = F.coalesce(F.col("now") / F.col("before"), F.lit(1.0))
+    days = spark.range(1, horizon + 1).select(F.date_add(last_day, F.col("id").cast("int")).alias("day"))
+    factor = F.coalesce(now / before, F.lit(1.0))
     return (days.withColumn("weekday", weekday_iso("day"))
-            .join(profile, "weekday", "left").crossJoin(F.broadcast(trend))
+            .join(profile, "weekday", "left")
             .select("day", "weekday", (F.col("base") * factor).alias("users_forecast"),
                     F.coalesce("basis_days", F.lit(0)).alias("basis_days")))
 

@@ -103,10 +103,8 @@ def approx_heavy_incidents(spark: SparkSession, data_dir: str, share: float = 0.
     obs = msgs.decode_incident_messages(msgs.distinct_messages(read_table(spark, data_dir, "incident_messages")))
     obs = obs.filter(F.col("status") == F.lit("ok"))
     counts = obs.groupBy("incident_id").agg(F.count(F.lit(1)).alias("count_est"))
-    total = obs.agg(F.count(F.lit(1)).alias("n"))  # one row
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("count_est") >= F.col("n") * F.lit(share))
-            .select("incident_id", "count_est"))
+    total = obs.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("count_est") >= total * F.lit(share)).select("incident_id", "count_est")
 
 
 # Reference SQL (DuckDB) for the reports above, over both raw message tables.
