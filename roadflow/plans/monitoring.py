@@ -92,19 +92,27 @@ def verify_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "matches", F.coalesce(F.col("msg_key") == F.col("expected_key"), F.lit(False)))
 
 
-def approx_heavy_incidents(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Incidents with at least ``share`` of all incident observations.
-
-    Counting is a grouped count with map-side partial aggregation: each task
-    keeps one counter per id it sees, and the reduce side only receives one
-    partial count per id and task. The result holds exact counts, which meet
-    the heavy-hitter bounds with no error.
+def approx_heavy_incidents(spark: SparkSession, data_dir: str, share: float = 0.01,
+                           epsilon: float = 0.001, delta: float = 0.001) -> DataFrame:
+    """Incidents with at least ``share`` of all incident observations, in bounded memory.
+
+    A count-min sketch of ``e / epsilon`` x ``ln(1 / delta)`` counters (19,033
+    by default) is built with a grouped count, so no task holds more counters
+    than that. Each observation then looks up its id's estimate in the sketch;
+    only rows of ids estimated at ``share`` or more go on to be grouped, and
+    each such id keeps its estimate. Estimates never undercount and exceed the
+    true count by more than ``epsilon * n`` only with probability ``delta``.
     """
+    from roadflow.operators import sketches
+
     obs = msgs.decode_incident_messages(msgs.distinct_messages(read_table(spark, data_dir, "incident_messages")))
-    obs = obs.filter(F.col("status") == F.lit("ok"))
-    counts = obs.groupBy("incident_id").agg(F.count(F.lit(1)).alias("count_est"))
-    total = obs.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("count_est") >= total * F.lit(share)).select("incident_id", "count_est")
+    ids = obs.filter(F.col("status") == F.lit("ok")).select("incident_id")
+    width, depth = sketches.dimensions(epsilon, delta)
+    sketch = sketches.build(ids, "incident_id", width, depth)
+    total = ids.select(F.count(F.lit(1))).scalar()
+    est = sketches.estimate(sketch, F.col("incident_id"), width, depth)
+    heavy = ids.select("incident_id", est.alias("count_est")).filter(F.col("count_est") >= total * F.lit(share))
+    return heavy.groupBy("incident_id").agg(F.max("count_est").alias("count_est"))
 
 
 # Reference SQL (DuckDB) for the reports above, over both raw message tables.
