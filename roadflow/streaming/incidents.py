@@ -5,8 +5,8 @@ Fecha, quarantines undecodable messages, and upserts the incident table: the
 stored per-id state and the batch's state are merged with the same min/max
 aggregates as the batch job, so the table after any sequence of batches
 (replays and restarts included) equals the batch lifecycle over all messages.
-The state holds one row per incident, far fewer than the messages, which
-mostly repeat listed incidents at every poll.
+The state holds one row per incident, spread over hash buckets of the id;
+a micro-batch rewrites only the buckets its incidents fall in.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from roadflow.operators import incidents as ops
 from roadflow.sinks import tables
 from roadflow.sources import messages as msgs
 from roadflow.streaming.sources import without_redeliveries
-from roadflow.streaming.state import VersionedTable
+from roadflow.streaming.state import BucketedVersions
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -55,8 +55,15 @@ class IncidentPaths:
         return f"{self.root}/counts"
 
 
+STATE_BUCKETS = 64
+
+
+def _state_table(paths: IncidentPaths) -> BucketedVersions:
+    return BucketedVersions(paths.table, "incident_id", STATE_BUCKETS)
+
+
 def _process(paths: IncidentPaths):
-    table = VersionedTable(paths.table)
+    table = _state_table(paths)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -68,32 +75,42 @@ def _process(paths: IncidentPaths):
             paths.archive, ["day", "batch_id"], micro_batch=True)
         tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
                                   paths.quarantine, ["batch_id"], micro_batch=True)
+
+        state = (ops.lifecycle_state(obs, first_closed=True)
+                 .withColumn("bucket", table.bucket_of(F.col("incident_id"))).persist())
+        # at most STATE_BUCKETS values reach the driver
+        touched = [r[0] for r in state.select("bucket").distinct().collect()]
         previous = table.latest_before(spark, batch_id)
-        state = ops.lifecycle_state(obs, first_closed=True)
-        if previous is not None:
-            prior_state = previous.select(*state.columns)
-            merged = ops.merge_states(prior_state.unionByName(state))
+        manifest = previous[1] if previous else {}
+        prior = table.read(spark, manifest, touched) if touched else None
+        if prior is not None:
+            state_columns = [c for c in state.columns if c != "bucket"]
+            merged = ops.merge_states(prior.select(*state_columns).unionByName(state.select(*state_columns)))
+            merged = merged.withColumn("bucket", table.bucket_of(F.col("incident_id")))
         else:
             merged = state
-        merged = merged.persist()
-        table.write(ops.finalize_state(merged, keep_state=True), batch_id)
-        stored = table.current(spark)
+        merged = ops.finalize_state(merged, keep_state=True).persist()
+        per_bucket = {r["bucket"]: {"incidents": r["n"], "open": r["o"], "closed": r["c"]}
+                      for r in merged.groupBy("bucket").agg(
+                          F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("is_closed"), 1)).alias("o"),
+                          F.count(F.when(F.col("is_closed"), 1)).alias("c")).collect()}
+        manifest = table.write(spark, merged, batch_id, manifest, per_bucket)
+
         # Closure alerts: ids whose first closing observation arrived in this batch.
-        if previous is not None:
-            had = previous.filter(F.col("first_closed").isNotNull()).select("incident_id")
-            fresh = stored.filter(F.col("first_closed").isNotNull()).join(had, "incident_id", "left_anti")
-        else:
-            fresh = stored.filter(F.col("first_closed").isNotNull())
+        fresh = merged.filter(F.col("first_closed").isNotNull())
+        if prior is not None:
+            had = prior.filter(F.col("first_closed").isNotNull()).select("incident_id")
+            fresh = fresh.join(had, "incident_id", "left_anti")
         tables.replace_partitions(
             fresh.select("incident_id", F.col("first_closed.fecha_cierre").alias("closed_raw"),
                          F.col("first_closed.kafka_ts").alias("alerted_at"))
             .withColumn("batch_id", F.lit(batch_id)), paths.alerts, ["batch_id"], micro_batch=True)
-        counts = stored.agg(F.count(F.lit(1)).alias("incidents"),
-                            F.count(F.when(~F.col("is_closed"), 1)).alias("open"),
-                            F.count(F.when(F.col("is_closed"), 1)).alias("closed"))
-        tables.replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), paths.counts,
-                                  ["batch_id"], micro_batch=True)
+        totals = [sum(m[k] for m in manifest.values()) for k in ("incidents", "open", "closed")]
+        counts = spark.createDataFrame([(*totals, batch_id)],
+                                       "incidents bigint, open bigint, closed bigint, batch_id bigint")
+        tables.replace_partitions(counts, paths.counts, ["batch_id"], micro_batch=True)
         merged.unpersist()
+        state.unpersist()
         decoded.unpersist()
 
     return process
@@ -111,13 +128,13 @@ def start_incident_consumer(messages: DataFrame, paths: IncidentPaths,
 
 def incident_table(spark, paths: IncidentPaths) -> DataFrame | None:
     """The current incident table (latest complete version), served columns."""
-    t = VersionedTable(paths.table).current(spark)
+    t = _state_table(paths).current(spark)
     return None if t is None else t.select(*ops.LIFECYCLE_COLUMNS)
 
 
 def closure_alerts(spark, paths: IncidentPaths) -> DataFrame:
     """Final closure state per incident: first closing observation and first sighting."""
-    t = VersionedTable(paths.table).current(spark)
+    t = _state_table(paths).current(spark)
     return (t.filter(F.col("first_closed").isNotNull())
             .select("incident_id", F.col("first.fecha").alias("first_seen"),
                     F.col("first_closed.fecha_cierre").alias("closed_raw"),

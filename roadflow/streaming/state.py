@@ -1,14 +1,20 @@
-"""A table kept as one complete version per micro-batch.
+"""Per-micro-batch versions of a keyed table, rewriting only the touched buckets.
 
-Version ``n`` is written from the newest complete version before ``n`` plus
-batch ``n``. Replaying batch ``n`` therefore rebuilds the same version, and a
-crash mid-write leaves an incomplete version that readers skip (Spark writes
-``_SUCCESS`` only after a job commits).
+Rows are spread over ``buckets`` by a hash of the key. Version ``n`` is made
+from the newest complete version before ``n`` plus batch ``n``: the buckets
+the batch touches are merged and written under ``v=<n>/bucket=<b>``, and a
+small manifest records, for every bucket, the version that holds it and its
+row counts. Untouched buckets are never rewritten. The manifest is written
+last, so a version without one is incomplete and readers skip it; replaying
+batch ``n`` rebuilds the same version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -17,30 +23,74 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-class VersionedTable:
-    def __init__(self, path: str):
+class BucketedVersions:
+    def __init__(self, path: str, key: str, buckets: int = 64):
         self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    # manifests -----------------------------------------------------------
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:020d}.json"
 
     def versions(self, spark: SparkSession) -> list[int]:
-        fs, root, jvm = _fs(spark, self.path)
+        fs, root, _ = _fs(spark, f"{self.path}/_manifests")
         if not fs.exists(root):
             return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        older = [v for v in self.versions(spark) if v < batch_id]
-        return spark.read.parquet(f"{self.path}/v={older[-1]}") if older else None
+        return sorted(int(st.getPath().getName()[:-5]) for st in fs.listStatus(root)
+                      if st.getPath().getName().endswith(".json"))
+
+    def manifest(self, spark: SparkSession, version: int) -> dict:
+        fs, p, jvm = _fs(spark, self._manifest_path(version))
+        stream = fs.open(p)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def _write_manifest(self, spark: SparkSession, version: int, manifest: dict) -> None:
+        fs, final, jvm = _fs(spark, self._manifest_path(version))
+        tmp = jvm.org.apache.hadoop.fs.Path(self._manifest_path(version) + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps({str(k): v for k, v in manifest.items()}).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(tmp, final)
+
+    def latest_before(self, spark: SparkSession, version: int) -> tuple[int, dict] | None:
+        older = [v for v in self.versions(spark) if v < version]
+        return (older[-1], self.manifest(spark, older[-1])) if older else None
+
+    # data ------------------------------------------------------------------
+    def read(self, spark: SparkSession, manifest: dict, buckets=None) -> DataFrame | None:
+        wanted = manifest.keys() if buckets is None else [b for b in buckets if b in manifest]
+        paths = [f"{self.path}/v={manifest[b]['version']}/bucket={b}" for b in sorted(wanted)]
+        return spark.read.parquet(*paths) if paths else None
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         vs = self.versions(spark)
-        return spark.read.parquet(f"{self.path}/v={vs[-1]}") if vs else None
+        return self.read(spark, self.manifest(spark, vs[-1])) if vs else None
+
+    def current_manifest(self, spark: SparkSession) -> dict:
+        vs = self.versions(spark)
+        return self.manifest(spark, vs[-1]) if vs else {}
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+    def write(self, spark: SparkSession, rows: DataFrame, version: int, previous: dict,
+              counts: dict) -> dict:
+        """Write the merged rows of the touched buckets (``rows`` has a ``bucket``
+        column) and the manifest of version ``version``; ``counts`` maps each
+        touched bucket to its row counts."""
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/v={version}")
+        manifest = dict(previous)
+        for b, c in counts.items():
+            manifest[b] = {"version": version, **c}
+        self._write_manifest(spark, version, manifest)
+        return manifest

@@ -8,7 +8,7 @@ import duckdb
 from roadflow.operators import traffic as traffic_ops
 from roadflow.plans import incidents, snapshots, streams, traffic
 from roadflow.streaming import incidents as inc_stream
-from roadflow.streaming.state import VersionedTable
+from roadflow.streaming.state import BucketedVersions
 from roadflow.streaming import traffic as traffic_stream
 from roadflow.streaming import windows as win_stream
 from roadflow.streaming.sources import message_stream
@@ -44,7 +44,7 @@ def test_incident_stream_equals_batch_after_restart(spark, sf_dir, scratch_dir):
     q = inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages", 1), paths,
                                            available_now=True)
     q.awaitTermination()
-    assert len(VersionedTable(paths.table).versions(spark)) >= 4  # plus no-data batches of the watermark
+    assert len(BucketedVersions(paths.table, "incident_id").versions(spark)) >= 4  # plus no-data batches
     got = [tuple(r) for r in inc_stream.incident_table(spark, paths).collect()]
     expected = [tuple(r) for r in incidents.incident_lifecycle(spark, sf_dir).collect()]
     ok, why = rows_equal(got, expected)
