@@ -1,5 +1,6 @@
 """Readers of landed files and the streaming producer."""
 
+import datetime as dt
 import json
 import os
 
@@ -40,3 +41,41 @@ def test_stream_producer_equals_batch(spark, sf_dir, scratch_dir):
     expected = sorted((r.file_path, r.position, r.msg_key, json.loads(r.msg_value)["Identificador"])
                       for r in batch.collect())
     assert got == expected
+
+
+def test_landed_snapshots_read_whole(spark, scratch_dir):
+    from roadflow.sources import snapshots as snap
+    root = f"{scratch_dir}/landing"
+    os.makedirs(root)
+    # made-up snapshot documents spread over several lines
+    with open(f"{root}/a.xml", "w") as fh:
+        fh.write("<Estados_trafico>\n <Estado_trafico>\n  <Posicion><Latitud>1</Latitud>"
+                 "<Longitud>2</Longitud></Posicion>\n  <Color>#FF0000</Color>\n </Estado_trafico>\n"
+                 "</Estados_trafico>\n")
+    with open(f"{root}/b.xml", "w") as fh:
+        fh.write("<html>\n<body>503</body>\n</html>\n")
+    docs = snap.read_snapshots(spark, root)
+    assert docs.count() == 2
+    got = {r.file_path.rsplit("/", 1)[-1]: (r.status, r.records)
+           for r in snap.classify_status_snapshots(docs).collect()}
+    assert got == {"a.xml": ("ok", 1), "b.xml": ("wrong_root", 0)}
+
+
+def test_history_file_readers(spark, scratch_dir):
+    from roadflow.sources import totals as tot_src
+    from roadflow.operators import totals as tot_ops
+    path = f"{scratch_dir}/historico.xml"
+    # a made-up history download with two days and two field descriptions
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<Historicos><campos><campo>Fecha</campo><campo>UsuariosCalle30</campo></campos>"
+                 "<Historico><Fecha>01/02/2018</Fecha><UsuariosCalle30>1200 usuarios</UsuariosCalle30>"
+                 "<distanciaMediaRecorrida>Indeterminate metros</distanciaMediaRecorrida>"
+                 "<tiempoMediodeRecorrido>12 min 30 seg</tiempoMediodeRecorrido>"
+                 "<vehxKmRamales>10 veh x km</vehxKmRamales><vehxKmTotales>20 veh x km</vehxKmTotales>"
+                 "<velocidadMedia>64 km/h</velocidadMedia></Historico>"
+                 "<Historico><Fecha>2/2/2018 0:00</Fecha></Historico></Historicos>")
+    raw = tot_src.read_daily_totals(spark, path)
+    clean = sorted(tuple(r)[2:] for r in tot_ops.clean_daily_totals(raw).collect())
+    assert clean[0][:4] == (dt.date(2018, 2, 1), 1200, 0.0, 750.0)
+    assert clean[1][0] == dt.date(2018, 2, 2) and clean[1][1] is None
+    assert tot_src.read_feed_metadata(spark, path).count() == 2
