@@ -45,16 +45,18 @@ def run_accident_load(records: DataFrame, served_path: str, archive_path: str,
     other year stays. A header-only file yields no rows and changes nothing.
     Records of the wrong width are counted and written to the quarantine.
     """
-    raw = ops.raw_accidents(records).persist()
+    bound = ops.bind_layout(ops.split_records(records)).persist()
+    raw = bound.filter(F.col("fields") == ops.ACCIDENT_WIDTH).drop("fields")
+    wrong_width = bound.filter(F.col("fields") != ops.ACCIDENT_WIDTH).select(
+        "file_path", "record_no", F.lit("width").alias("reason"), F.col("fields").cast("int"))
     loaded = raw.count()
-    rejected_df = ops.quarantine(records).filter(F.col("reason") == "width")
-    rejected = rejected_df.count()
+    rejected = wrong_width.count()
     if quarantine_path and rejected:
-        rejected_df.write.mode("overwrite").parquet(quarantine_path)
+        wrong_width.write.mode("overwrite").parquet(quarantine_path)
     if loaded:
         tables.replace_partitions(raw, archive_path, ["year"])
         tables.replace_partitions(ops.serve(raw), served_path, ["year"])
-    raw.unpersist()
+    bound.unpersist()
     return {"loaded": loaded, "rejected": rejected}
 
 

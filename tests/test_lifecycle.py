@@ -67,6 +67,7 @@ def test_fixture_cases(spark):
 
 
 def test_dirty_messages_left_out(spark):
+    # made-up dirty messages: a tombstone, JSON broken by an unescaped quote, a missing id
     rows = [message(0, "I1", OPEN),
             ("k", None, "IncidenciasTR", 0, 1, T0),                                 # tombstone
             ("k", '{"Latitud":"40.1","Identificador":"I9","Texto":"A"B"}', "IncidenciasTR", 0, 2, T0),

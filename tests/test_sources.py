@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-
 from roadflow.plans import snapshots as snap_plans
 from roadflow.sources import accidents as acc_src
 from roadflow.operators import accidents as acc_ops
