@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.functions.hashing import java_string_hash
-from roadflow.functions.times import parse_minute, seconds_between
+from roadflow.functions.times import parse_minute
 from roadflow.schemas import MESSAGE_KEY
 from roadflow.session import read_table
 from roadflow.sources import messages as msgs
@@ -34,7 +34,8 @@ def stated_minutes(messages: DataFrame) -> DataFrame:
     ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
     df = df.filter(ok).select(*MESSAGE_KEY, "kafka_ts", F.col("_j.Fecha").alias("fecha"))
     df = df.withColumn("fecha_at", parse_minute("fecha")).filter(F.col("fecha_at").isNotNull())
-    return df.withColumn("lag_s", seconds_between("fecha_at", "kafka_ts"))
+    return (df.withColumn("lag_us", F.timestamp_diff("MICROSECOND", F.col("fecha_at"), F.col("kafka_ts")))
+            .withColumn("lag_s", F.col("lag_us") / F.lit(1_000_000.0)))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def message_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between a message's stated minute and its arrival, per topic and day."""
     lag = stated_minutes(all_messages(spark, data_dir))
     return (lag.groupBy("topic", F.to_date("fecha_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.avg("lag_s").alias("mean_lag_s"),
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 (F.avg("lag_us") / F.lit(1_000_000.0)).alias("mean_lag_s"),  # exact integer sum
                  F.max("lag_s").alias("max_lag_s"),
                  F.count(F.when(F.col("lag_s") > LATE_AFTER_S, 1)).alias("late")))
 
@@ -119,7 +121,7 @@ def approx_heavy_incidents(spark: SparkSession, data_dir: str, share: float = 0.
 _ALL = "(SELECT DISTINCT * FROM (SELECT * FROM incident_messages UNION ALL SELECT * FROM status_messages))"
 _LAGS = f"""
   SELECT topic, kafka_partition, kafka_offset, kafka_ts, fecha, fecha_at,
-         epoch_us(kafka_ts - fecha_at) / 1e6 AS lag_s
+         epoch_us(kafka_ts - fecha_at) AS lag_us, epoch_us(kafka_ts - fecha_at) / 1e6 AS lag_s
   FROM (SELECT *, v->>'$.Fecha' AS fecha, try_strptime(v->>'$.Fecha', '%Y-%m-%d %H:%M') AS fecha_at
         FROM (SELECT *, CASE WHEN coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false)
                              THEN msg_value END AS v FROM {_ALL}))
@@ -138,7 +140,7 @@ FROM c LEFT JOIN r USING (topic, kafka_partition)
 """
 
 MESSAGE_LAG_DAILY_SQL = f"""
-SELECT topic, fecha_at::DATE AS day, count(*) AS messages, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s,
+SELECT topic, fecha_at::DATE AS day, count(*) AS messages, avg(lag_us) / 1e6 AS mean_lag_s, max(lag_s) AS max_lag_s,
        count(*) FILTER (WHERE lag_s > 600) AS late
 FROM ({_LAGS}) GROUP BY ALL
 """
