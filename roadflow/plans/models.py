@@ -166,7 +166,7 @@ def accident_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pipe.fit(rows)
     lr = model.stages[-1]
     weights = [float(w) for w in lr.coefficients.toArray()]
-    names = _slot_names(model.transform(rows.limit(1)).schema["features"], len(weights))
+    names = _slot_names(model.transform(rows).schema["features"], len(weights))
     out = spark.createDataFrame(list(zip(names, [float(w) for w in weights])), "feature string, weight double")
     return (out.withColumn("odds_ratio", F.exp("weight"))
             .withColumn("rank", F.row_number().over(Window.orderBy(F.abs(F.col("weight")).desc(), "feature")))

@@ -59,7 +59,7 @@ def test_csv_defaults(spark):
     assert one(spark, "x", default_count("v")) is None
 
 
-def test_java_hash_matches_reference_definition(spark):
+def test_java_hash_matches_java_definition(spark):
     # made-up strings covering ASCII, accents (both Unicode forms) and a surrogate pair
     values = ["", "a", "abc", "A\u00f1o \u00f1", "\u00e9", "e\u0301", "\U0001F600x",
               '{"Latitud":"40.1","Fecha":"2018-01-01 00:00"}']
