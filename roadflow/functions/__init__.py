@@ -3,7 +3,8 @@
 from roadflow.functions.text import strip_spaces, tok, is_closed_text
 from roadflow.functions.times import (
     parse_ntz, parse_minute, parse_closing, minute_stamp, day_key, parse_day,
-    seconds_between, minutes_between, floor_to_seconds, weekday_iso,
+    seconds_between, minutes_between, floor_to_seconds, weekday_iso, epoch_micros,
+    micros_between, whole_minutes_between,
 )
 from roadflow.functions.measures import (
     plain_number, strip_unit, strip_unit_long, distance_metres, duration_seconds,
@@ -15,7 +16,8 @@ from roadflow.functions.geo import EARTH_RADIUS_M, haversine_m
 __all__ = [
     "strip_spaces", "tok", "is_closed_text",
     "parse_ntz", "parse_minute", "parse_closing", "minute_stamp", "day_key", "parse_day",
-    "seconds_between", "minutes_between", "floor_to_seconds", "weekday_iso",
+    "seconds_between", "minutes_between", "floor_to_seconds", "weekday_iso", "epoch_micros",
+    "micros_between", "whole_minutes_between",
     "plain_number", "strip_unit", "strip_unit_long", "distance_metres", "duration_seconds",
     "default_label", "default_count", "java_string_hash", "EARTH_RADIUS_M", "haversine_m",
 ]

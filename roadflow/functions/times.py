@@ -50,22 +50,54 @@ def parse_day(c: Column | str) -> Column:
     return F.try_to_date(F.get(F.split(_c(c), " "), 0), DAY_FORMAT)
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, as a bigint.
+
+    Built from the date and the clock fields, which carry no zone, so a wall
+    time that a daylight-saving change skips in the session zone still counts
+    as written (``timestamp_diff`` would move it by the gap).
+    """
+    col = _c(c)
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(col) * 3600 + F.minute(col) * 60).cast("long") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    return days * F.lit(86_400_000_000) + clock + seconds
+
+
+def from_epoch_micros(m: Column) -> Column:
+    """Inverse of :func:`epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", m, F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds (bigint)."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds as a double, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(60_000_000.0)
+    """``end - start`` in minutes as a double."""
+    return micros_between(start, end) / F.lit(60_000_000.0)
+
+
+def whole_minutes_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in whole minutes, truncated toward zero (bigint)."""
+    m = micros_between(start, end)
+    return F.when(m >= 0, F.floor(m / F.lit(60_000_000))).otherwise(F.ceil(m / F.lit(60_000_000))).cast("long")
 
 
 def floor_to_seconds(c: Column | str, seconds: int) -> Column:
     """Cut a ``timestamp_ntz`` down to a multiple of ``seconds`` since the epoch."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, _c(c))
+    micros = epoch_micros(c)
     step = seconds * 1_000_000
-    floored = micros - F.pmod(micros, F.lit(step))
-    return F.timestamp_add("SECOND", (floored / F.lit(1_000_000)).cast("long"), epoch)
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(step)))
 
 
 def weekday_iso(c: Column | str) -> Column:
@@ -80,8 +112,7 @@ def wall_to_instant(c: Column | str) -> Column:
     epoch microseconds keeps the mapping independent of the session time zone
     and keeps windows aligned to the wall-clock hour.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(c)))
+    return F.timestamp_micros(epoch_micros(c))
 
 
 def instant_to_wall(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import parse_closing, parse_minute
+from roadflow.functions.times import floor_to_seconds, minutes_between, parse_closing, parse_minute
 
 _OBS_FIELDS = ["fecha", "lat", "lon", "code", "text", "fecha_cierre"]
 
@@ -129,16 +129,14 @@ def incident_durations(incidents: DataFrame) -> DataFrame:
     first_at = parse_minute("first_seen")
     return (incidents.filter(F.col("is_closed") & F.col("closed_at").isNotNull())
             .select("incident_id", "code", first_at.alias("first_seen_at"), "closed_at")
-            .withColumn("minutes", F.timestamp_diff("MICROSECOND", F.col("first_seen_at"),
-                                                    F.col("closed_at")) / F.lit(60_000_000.0)))
+            .withColumn("minutes", minutes_between("first_seen_at", "closed_at")))
 
 
 def duration_by_code(incidents: DataFrame) -> DataFrame:
     """Counts and closing times per incident code (null code is its own group)."""
     first_at = parse_minute("first_seen")
     minutes = F.when(F.col("is_closed") & F.col("closed_at").isNotNull() & first_at.isNotNull(),
-                     F.timestamp_diff("MICROSECOND", first_at, F.col("closed_at"))
-                     / F.lit(60_000_000.0))
+                     minutes_between(first_at, F.col("closed_at")))
     rows = incidents.select("code", "is_closed", minutes.alias("minutes"))
     stats = rows.groupBy("code").agg(
         F.count(F.lit(1)).alias("incidents"),
@@ -196,9 +194,9 @@ def open_per_hour(intervals: DataFrame, first_hour: str, hours: int) -> DataFram
     spark = intervals.sparkSession
     lo = F.lit(first_hour).cast("timestamp_ntz")
     hi = F.timestamp_add("HOUR", F.lit(hours), lo)
-    start_hour = F.date_trunc("hour", F.col("start")).cast("timestamp_ntz")
+    start_hour = floor_to_seconds(F.col("start"), 3600)
     end = F.col("end")
-    end_hour = F.date_trunc("hour", end).cast("timestamp_ntz")
+    end_hour = floor_to_seconds(end, 3600)
     last_hour = F.when(end.isNull(), F.timestamp_add("HOUR", F.lit(-1), hi)).when(
         end == end_hour, F.timestamp_add("HOUR", F.lit(-1), end_hour)).otherwise(end_hour)
     spans = intervals.select(F.greatest(start_hour, lo).alias("a"),

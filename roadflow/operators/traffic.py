@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import weekday_iso
+from roadflow.functions.times import micros_between, weekday_iso, whole_minutes_between
 
 POINT = ["lat_text", "lon_text"]
 
@@ -67,7 +67,7 @@ def red_episodes(points: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
     red = (points.filter(F.col("is_red") & F.col("observed_at").isNotNull())
            .select(*POINT, "observed_at").distinct())
     w = Window.partitionBy(*POINT).orderBy("observed_at")
-    gap = F.timestamp_diff("MINUTE", F.lag("observed_at").over(w), F.col("observed_at"))
+    gap = whole_minutes_between(F.lag("observed_at").over(w), F.col("observed_at"))
     starts = red.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_minutes), 1).otherwise(0))
     numbered = starts.withColumn("_ep", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy(*POINT, "_ep")
@@ -90,7 +90,7 @@ def feed_gaps(minutes: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
     across = days.select(F.lag("last").over(Window.orderBy("d")).alias("gap_start"),
                          F.col("first").alias("gap_end"))
     pairs = inside.unionByName(across).filter(F.col("gap_start").isNotNull())
-    return (pairs.withColumn("minutes", F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("gap_end")))
-            .filter(F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
+    return (pairs.withColumn("minutes", whole_minutes_between("gap_start", "gap_end"))
+            .filter(micros_between("gap_start", "gap_end")
                     > F.lit(min_gap_minutes * 60_000_000))
             .select("gap_start", "gap_end", "minutes"))

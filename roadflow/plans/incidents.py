@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import incidents as ops
+from roadflow.functions.times import micros_between
 from roadflow.session import read_table, work_dir
 from roadflow.sources import messages as msgs
 
@@ -137,7 +138,7 @@ def stale_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open incidents last listed more than a day before the feed's latest poll."""
     state = ops.lifecycle_state(_observations(spark, data_dir))
     feed_end = state.select(F.max("last_seen")).scalar()
-    hours = F.timestamp_diff("MICROSECOND", F.col("last_seen"), feed_end) / F.lit(3_600_000_000.0)
+    hours = micros_between(F.col("last_seen"), feed_end) / F.lit(3_600_000_000.0)
     return (state.filter(F.col("last_closed").isNull() & F.col("last_seen").isNotNull())
             .select("incident_id", F.col("first.fecha").alias("first_seen"), "last_seen",
                     hours.alias("hours_silent"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import EARTH_RADIUS_M, haversine_m
-from roadflow.functions.times import parse_minute, weekday_iso
+from roadflow.functions.times import parse_minute, weekday_iso, whole_minutes_between
 from roadflow.operators import accidents as acc_ops
 from roadflow.plans import accidents as acc_plans
 from roadflow.plans import incidents as inc_plans
@@ -110,7 +110,7 @@ def predict_incident_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inc = inc_plans.lifecycle_table(spark, data_dir)
     seen = parse_minute("first_seen")
-    minutes = F.timestamp_diff("MINUTE", seen, F.col("closed_at"))
+    minutes = whole_minutes_between(seen, F.col("closed_at"))
     rows = inc.select("incident_id", "first_seen", seen.alias("seen_at"),
                       F.coalesce(F.col("code"), F.lit("?")).alias("code"),
                       F.hour(seen).cast("string").alias("hour"),

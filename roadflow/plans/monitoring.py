@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.functions.hashing import java_string_hash
-from roadflow.functions.times import parse_minute
+from roadflow.functions.times import micros_between, parse_minute
 from roadflow.schemas import MESSAGE_KEY
 from roadflow.session import read_table
 from roadflow.sources import messages as msgs
@@ -34,7 +34,7 @@ def stated_minutes(messages: DataFrame) -> DataFrame:
     ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
     df = df.filter(ok).select(*MESSAGE_KEY, "kafka_ts", F.col("_j.Fecha").alias("fecha"))
     df = df.withColumn("fecha_at", parse_minute("fecha")).filter(F.col("fecha_at").isNotNull())
-    return (df.withColumn("lag_us", F.timestamp_diff("MICROSECOND", F.col("fecha_at"), F.col("kafka_ts")))
+    return (df.withColumn("lag_us", micros_between("fecha_at", "kafka_ts"))
             .withColumn("lag_s", F.col("lag_us") / F.lit(1_000_000.0)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.hashing import java_string_hash
 from roadflow.functions.text import OPEN_MARK, strip_spaces
-from roadflow.functions.times import minute_stamp, parse_closing
+from roadflow.functions.times import floor_to_seconds, minute_stamp, parse_closing
 from roadflow.schemas import (INCIDENT_FIELDS, INCIDENT_ROOT, INCIDENT_XML_SCHEMA, STATUS_FIELDS,
                               STATUS_ROOT, STATUS_XML_SCHEMA)
 
@@ -98,7 +98,7 @@ def traffic_points(snapshots: DataFrame) -> DataFrame:
         lat.alias("lat_text"), lon.alias("lon_text"), "color", stamp.alias("stamp"),
         F.concat(lat, lon, stamp).alias("point_id"),
         lat.try_cast("double").alias("lat"), lon.try_cast("double").alias("lon"),
-        F.date_trunc("minute", F.col("fetched_at")).cast("timestamp_ntz").alias("observed_at"))
+        floor_to_seconds(F.col("fetched_at"), 60).alias("observed_at"))
 
 
 def snapshot_incidents(snapshots: DataFrame) -> DataFrame:

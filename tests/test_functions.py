@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from roadflow.functions import (default_count, default_label, distance_metres, duration_seconds,
-                                haversine_m, parse_closing, parse_day, parse_minute, strip_unit,
+                                epoch_micros, floor_to_seconds, haversine_m, parse_closing, parse_day, parse_minute, strip_unit,
                                 strip_unit_long)
 from roadflow.functions.hashing import java_hash_values
 
@@ -43,6 +43,10 @@ def test_days_and_minutes(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
     try:
         assert one(spark, "2018-03-25 02:30", parse_minute("v")) == dt.datetime(2018, 3, 25, 2, 30)
+        # flooring stays on the wall clock too (02:30 does not exist in Madrid that night)
+        t = F.lit("2018-03-25 02:30:59").cast("timestamp_ntz")
+        row = spark.range(1).select(floor_to_seconds(t, 3600).alias("h"), floor_to_seconds(t, 60).alias("m")).first()
+        assert (row.h, row.m) == (dt.datetime(2018, 3, 25, 2, 0), dt.datetime(2018, 3, 25, 2, 30))
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert one(spark, "2018-13-01 00:00", parse_minute("v")) is None
@@ -50,6 +54,20 @@ def test_days_and_minutes(spark):
     assert one(spark, "SIN CERRAR", parse_closing("v")) is None
 
 
+def test_epoch_micros_ignores_session_zone(spark):
+    import calendar
+    values = ["2018-06-01 12:00:00", "2018-03-25 02:30:59.25", "2018-10-28 02:30:00", "1969-12-31 23:59:59"]
+    expected = [int((calendar.timegm(dt.datetime.fromisoformat(v).timetuple())
+                     + dt.datetime.fromisoformat(v).microsecond / 1e6) * 1_000_000) for v in values]
+    for zone in ["UTC", "Europe/Madrid", "America/New_York"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = list(spark.range(1).select(*[epoch_micros(F.lit(v).cast("timestamp_ntz")) for v in values]).first())
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+        assert got == expected, zone
+
+
 def test_csv_defaults(spark):
     assert one(spark, "", default_label("v")) == "NR"
     assert one(spark, None, default_label("v")) == "NR"
