@@ -62,9 +62,10 @@ def epoch_micros(c: Column | str) -> Column:
     """
     col = _c(c)
     days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
-    clock = (F.hour(col) * 3600 + F.minute(col) * 60).cast("long") * 1_000_000
-    seconds = (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
-    return days * F.lit(86_400_000_000) + clock + seconds
+    clock = (F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)).cast("long") * 1_000_000
+    # zone offsets are whole seconds, so the fraction of a second survives any zone
+    fraction = F.pmod(F.unix_micros(col.cast("timestamp")), F.lit(1_000_000))
+    return days * F.lit(86_400_000_000) + clock + fraction
 
 
 def from_epoch_micros(m: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import floor_to_seconds, minutes_between, parse_closing, parse_minute
+from roadflow.functions.times import epoch_micros, minutes_between, parse_closing, parse_minute
 
 _OBS_FIELDS = ["fecha", "lat", "lon", "code", "text", "fecha_cierre"]
 
@@ -187,31 +187,36 @@ def open_per_hour(intervals: DataFrame, first_hour: str, hours: int) -> DataFram
 
     Each interval adds +1 at the first hour it overlaps and -1 after the last,
     and a running sum over the hour spine gives the counts, so the work grows
-    with the number of incidents, not with incidents times hours.
+    with the number of incidents, not with incidents times hours. Times are
+    turned into whole hours since ``first_hour`` once, in integer arithmetic.
     """
+    import calendar
+    import datetime as _dt
+
     from pyspark.sql import Window
 
     spark = intervals.sparkSession
-    lo = F.lit(first_hour).cast("timestamp_ntz")
-    hi = F.timestamp_add("HOUR", F.lit(hours), lo)
-    start_hour = floor_to_seconds(F.col("start"), 3600)
-    end = F.col("end")
-    end_hour = floor_to_seconds(end, 3600)
-    last_hour = F.when(end.isNull(), F.timestamp_add("HOUR", F.lit(-1), hi)).when(
-        end == end_hour, F.timestamp_add("HOUR", F.lit(-1), end_hour)).otherwise(end_hour)
-    spans = intervals.select(F.greatest(start_hour, lo).alias("a"),
-                             F.least(last_hour, F.timestamp_add("HOUR", F.lit(-1), hi)).alias("b"),
-                             (end.isNull() | (end > F.col("start"))).alias("nonempty"))
-    spans = spans.filter(F.col("nonempty") & (F.col("a") <= F.col("b")))
-    deltas = (spans.select(F.col("a").alias("hour_start"), F.lit(1).alias("d"))
-              .unionByName(spans.select(F.timestamp_add("HOUR", F.lit(1), F.col("b")).alias("hour_start"),
-                                        F.lit(-1).alias("d")))
-              .groupBy("hour_start").agg(F.sum("d").alias("d")))
-    spine = spark.range(hours).select(F.timestamp_add("HOUR", F.col("id"), lo).alias("hour_start"))
-    w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    return (spine.join(deltas, "hour_start", "left")
-            .select("hour_start", F.coalesce(F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w), F.lit(0))
-                    .cast("long").alias("open_incidents")))
+    hour_us = 3_600_000_000
+    lo_us = int(calendar.timegm(_dt.datetime.fromisoformat(first_hour).timetuple())) * 1_000_000
+    rel = intervals.select((epoch_micros("start") - F.lit(lo_us)).alias("s"),
+                           (epoch_micros("end") - F.lit(lo_us)).alias("e"))
+    first = F.floor(F.col("s") / F.lit(hour_us))
+    # last hour overlapped by [s, e): the hour holding e, or the one before when e is on the hour
+    last = F.when(F.col("e").isNull(), F.lit(hours - 1)).otherwise(
+        F.ceil(F.col("e") / F.lit(hour_us)) - 1)
+    spans = (rel.filter(F.col("e").isNull() | (F.col("e") > F.col("s")))
+             .select(F.greatest(first, F.lit(0)).alias("a"), F.least(last, F.lit(hours - 1)).alias("b"))
+             .filter(F.col("a") <= F.col("b")))
+    deltas = (spans.select(F.explode(F.array(F.struct(F.col("a").alias("h"), F.lit(1).alias("d")),
+                                             F.struct((F.col("b") + 1).alias("h"), F.lit(-1).alias("d"))))
+                           .alias("x"))
+              .groupBy(F.col("x.h").alias("h")).agg(F.sum("x.d").alias("d")))
+    spine = spark.range(hours).select(F.col("id").alias("h"))
+    w = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    start_ts = F.lit(first_hour).cast("timestamp_ntz")
+    return (spine.join(deltas, "h", "left")
+            .select(F.timestamp_add("HOUR", F.col("h"), start_ts).alias("hour_start"),
+                    F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("long").alias("open_incidents")))
 
 
 def reopen_attempts(observations: DataFrame) -> DataFrame:
