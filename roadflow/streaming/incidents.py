@@ -68,6 +68,9 @@ def _process(paths: IncidentPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = msgs.decode_incident_messages(batch, keep_raw=True).persist()
+        if decoded.isEmpty():  # no-data batches that only move the watermark change nothing
+            decoded.unpersist()
+            return
         obs = decoded.filter(F.col("status") == F.lit("ok"))
         day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
         tables.replace_partitions(

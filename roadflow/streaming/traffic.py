@@ -52,6 +52,9 @@ def served_rows(decoded: DataFrame) -> DataFrame:
 def _process(paths: StatusPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = msgs.decode_status_messages(batch, keep_raw=True).persist()
+        if decoded.isEmpty():  # no-data batches that only move the watermark change nothing
+            decoded.unpersist()
+            return
         ok = decoded.filter(F.col("status") == F.lit("ok"))
         day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
         tables.replace_partitions(
