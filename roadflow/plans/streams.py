@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.session import work_dir
+from roadflow.sinks import tables
 from roadflow.streaming import incidents as inc_stream
 from roadflow.streaming import traffic as traffic_stream
 from roadflow.streaming import windows as win_stream
@@ -48,7 +49,8 @@ def stream_traffic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     q = traffic_stream.start_status_consumer(message_stream(spark, data_dir, "status_messages"), paths,
                                              available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(paths.served).select(*traffic_stream.SERVED_COLUMNS)
+    served = tables.read_or_empty(spark, paths.served, traffic_stream.SERVED_SCHEMA)
+    return served.select(*traffic_stream.SERVED_COLUMNS)
 
 
 def stream_snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def stream_red_share_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     q = win_stream.start_red_share_windows(message_stream(spark, data_dir, "status_messages"),
                                            f"{base}/windows", ck, available_now=True)
     q.awaitTermination()
-    emitted = spark.read.parquet(f"{base}/windows")
+    emitted = tables.read_or_empty(spark, f"{base}/windows", win_stream.WINDOW_SCHEMA)
     return emitted.unionByName(win_stream.pending_windows(spark, ck))
 
 
@@ -88,5 +90,5 @@ def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     q = win_stream.start_congestion_sessions(message_stream(spark, data_dir, "status_messages"),
                                              f"{base}/sessions", ck, available_now=True)
     q.awaitTermination()
-    emitted = spark.read.parquet(f"{base}/sessions")
+    emitted = tables.read_or_empty(spark, f"{base}/sessions", win_stream.SESSION_SCHEMA)
     return emitted.unionByName(win_stream.pending_sessions(spark, ck))

@@ -129,15 +129,24 @@ def start_incident_consumer(messages: DataFrame, paths: IncidentPaths,
     return writer.start()
 
 
-def incident_table(spark, paths: IncidentPaths) -> DataFrame | None:
+INCIDENT_TABLE_SCHEMA = ("incident_id string, lat string, lon string, code string, text string, "
+                         "first_seen string, closed_raw string, is_closed boolean, closed_at timestamp_ntz")
+
+
+def incident_table(spark, paths: IncidentPaths) -> DataFrame:
     """The current incident table (latest complete version), served columns."""
     t = _state_table(paths).current(spark)
-    return None if t is None else t.select(*ops.LIFECYCLE_COLUMNS)
+    if t is None:
+        return spark.createDataFrame([], INCIDENT_TABLE_SCHEMA)
+    return t.select(*ops.LIFECYCLE_COLUMNS)
 
 
 def closure_alerts(spark, paths: IncidentPaths) -> DataFrame:
     """Final closure state per incident: first closing observation and first sighting."""
     t = _state_table(paths).current(spark)
+    if t is None:
+        return spark.createDataFrame(
+            [], "incident_id string, first_seen string, closed_raw string, alerted_at timestamp_ntz")
     return (t.filter(F.col("first_closed").isNotNull())
             .select("incident_id", F.col("first.fecha").alias("first_seen"),
                     F.col("first_closed.fecha_cierre").alias("closed_raw"),
@@ -145,6 +154,9 @@ def closure_alerts(spark, paths: IncidentPaths) -> DataFrame:
 
 
 def latest_counts(spark, paths: IncidentPaths) -> DataFrame:
+    """Counts after the last micro-batch that changed the table (zeros before any)."""
+    if not tables.table_exists(spark, paths.counts):
+        return spark.createDataFrame([(0, 0, 0)], "incidents bigint, open bigint, closed bigint")
     counts = spark.read.parquet(paths.counts)
     last = counts.agg(F.max("batch_id").alias("batch_id"))
     return counts.join(last, "batch_id").select("incidents", "open", "closed")

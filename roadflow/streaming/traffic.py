@@ -15,6 +15,8 @@ from roadflow.streaming.sources import without_redeliveries
 
 DEFAULT_TRIGGER = "10 seconds"
 SERVED_COLUMNS = ["kafka_partition", "kafka_offset", "point_id", "lat", "lon", "color", "observed_at"]
+SERVED_SCHEMA = ("kafka_partition int, kafka_offset bigint, point_id string, lat double, lon double, "
+                 "color string, observed_at timestamp_ntz")
 
 
 @dataclass

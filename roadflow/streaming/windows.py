@@ -56,14 +56,25 @@ def start_red_share_windows(messages: DataFrame, out_path: str, checkpoint: str,
 
 
 def _operator_id(spark: SparkSession, checkpoint: str, name: str) -> int | None:
+    from roadflow.sinks.tables import table_exists
+
+    if not table_exists(spark, f"{checkpoint}/state"):
+        return None
     meta = spark.read.format("state-metadata").load(checkpoint)
     rows = meta.filter(F.col("operatorName") == name).select("operatorId").collect()
     return rows[0][0] if rows else None
 
 
+WINDOW_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, points bigint, red bigint, "
+                 "red_share double")
+SESSION_SCHEMA = "lat_text string, lon_text string, start timestamp_ntz, end timestamp_ntz, red_minutes bigint"
+
+
 def pending_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still held in state (not yet passed by the watermark)."""
     op = _operator_id(spark, checkpoint, "stateStoreSave")
+    if op is None:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
     st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
     flat = st.select(F.col("key.window.start").alias("s"), F.col("key.window.end").alias("e"),
                      F.col("value.count").alias("points"), F.col("value.sum").alias("red"))
@@ -94,6 +105,8 @@ def start_congestion_sessions(messages: DataFrame, out_path: str, checkpoint: st
 def pending_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Sessions still open in state."""
     op = _operator_id(spark, checkpoint, "sessionWindowStateStoreSaveExec")
+    if op is None:
+        return spark.createDataFrame([], SESSION_SCHEMA)
     st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
     flat = st.select(F.col("value.lat_text").alias("lat_text"), F.col("value.lon_text").alias("lon_text"),
                      F.col("value.min").alias("start"), F.col("value.max").alias("end"),

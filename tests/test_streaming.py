@@ -97,3 +97,18 @@ def test_event_time_streams_match_batch(spark, sf_dir):
     sessions = sorted(tuple(r) for r in streams.stream_congestion_sessions(spark, sf_dir).collect())
     episodes = sorted(tuple(r) for r in traffic_ops.red_episodes(pts, 10).collect())
     assert sessions == episodes
+
+
+def test_consumers_on_an_empty_topic(spark, scratch_dir):
+    import os
+
+    from roadflow.schemas import MESSAGE_SCHEMA
+    landing = f"{scratch_dir}/empty"
+    os.makedirs(landing)
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{landing}/incident_messages-000.parquet")
+    paths = inc_stream.IncidentPaths(f"{scratch_dir}/out")
+    q = inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages"), paths,
+                                           available_now=True)
+    q.awaitTermination()
+    assert inc_stream.incident_table(spark, paths).count() == 0
+    assert tuple(inc_stream.latest_counts(spark, paths).first()) == (0, 0, 0)
