@@ -21,8 +21,8 @@ def archivable(messages: DataFrame) -> DataFrame:
     return df.withColumn("day", day)
 
 
-def append_new(messages: DataFrame, archive_path: str) -> DataFrame:
-    """Append messages not yet archived; return what was written.
+def append_new(messages: DataFrame, archive_path: str) -> int:
+    """Append messages not yet archived; return how many were written.
 
     Identity is (topic, partition, offset). The check against the archive
     joins on the partition columns too, so only the touched day folders are
@@ -37,6 +37,8 @@ def append_new(messages: DataFrame, archive_path: str) -> DataFrame:
         seen = existing.select(*ARCHIVE_KEY)
         new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in ARCHIVE_KEY], "left_anti")
     new = new.persist()
-    if not new.isEmpty():
+    written = new.count()
+    if written:
         tables.append(new, archive_path, ["topic", "day"])
-    return new
+    new.unpersist()
+    return written

@@ -118,8 +118,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_messages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive both topics by each message's own stated day; report what was written."""
     path = work_dir(spark, "message-archive")
-    written = archive_ops.append_new(mon_plans.all_messages(spark, data_dir), path)
-    written.unpersist()
+    archive_ops.append_new(mon_plans.all_messages(spark, data_dir), path)
     return (spark.read.parquet(path).groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("messages")))
 

@@ -81,7 +81,7 @@ def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine folder under the shared working folder.
     """
     decoded = msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)),
-                                            keep_raw=True).persist()
+                                            keep_raw=True)
     msgs.quarantine(decoded).write.mode("overwrite").parquet(
         work_dir(spark, "incident-quarantine"))
     return decoded.select("kafka_partition", "kafka_offset", "kafka_ts", "status", "incident_id",

@@ -140,8 +140,8 @@ def test_documents_round_trip(spark, sf_dir):
 
 def test_archive_replay_writes_nothing(spark, sf_dir, scratch_dir):
     messages = monitoring.all_messages(spark, sf_dir)
-    first = archive_ops.append_new(messages, f"{scratch_dir}/archive").count()
-    again = archive_ops.append_new(messages, f"{scratch_dir}/archive").count()
+    first = archive_ops.append_new(messages, f"{scratch_dir}/archive")
+    again = archive_ops.append_new(messages, f"{scratch_dir}/archive")
     assert first > 0 and again == 0
     by_day = {(r.topic, r.day): r.messages for r in combined.archive_messages_by_day(spark, sf_dir).collect()}
     assert sum(by_day.values()) == first
