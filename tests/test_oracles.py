@@ -105,3 +105,55 @@ def test_message_keys_match_java_hash(spark, sf_dir):
     for r in rows:
         assert r.expected_key == java_hash(values[(r.topic, r.kafka_partition, r.kafka_offset)])
         assert r.matches == (r.msg_key == r.expected_key)
+
+
+def _text(el):
+    return None if el is None or el.text is None else el.text.replace(" ", "").replace("\n", "")
+
+
+def test_traffic_points_match_xml_parser(spark, data_root):
+    sf = f"{data_root}/sf0.1"
+    expected = {}
+    for fp, fetched, xml in duck(sf).sql("SELECT file_path, fetched_at, xml FROM status_snapshots").fetchall():
+        try:
+            doc = ET.fromstring(xml)
+        except ET.ParseError:
+            continue
+        if doc.tag != "Estados_trafico":
+            continue
+        stamp = fetched.strftime("%Y-%m-%d %H:%M")
+        for s, seg in enumerate(doc.findall("Estado_trafico"), 1):
+            color = _text(seg.find("Color"))
+            for p, pos in enumerate(seg.findall("Posicion"), 1):
+                lat, lon = pos.find("Latitud"), pos.find("Longitud")
+                if lat is None or lon is None:
+                    continue
+                la, lo = _text(lat), _text(lon)
+                expected[(fp, s, p)] = (la + lo + stamp, float(la), float(lo), color,
+                                        fetched.replace(second=0, microsecond=0))
+    got = {(r.file_path, r.segment, r.position): (r.point_id, r.lat, r.lon, r.color, r.observed_at)
+           for r in snapshots.parse_traffic_points(spark, sf).collect()}
+    assert got == expected
+
+
+def test_snapshot_incidents_match_xml_parser(spark, data_root):
+    sf = f"{data_root}/sf0.1"
+    expected = {}
+    for fp, fetched, xml in duck(sf).sql("SELECT file_path, fetched_at, xml FROM incident_snapshots").fetchall():
+        try:
+            doc = ET.fromstring(xml)
+        except ET.ParseError:
+            continue
+        if doc.tag != "Incidencias":
+            continue
+        for i, inc in enumerate(doc.findall("Incidencia"), 1):
+            pos = inc.find("Posicion")
+            closed = _text(inc.find("FechaCierre"))
+            expected[(fp, i)] = (_text(inc.find("Identificador")),
+                                 _text(pos.find("Latitud")) if pos is not None else None,
+                                 _text(inc.find("Codigo")), _text(inc.find("Texto")), closed,
+                                 closed is not None and closed != "SINCERRAR",
+                                 fetched.strftime("%Y-%m-%d %H:%M"))
+    got = {(r.file_path, r.position): (r.incident_id, r.lat, r.code, r.text, r.closed_raw, r.is_closed, r.seen_at)
+           for r in snapshots.parse_snapshot_incidents(spark, sf).collect()}
+    assert got == expected
