@@ -210,3 +210,23 @@ def severity_by_collision(served: DataFrame) -> DataFrame:
 def filter_year(served: DataFrame, year: int) -> DataFrame:
     """Rows whose date text mentions ``year`` (the selection a per-year delete uses)."""
     return served.filter(F.col("date_text").contains(str(year)))
+
+
+def weekday_hour_profile(served: DataFrame) -> DataFrame:
+    """Accidents and casualties per weekday (1 Monday to 7 Sunday) and hour of day.
+
+    Rows whose date does not parse as d/M/yyyy or whose time is not H:MM / HH:MM
+    with an hour of 0 to 23 are left out.
+    """
+    t = F.col("time_text")
+    h = F.regexp_extract(t, r"^([0-9]{1,2}):[0-9]{2}$", 1)
+    hour = F.when(t.rlike(r"^[0-9]{1,2}:[0-9]{2}$") & (h.cast("int") <= 23), h.cast("int"))
+    day = accident_date("date_text")
+    rows = served.select((F.weekday(day) + 1).alias("weekday"), hour.alias("hour"),
+                         "minor_injuries", "serious_injuries", "fatalities")
+    return (rows.filter(F.col("weekday").isNotNull() & F.col("hour").isNotNull())
+            .groupBy("weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("accidents"),
+                 F.sum(F.coalesce("minor_injuries", F.lit(0))).cast("long").alias("minor_injuries"),
+                 F.sum(F.coalesce("serious_injuries", F.lit(0)) + F.coalesce("fatalities", F.lit(0)))
+                 .cast("long").alias("serious_or_fatal")))

@@ -106,6 +106,11 @@ def accident_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hour_profile(served(spark, data_dir))
 
 
+def accidents_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and casualties per weekday and hour, to set against congestion."""
+    return ops.weekday_hour_profile(served(spark, data_dir))
+
+
 def accident_severity_by_collision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualties per accident for each collision type."""
     return ops.severity_by_collision(served(spark, data_dir))

@@ -145,3 +145,20 @@ def test_accidents_against_usage_and_incidents(spark, sf_dir, served_rows):
     assert ok, why
     daily = {r.day: r.accidents for r in combined.incidents_vs_accidents_daily(spark, sf_dir).collect()}
     assert all(daily[d] == per_day.get(d, 0) for d in daily)
+
+
+def test_weekday_hour_profile(spark, sf_dir, served_rows):
+    rows, _, _ = served_rows
+    exp = collections.defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        d = day(r["date"])
+        m = re.fullmatch(r"([0-9]{1,2}):[0-9]{2}", r["time"] or "")
+        if d is None or not m or int(m[1]) > 23:
+            continue
+        e = exp[(d.isoweekday(), int(m[1]))]
+        e[0] += 1
+        e[1] += r["minor"] or 0
+        e[2] += (r["serious"] or 0) + (r["fatal"] or 0)
+    got = {(r.weekday, r.hour): [r.accidents, r.minor_injuries, r.serious_or_fatal]
+           for r in accidents.accidents_by_weekday_hour(spark, sf_dir).collect()}
+    assert got == dict(exp)
