@@ -21,15 +21,24 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def plain_number(c: Column | str) -> Column:
-    """The text as a double when it is a plain number, else null."""
+def plain_number(c: Column | str, decimal: str = ".", thousands: str | None = None) -> Column:
+    """The text as a double when it is a plain number, else null.
+
+    ``decimal`` and ``thousands`` name the separators the source uses; by
+    default a number has '.' as decimal point and no thousands separator, so
+    ``70,5`` and ``1.234.567`` are null.
+    """
     col = _c(c)
+    if thousands:
+        col = F.regexp_replace(col, "[" + "\\" + thousands + "]", "")
+    if decimal != ".":
+        col = F.translate(col, decimal, ".")
     return F.when(col.rlike(PLAIN_NUMBER), col.try_cast("double"))
 
 
-def strip_unit(c: Column | str) -> Column:
-    """Number before the first space, as a double."""
-    return plain_number(tok(c, 0))
+def strip_unit(c: Column | str, decimal: str = ".", thousands: str | None = None) -> Column:
+    """Number before the first space, as a double (separators as in :func:`plain_number`)."""
+    return plain_number(tok(c, 0), decimal, thousands)
 
 
 def strip_unit_long(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.hashing import java_string_hash
 from roadflow.functions.text import OPEN_MARK, strip_spaces
-from roadflow.functions.times import floor_to_seconds, minute_stamp, parse_closing
+from roadflow.functions.times import floor_to_seconds, from_epoch_micros, minute_stamp, parse_closing
 from roadflow.schemas import (INCIDENT_FIELDS, INCIDENT_ROOT, INCIDENT_XML_SCHEMA, STATUS_FIELDS,
                               STATUS_ROOT, STATUS_XML_SCHEMA)
 
@@ -24,16 +24,18 @@ _LAST_CLOSE = r"</\s*([A-Za-z_][\w.:-]*)\s*>\s*(?:<!--[\s\S]*?-->\s*)*$"
 _SELF_CLOSED_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<[A-Za-z_][\w.:-]*[^>]*/>\s*$"
 
 
-def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, zone: str = "UTC") -> DataFrame:
     """Read every landed XML file under ``path`` whole, one row per file.
 
-    ``fetched_at`` is the file's modification time; callers that copy files
-    around should supply their own download times instead.
+    ``fetched_at`` is the file's modification time as wall-clock time in
+    ``zone`` (whatever the session zone is); callers that copy files around
+    should supply their own download times instead.
     """
     reader = spark.readStream if streaming else spark.read
     df = reader.format("text").option("wholetext", "true").load(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    utc_wall = from_epoch_micros(F.unix_micros(F.col("_metadata.file_modification_time")))
+    fetched = utc_wall if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+    return df.select(F.col("_metadata.file_path").alias("file_path"), fetched.alias("fetched_at"),
                      F.col("value").alias("xml"))
 
 

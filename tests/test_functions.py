@@ -32,6 +32,9 @@ def test_measures(spark):
     ]
     for fn, value, expected in cases:
         assert one(spark, value, fn("v")) == expected, (fn.__name__, value)
+    # sources that write decimal commas and dotted thousands
+    assert one(spark, "70,5 km/h", strip_unit("v", decimal=",")) == 70.5
+    assert one(spark, "1.234.567 veh x km", strip_unit("v", decimal=",", thousands=".")) == 1234567.0
 
 
 def test_days_and_minutes(spark):

@@ -78,3 +78,17 @@ def test_history_file_readers(spark, scratch_dir):
     assert clean[0][:4] == (dt.date(2018, 2, 1), 1200, 0.0, 750.0)
     assert clean[1][0] == dt.date(2018, 2, 2) and clean[1][1] is None
     assert tot_src.read_feed_metadata(spark, path).count() == 2
+
+
+def test_snapshot_fetch_times_in_a_given_zone(spark, scratch_dir):
+    from roadflow.sources import snapshots as snap
+    root = f"{scratch_dir}/landing"
+    os.makedirs(root)
+    path = f"{root}/a.xml"
+    with open(path, "w") as fh:
+        fh.write("<Estados_trafico/>")
+    stamp = 1530439200  # 2018-07-01 10:00:00 UTC
+    os.utime(path, (stamp, stamp))
+    utc = snap.read_snapshots(spark, root).first().fetched_at
+    madrid = snap.read_snapshots(spark, root, zone="Europe/Madrid").first().fetched_at
+    assert utc == dt.datetime(2018, 7, 1, 10, 0) and madrid == dt.datetime(2018, 7, 1, 12, 0)
