@@ -135,3 +135,17 @@ SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
        count(*) FILTER (WHERE record_no > 0) AS records
 FROM accident_records GROUP BY file_path
 """
+
+ACCIDENT_LAYOUT_CHECK_SQL = """
+WITH f AS (SELECT DISTINCT file_path FROM accident_records),
+h AS (SELECT file_path, max(record) AS header FROM accident_records WHERE record_no = 0 GROUP BY 1),
+x AS (SELECT f.file_path, header,
+             CASE WHEN header IS NOT NULL THEN len(string_split(header, ';')) END AS n,
+             trim(string_split(header, ';')[17]) AS h17,
+             substr(regexp_extract(f.file_path, '[^/]*$'), 20, 4) = '2016' AS is2016
+      FROM f LEFT JOIN h USING (file_path))
+SELECT file_path, n::INTEGER AS header_fields, h17 AS header_17, lower(h17) = 'hlbis' AS header_says_2016,
+       CASE WHEN is2016 THEN '2016' ELSE 'standard' END AS layout,
+       coalesce(n = 40 AND (lower(h17) = 'hlbis') = is2016, false) AS consistent
+FROM x
+"""

@@ -148,3 +148,13 @@ def export_traffic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "traffic-documents")
     write_documents(docs, out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB): archived messages per topic and stated day.
+ARCHIVED_MESSAGES_BY_DAY_SQL = """
+SELECT topic, TRY_CAST(substr(v->>'$.Fecha', 1, 10) AS DATE) AS day, count(*) AS messages
+FROM (SELECT topic, CASE WHEN coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false)
+                         THEN msg_value END AS v
+      FROM (SELECT DISTINCT * FROM (SELECT * FROM incident_messages UNION ALL SELECT * FROM status_messages)))
+WHERE v IS NOT NULL GROUP BY ALL
+"""

@@ -165,7 +165,7 @@ def export_incident_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the reports above. Each reads the raw message table.
-_OBSERVATIONS = """
+INCIDENT_OBSERVATIONS_SQL = """
   SELECT kafka_ts, kafka_partition, kafka_offset,
          msg_value->>'$.Identificador' AS incident_id, msg_value->>'$.Codigo' AS code,
          msg_value->>'$.Texto' AS text, msg_value->>'$.FechaCierre' AS fc, msg_value->>'$.Fecha' AS fecha,
@@ -191,7 +191,7 @@ FROM (SELECT *, CASE WHEN ok THEN msg_value END AS v
 """
 
 NEW_INCIDENTS_SQL = f"""
-WITH o AS ({_OBSERVATIONS}),
+WITH o AS ({INCIDENT_OBSERVATIONS_SQL}),
 prior AS (SELECT DISTINCT incident_id FROM o WHERE kafka_ts < TIMESTAMP '2018-07-01'),
 b AS (SELECT * FROM o WHERE kafka_ts >= TIMESTAMP '2018-07-01' AND kafka_ts < TIMESTAMP '2018-08-01'
       QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1)
@@ -200,7 +200,7 @@ FROM b WHERE incident_id NOT IN (SELECT incident_id FROM prior)
 """
 
 INCIDENT_CLOSURES_SQL = f"""
-WITH o AS ({_OBSERVATIONS}),
+WITH o AS ({INCIDENT_OBSERVATIONS_SQL}),
 prior AS (SELECT * FROM o WHERE kafka_ts < TIMESTAMP '2018-07-01'
           QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1),
 b AS (SELECT * FROM o WHERE closed AND kafka_ts >= TIMESTAMP '2018-07-01' AND kafka_ts < TIMESTAMP '2018-08-01'
@@ -243,7 +243,7 @@ GROUP BY hour_start
 """
 
 STALE_OPEN_INCIDENTS_SQL = f"""
-WITH lc AS ({INCIDENT_LIFECYCLE_SQL}), o AS ({_OBSERVATIONS}),
+WITH lc AS ({INCIDENT_LIFECYCLE_SQL}), o AS ({INCIDENT_OBSERVATIONS_SQL}),
 ls AS (SELECT incident_id, max(try_strptime(fecha, '%Y-%m-%d %H:%M')) AS last_seen FROM o GROUP BY 1),
 fe AS (SELECT max(try_strptime(fecha, '%Y-%m-%d %H:%M')) AS feed_end FROM o)
 SELECT lc.incident_id, lc.first_seen, ls.last_seen, epoch(fe.feed_end - ls.last_seen) / 3600.0 AS hours_silent
@@ -252,7 +252,7 @@ WHERE NOT lc.is_closed AND epoch(fe.feed_end - ls.last_seen) / 3600.0 > 24
 """
 
 INCIDENT_REOPEN_ATTEMPTS_SQL = f"""
-WITH o AS ({_OBSERVATIONS}),
+WITH o AS ({INCIDENT_OBSERVATIONS_SQL}),
 fc AS (SELECT incident_id, kafka_ts, kafka_partition, kafka_offset, fc FROM o WHERE closed
        QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1)
 SELECT fc.incident_id, fc.fc AS first_closed_raw, count(*) AS open_after_close

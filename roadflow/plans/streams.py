@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.plans.incidents import INCIDENT_LIFECYCLE_SQL as _LIFECYCLE_SQL
+from roadflow.plans.incidents import INCIDENT_OBSERVATIONS_SQL
+from roadflow.plans.traffic import RED_EPISODES_SQL as _EPISODES_SQL
+from roadflow.plans.traffic import STATUS_POINTS_SQL
 from roadflow.session import work_dir
 from roadflow.sinks import tables
 from roadflow.streaming import incidents as inc_stream
@@ -92,3 +96,44 @@ def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     emitted = tables.read_or_empty(spark, f"{base}/sessions", win_stream.SESSION_SCHEMA)
     return emitted.unionByName(win_stream.pending_sessions(spark, ck))
+
+
+# Reference SQL (DuckDB) for the final results of the streams above.
+
+STREAM_INCIDENTS_SQL = _LIFECYCLE_SQL
+
+OPEN_INCIDENT_COUNT_SQL = f"""
+SELECT count(*) AS incidents, count(*) FILTER (WHERE NOT is_closed) AS open,
+       count(*) FILTER (WHERE is_closed) AS closed
+FROM ({_LIFECYCLE_SQL})
+"""
+
+INCIDENT_CLOSURE_ALERTS_SQL = f"""
+WITH o AS ({INCIDENT_OBSERVATIONS_SQL}),
+f AS (SELECT incident_id, fecha AS first_seen FROM o
+      QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1),
+c AS (SELECT incident_id, fc AS closed_raw, kafka_ts AS alerted_at FROM o WHERE closed
+      QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) = 1)
+SELECT incident_id, first_seen, closed_raw, alerted_at FROM c JOIN f USING (incident_id)
+"""
+
+SERVED_TRAFFIC_POINTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, lat_text || lon_text || fecha AS point_id,
+       TRY_CAST(lat_text AS DOUBLE) AS lat, TRY_CAST(lon_text AS DOUBLE) AS lon, color, observed_at
+FROM ({STATUS_POINTS_SQL})
+"""
+
+DEDUPLICATED_MESSAGES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value, kafka_ts
+FROM (SELECT * FROM incident_messages UNION ALL SELECT * FROM status_messages)
+"""
+
+CONGESTION_SESSIONS_SQL = _EPISODES_SQL
+
+RED_SHARE_WINDOWS_SQL = f"""
+SELECT make_timestamp(epoch_us(observed_at) - epoch_us(observed_at) % 300000000) AS window_start,
+       make_timestamp(epoch_us(observed_at) - epoch_us(observed_at) % 300000000 + 300000000) AS window_end,
+       count(*) AS points, count(*) FILTER (WHERE is_red) AS red,
+       count(*) FILTER (WHERE is_red) / count(*) AS red_share
+FROM ({STATUS_POINTS_SQL}) WHERE observed_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from roadflow.plans import accidents, incidents, monitoring, snapshots, totals, traffic
+from roadflow.plans import accidents, combined, incidents, monitoring, snapshots, streams, totals, traffic
 from roadflow.schemas import ACCIDENT_2016_LAYOUT, ACCIDENT_RAW_COLUMNS, ACCIDENT_STANDARD_LAYOUT
 from tests.helpers import duck, rows_equal
 from tests.test_functions import java_hash
@@ -41,6 +41,16 @@ CASES = {
     "weekday_usage_profile": (totals.weekday_usage_profile, totals.WEEKDAY_USAGE_PROFILE_SQL),
     "load_daily_totals": (totals.load_daily_totals, totals.LOAD_DAILY_TOTALS_SQL),
     "list_accident_files": (accidents.list_accident_files, accidents.LIST_ACCIDENT_FILES_SQL),
+    "accident_layout_check": (accidents.accident_layout_check, accidents.ACCIDENT_LAYOUT_CHECK_SQL),
+    "count_history_fields": (totals.count_history_fields, totals.HISTORY_FIELDS_SQL),
+    "archive_messages_by_day": (combined.archive_messages_by_day, combined.ARCHIVED_MESSAGES_BY_DAY_SQL),
+    "stream_incidents": (streams.stream_incidents, streams.STREAM_INCIDENTS_SQL),
+    "stream_open_incident_count": (streams.stream_open_incident_count, streams.OPEN_INCIDENT_COUNT_SQL),
+    "stream_incident_closures": (streams.stream_incident_closures, streams.INCIDENT_CLOSURE_ALERTS_SQL),
+    "stream_traffic_status": (streams.stream_traffic_status, streams.SERVED_TRAFFIC_POINTS_SQL),
+    "stream_dedup_messages": (streams.stream_dedup_messages, streams.DEDUPLICATED_MESSAGES_SQL),
+    "stream_congestion_sessions": (streams.stream_congestion_sessions, streams.CONGESTION_SESSIONS_SQL),
+    "stream_red_share_windows": (streams.stream_red_share_windows, streams.RED_SHARE_WINDOWS_SQL),
 }
 
 
