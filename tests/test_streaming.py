@@ -112,3 +112,21 @@ def test_consumers_on_an_empty_topic(spark, scratch_dir):
     q.awaitTermination()
     assert inc_stream.incident_table(spark, paths).count() == 0
     assert tuple(inc_stream.latest_counts(spark, paths).first()) == (0, 0, 0)
+
+
+def test_snapshot_stream_processes_each_document_once_across_restart(spark, sf_dir, scratch_dir):
+    staged, landing = f"{scratch_dir}/staged", f"{scratch_dir}/landing"
+    split_table(sf_dir, "status_snapshots", staged, 3)
+    os.makedirs(landing)
+    files = sorted(os.listdir(staged))
+    out, ck = f"{scratch_dir}/points", f"{scratch_dir}/ck"
+    from roadflow.streaming.sources import snapshot_stream
+    for batch in (files[:1], files[1:]):
+        for f in batch:
+            shutil.copy(f"{staged}/{f}", landing)
+        q = traffic_stream.start_snapshot_points(snapshot_stream(spark, landing, "status_snapshots", 1), out, ck,
+                                                 available_now=True)
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    expected = sorted(tuple(r) for r in snapshots.parse_traffic_points(spark, sf_dir).collect())
+    assert got == expected
