@@ -22,6 +22,7 @@ from roadflow.operators import accidents as acc_ops
 from roadflow.plans import accidents as acc_plans
 from roadflow.plans import incidents as inc_plans
 from roadflow.plans import totals as tot_plans
+from roadflow.session import work_dir
 
 _M_PER_DEG = math.pi * EARTH_RADIUS_M / 180.0
 SEED = 7
@@ -42,9 +43,14 @@ def incident_hotspots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
     proj = inc.select(
         "*", (F.col("lat") * F.lit(_M_PER_DEG)).alias("y"),
         (F.col("lon") * F.lit(_M_PER_DEG) * F.cos(F.radians(lat0))).alias("x"))
-    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(proj)
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(proj).persist()
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot").fit(feats)
-    assigned = model.transform(feats)
+    # the assignments are written out, so the summary below reads them instead of
+    # recomputing the incident table, and the cache can go
+    path = work_dir(spark, "incident-hotspots")
+    model.transform(feats).select("incident_id", "is_closed", "lat", "lon", "hotspot").write.parquet(path)
+    feats.unpersist()
+    assigned = spark.read.parquet(path)
     stats = assigned.groupBy("hotspot").agg(
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
         F.count(F.lit(1)).alias("incidents"), F.count(F.when(F.col("is_closed"), 1)).alias("closed"))
