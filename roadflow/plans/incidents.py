@@ -77,13 +77,13 @@ def _distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct incident message, typed, with the reason it cannot be used.
 
-    Messages that are not usable are also written, with their raw value, to a
-    quarantine folder under the shared working folder.
+    The messages are decoded once and written by status: the ``ok`` folder is
+    the typed table, the others are the quarantine with the raw values.
     """
-    decoded = msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)),
-                                            keep_raw=True)
-    msgs.quarantine(decoded).write.mode("overwrite").parquet(
-        work_dir(spark, "incident-quarantine"))
+    path = work_dir(spark, "incident-decoded")
+    msgs.write_decoded(msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)),
+                                                     keep_raw=True), path)
+    decoded = spark.read.parquet(path)
     return decoded.select("kafka_partition", "kafka_offset", "kafka_ts", "status", "incident_id",
                           "lat", "lon", "code", "text", "fecha_cierre", "fecha", "is_closed")
 

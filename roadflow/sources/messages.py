@@ -99,6 +99,18 @@ def decode_status_messages(messages: DataFrame, keep_raw: bool = False) -> DataF
     return df.select(*cols)
 
 
+def write_decoded(decoded: DataFrame, path: str) -> None:
+    """Write decoded messages once, partitioned by ``status``.
+
+    The ``status=ok`` folder is the typed table; every other folder is the
+    quarantine and keeps the raw key and value of its messages.
+    """
+    ok = F.col("status") == F.lit("ok")
+    (decoded.withColumn("msg_key", F.when(~ok, F.col("msg_key")))
+     .withColumn("msg_value", F.when(~ok, F.col("msg_value")))
+     .write.mode("overwrite").partitionBy("status").parquet(path))
+
+
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Messages that cannot be used, with their reason and raw value."""
     return decoded.filter(F.col("status") != F.lit("ok")).select(
