@@ -56,3 +56,28 @@ def publish_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     m = snap.status_messages_from_snapshots(read_table(spark, data_dir, "status_snapshots"))
     publish_messages(m, STATUS_TOPIC, out)
     return spark.read.parquet(f"{out}/topic={STATUS_TOPIC}")
+
+
+def red_road_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres of road reported red in each landed status snapshot.
+
+    A segment's length is the sum of great-circle distances between its
+    consecutive positions (those with both coordinates, in document order).
+    Per snapshot: segments, total and red kilometres (colour compared
+    case-insensitively to #FF0000) and the red share of the length.
+    """
+    from pyspark.sql import Window
+
+    from roadflow.functions.geo import haversine_m
+
+    pts = snap.traffic_points(read_table(spark, data_dir, "status_snapshots"))
+    w = Window.partitionBy("file_path", "segment").orderBy("position")
+    step = haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
+    segs = (pts.select("file_path", "observed_at", "segment", "color", step.alias("step_m"))
+            .groupBy("file_path", "observed_at", "segment")
+            .agg(F.first("color").alias("color"), F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("m")))
+    red = F.upper(F.col("color")) == F.lit("#FF0000")
+    return (segs.groupBy("file_path", "observed_at")
+            .agg(F.count(F.lit(1)).alias("segments"), (F.sum("m") / 1000.0).alias("road_km"),
+                 (F.sum(F.when(red, F.col("m")).otherwise(0.0)) / 1000.0).alias("red_km"))
+            .withColumn("red_share", F.when(F.col("road_km") > 0, F.col("red_km") / F.col("road_km"))))

@@ -167,3 +167,42 @@ def test_snapshot_incidents_match_xml_parser(spark, data_root):
     got = {(r.file_path, r.position): (r.incident_id, r.lat, r.code, r.text, r.closed_raw, r.is_closed, r.seen_at)
            for r in snapshots.parse_snapshot_incidents(spark, sf).collect()}
     assert got == expected
+
+
+def test_red_road_length_matches_xml_parser(spark, data_root):
+    import math
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        x = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin((math.radians(b[1]) - math.radians(a[1])) / 2) ** 2)
+        return 2 * 6371008.8 * math.asin(math.sqrt(min(max(x, 0.0), 1.0)))
+
+    sf = f"{data_root}/sf0.1"
+    expected = {}
+    for fp, xml in duck(sf).sql("SELECT file_path, xml FROM status_snapshots").fetchall():
+        try:
+            doc = ET.fromstring(xml)
+        except ET.ParseError:
+            continue
+        if doc.tag != "Estados_trafico":
+            continue
+        total = red = 0.0
+        n = 0
+        for seg in doc.findall("Estado_trafico"):
+            pts = [(float(_text(p.find("Latitud"))), float(_text(p.find("Longitud"))))
+                   for p in seg.findall("Posicion")
+                   if p.find("Latitud") is not None and p.find("Longitud") is not None]
+            if not pts:
+                continue
+            n += 1
+            m = sum(dist(a, b) for a, b in zip(pts, pts[1:]))
+            total += m
+            color = _text(seg.find("Color"))
+            red += m if color is not None and color.upper() == "#FF0000" else 0.0
+        if n:
+            expected[fp] = (n, total / 1000, red / 1000)
+    got = {r.file_path: (r.segments, r.road_km, r.red_km) for r in snapshots.red_road_length(spark, sf).collect()}
+    assert set(got) == set(expected)
+    for k, (n, t, r) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - t) < 1e-6 and abs(got[k][2] - r) < 1e-6
