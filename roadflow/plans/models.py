@@ -121,16 +121,20 @@ def predict_incident_closure(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.hour(seen).cast("string").alias("hour"),
                       weekday_iso(seen).cast("string").alias("weekday"),
                       F.coalesce(F.col("is_closed") & (minutes <= 60), F.lit(False)).cast("double").alias("label"))
-    rows = rows.filter(F.col("seen_at").isNotNull())
+    # one row per incident, reused by every pass of the fit
+    rows = rows.filter(F.col("seen_at").isNotNull()).persist()
     split = F.lit(CLOSURE_SPLIT).cast("timestamp_ntz")
     train, test = rows.filter(F.col("seen_at") < split), rows.filter(F.col("seen_at") >= split)
     pipe = Pipeline(stages=_encoded(["code", "hour", "weekday"], []) + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
     model = pipe.fit(train)
-    scored = model.transform(test)
-    return scored.select("incident_id", "first_seen",
-                         vector_to_array("probability")[1].alias("probability"),
-                         F.col("label").cast("boolean").alias("closed_within_hour"))
+    path = work_dir(spark, "closure-predictions")
+    (model.transform(test)
+     .select("incident_id", "first_seen", vector_to_array("probability")[1].alias("probability"),
+             F.col("label").cast("boolean").alias("closed_within_hour"))
+     .write.parquet(path))
+    rows.unpersist()
+    return spark.read.parquet(path)
 
 
 def _slot_names(field, size: int) -> list[str]:
@@ -165,13 +169,14 @@ def accident_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(weekday_iso(day).cast("string"), F.lit("?")).alias("weekday"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in nums],
         ((F.coalesce("serious_injuries", F.lit(0)) + F.coalesce("fatalities", F.lit(0))) > 0)
-        .cast("double").alias("label"))
+        .cast("double").alias("label")).persist()
     pipe = Pipeline(stages=_encoded(cats, nums) + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
     model = pipe.fit(rows)
     lr = model.stages[-1]
     weights = [float(w) for w in lr.coefficients.toArray()]
     names = _slot_names(model.transform(rows).schema["features"], len(weights))
+    rows.unpersist()
     out = spark.createDataFrame(list(zip(names, [float(w) for w in weights])), "feature string, weight double")
     return (out.withColumn("odds_ratio", F.exp("weight"))
             .withColumn("rank", F.row_number().over(Window.orderBy(F.abs(F.col("weight")).desc(), "feature")))
