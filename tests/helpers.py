@@ -13,10 +13,6 @@ def duck(data_dir: str):
     return con
 
 
-def _key(v):
-    return (v is None, repr(v) if not isinstance(v, float) else "")
-
-
 def rows_equal(got, expected, rel=1e-9):
     """Compare two row lists as multisets, floats within a relative tolerance."""
     if len(got) != len(expected):

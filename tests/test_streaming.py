@@ -130,3 +130,27 @@ def test_snapshot_stream_processes_each_document_once_across_restart(spark, sf_d
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     expected = sorted(tuple(r) for r in snapshots.parse_traffic_points(spark, sf_dir).collect())
     assert got == expected
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf_dir, scratch_dir):
+    """Run the consumer's batch function as Spark does after a failure: batch 1 twice."""
+    from pyspark.sql import functions as F
+
+    msgs_df = spark.read.parquet(f"{sf_dir}/incident_messages.parquet")
+    cut = msgs_df.select(F.expr("percentile_approx(kafka_ts, 0.5)")).first()[0]
+    first, second = msgs_df.filter(F.col("kafka_ts") < cut), msgs_df.filter(F.col("kafka_ts") >= cut)
+    paths = inc_stream.IncidentPaths(f"{scratch_dir}/replay")
+    process = inc_stream._process(paths)
+    process(first, 0)
+    process(second, 1)
+    once = sorted(map(tuple, inc_stream.incident_table(spark, paths).collect()), key=repr)
+    counts_once = tuple(inc_stream.latest_counts(spark, paths).first())
+    process(second, 1)  # replay
+    again = sorted(map(tuple, inc_stream.incident_table(spark, paths).collect()), key=repr)
+    assert once == again
+    assert tuple(inc_stream.latest_counts(spark, paths).first()) == counts_once
+    alerts = spark.read.parquet(paths.alerts)
+    assert alerts.count() == alerts.select("incident_id").distinct().count()
+    expected = sorted(map(tuple, incidents.incident_lifecycle(spark, sf_dir).collect()), key=repr)
+    ok, why = rows_equal(once, expected)
+    assert ok, why
