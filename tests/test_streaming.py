@@ -154,3 +154,16 @@ def test_replayed_micro_batch_changes_nothing(spark, sf_dir, scratch_dir):
     expected = sorted(map(tuple, incidents.incident_lifecycle(spark, sf_dir).collect()), key=repr)
     ok, why = rows_equal(once, expected)
     assert ok, why
+
+
+def test_status_replay_changes_nothing(spark, sf_dir, scratch_dir):
+    msgs_df = spark.read.parquet(f"{sf_dir}/status_messages.parquet")
+    paths = traffic_stream.StatusPaths(f"{scratch_dir}/status-replay")
+    process = traffic_stream._process(paths)
+    process(msgs_df.distinct(), 0)
+    served = spark.read.parquet(paths.served).count()
+    archived = spark.read.parquet(paths.archive).count()
+    process(msgs_df.distinct(), 0)  # replay of the same batch
+    assert spark.read.parquet(paths.served).count() == served
+    assert spark.read.parquet(paths.archive).count() == archived
+    assert served == traffic.points(spark, sf_dir).count()
