@@ -36,3 +36,20 @@ def test_archive_reads_prune_partitions(spark, scratch_dir):
     q = spark.read.parquet(f"{scratch_dir}/a").filter(F.col("day") == F.lit("2018-01-03").cast("date"))
     assert q.count() == 1
     assert "PartitionFilters: [isnotnull(day" in plan_of(q)
+
+
+def test_no_report_plans_a_cross_product(spark, data_root):
+    """Reports that only read: their physical plans hold no Cartesian or nested-loop joins."""
+    from roadflow.__main__ import jobs
+
+    writes = ("stream_", "load_", "export_", "archive_", "publish_", "decode_", "incident_hotspots",
+              "predict_", "accident_severity_model", "forecast_")
+    sf = f"{data_root}/sf0.001"
+    checked = 0
+    for name, fn in sorted(jobs().items()):
+        if name.startswith(writes):
+            continue
+        plan = plan_of(fn(spark, sf))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+        checked += 1
+    assert checked > 40
