@@ -39,7 +39,7 @@ def test_archive_reads_prune_partitions(spark, scratch_dir):
 
 
 def test_no_report_plans_a_cross_product(spark, data_root):
-    """Reports that only read: their physical plans hold no Cartesian or nested-loop joins."""
+    """Reports that only read: no Cartesian or nested-loop joins, no row-at-a-time Python."""
     from roadflow.__main__ import jobs
 
     writes = ("stream_", "load_", "export_", "archive_", "publish_", "decode_", "incident_hotspots",
@@ -51,5 +51,6 @@ def test_no_report_plans_a_cross_product(spark, data_root):
             continue
         plan = plan_of(fn(spark, sf))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan, name  # Python only through Arrow batches
         checked += 1
     assert checked > 40
