@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = same.select(F.col("first_id").alias("doc_id")).distinct()
     distinct = all_sketches.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     groups = _groups(distinct)
-    found = components(_verified(docs.dropDuplicates(["doc_id"]), groups))
+    found = components(_verified(docs, groups))
     classes = same.join(found, same.first_id == found.node, "left").select(
         "n_shingles", "sum1", "sum2", F.coalesce("component", "first_id").alias("component_id")
     )

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, near_duplicates, packing, quality, sharding
+from roadflow.llm import bpe, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
 from roadflow.llm.tables import documents
+from roadflow.session import read_table
 
 
 def _tokenizer(name: str) -> str:
@@ -47,3 +48,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge(documents(spark, data_dir)).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document an earlier one already has, and a digest of the others."""
+    cleaned = repeated_passages.without_repeats(documents(spark, data_dir))
+    return repeated_passages.kept_words_digest(cleaned).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learnt from three quarters of the labelled ones."""
+    return toxicity.score(documents(spark, data_dir), read_table(spark, data_dir, "labels"), keep_text=False)

@@ -5,11 +5,12 @@ import os
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadflow.llm import bpe, near_duplicates, packing, quality, sharding
+from roadflow.llm import bpe, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
@@ -187,3 +188,60 @@ def test_digest_of_ids_is_of_decimals(spark):
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)).first()
     ids = Tokenizer.from_file(path).encode("two words", add_special_tokens=False).ids
     assert row[0] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_removed_words_match_all_windows(docs, texts, nothing):
+    first, words = {}, {i: x.encode().split() for i, x in texts.items()}
+    for i in sorted(words):
+        for k in range(len(words[i]) - 49):
+            first.setdefault(tuple(words[i][k : k + 50]), i)
+    cleaned = repeated_passages.kept_words_digest(repeated_passages.without_repeats(docs))
+    rows = cleaned.collect()
+    assert len(rows) == len(texts)
+    removed = 0
+    for r in rows:
+        own, gone = words[r.doc_id], set()
+        for k in range(len(own) - 49):
+            if first[tuple(own[k : k + 50])] < r.doc_id:
+                gone.update(range(k, k + 50))
+        kept = b" ".join(w for k, w in enumerate(own) if k not in gone)
+        assert (r.n_words, r.n_removed, r.kept_sha256) == (len(own), len(gone), hashlib.sha256(kept).hexdigest())
+        removed += len(gone)
+    assert removed
+    assert repeated_passages.without_repeats(nothing).count() == 0
+
+
+def test_repeated_rows_lose_the_same_words(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, text), (2, "before " + text), (2, "before " + text), (None, text), (3, None)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (2, 80), (2, 80), (3, 0)]
+
+
+def test_toxic_documents_are_found(spark, docs, nothing):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    scored = toxicity.score(spark.read.parquet(f"{data}/documents.parquet"), labels, keep_text=False)
+    judged = Counter((r.toxic, r.predicted) for r in
+                     scored.where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect())
+    assert judged[1, 1] / (judged[1, 0] + judged[1, 1]) > 0.9
+    assert judged[0, 1] / (judged[0, 0] + judged[0, 1]) < 0.02
+    assert all(0 <= r.score <= 1 for r in toxicity.score(docs, labels).collect())
+    assert toxicity.score(nothing, labels).count() == 0
+    assert {r.score for r in toxicity.score(docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_neighbours_are_exact():
+    """Skipping blocks changes nothing against comparing with every example."""
+    rng = np.random.default_rng(5)
+    rows = [(rng.choice(40, rng.integers(1, 6), replace=False).tolist(), [1] * 5, int(rng.integers(2)))
+            for _ in range(700)]
+    rows = [(ids, counts[: len(ids)], toxic) for ids, counts, toxic in rows]
+    index = toxicity.Examples(rows, rng.random(40) + 0.5, (1.0, 1.0))
+    dense = np.zeros((len(rows), 40))
+    for i, (members, weights) in enumerate(zip(index.rows, index.weights, strict=True)):
+        dense[members, i] = weights
+    for _ in range(50):
+        ids, weights = index.weigh(rng.choice(40, 4, replace=False).tolist(), [2, 1, 1, 3])
+        found, cosines = index.nearest(ids, weights)
+        assert np.allclose(cosines, np.sort(dense[:, ids] @ weights)[::-1][: len(found)])
