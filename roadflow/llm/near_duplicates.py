@@ -142,7 +142,8 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
                 )
 
     kind = wanted.schema["tasks"].dataType.simpleString()
-    whole = docs.join(wanted, "doc_id").select("doc_id", "text", "tasks").mapInArrow(
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    whole = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "tasks").mapInArrow(
         sets, f"doc_id long, tasks {kind}, shingles binary"
     )
 

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
+from roadflow.llm import bpe, near_duplicates, nearest, packing, quality, repeated_passages, sharding, toxicity, warc
 from roadflow.llm.tables import documents
-from roadflow.session import read_table
+from roadflow.session import read_table, work_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -59,3 +59,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is toxic, learnt from three quarters of the labelled ones."""
     return toxicity.score(documents(spark, data_dir), read_table(spark, data_dir, "labels"), keep_text=False)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = nearest.scaled(read_table(spark, data_dir, "embeddings"))
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and describe the records read back from them."""
+    folder = work_dir(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).drop("html", "url")

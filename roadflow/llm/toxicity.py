@@ -11,6 +11,7 @@ in all labelled documents, whatever its share of the sample.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.tables import stored, widened
+from roadflow.llm.words import hash_windows, hash_words
 
 #: Bounds of the sample: toxic and other examples, and terms.
 TOXIC_EXAMPLES, OTHER_EXAMPLES, TERMS = 2000, 6000, 600
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS, BLOCK = 10, 64
 THRESHOLD = 0.3
 
 #: A term must be this many standard errors more common in toxic examples.
@@ -58,6 +60,24 @@ class _TermIds(dict):
         return found
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example for each smallest hash of five-word runs, which most near copies share.
+
+    Many copies of one toxic text would make all its words look like marks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, words in hash_words(batch.column(batch.schema.get_field_index("text"))):
+                runs = [hash_windows(words.hashes[a:b], min(5, b - a)) for a, b in itertools.pairwise(words.starts)]
+                lows = np.array([x.min() if len(x) else 0 for x in runs], np.uint64).view(np.int64)
+                part = batch.slice(first, len(lows))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lows)], names=[*part.schema.names, "low"])
+
+    marked = examples.mapInArrow(run, widened(examples.schema, "low long"))
+    return marked.groupBy("low", "toxic").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
+
+
 def _select_terms(examples: DataFrame, toxic: int, others: int) -> list[str]:
     """Terms that are significantly more common in toxic examples."""
 
@@ -154,7 +174,7 @@ class Examples:
         rows, cosines = self.nearest(*self.weigh(ids, counts))
         if not len(rows):
             return self.without_terms, 0.0
-        votes = cosines * self.votes[rows]
+        votes = cosines**3 * self.votes[rows]
         doubt = 0.1 * self.votes.min()
         return float((votes @ self.toxic[rows] + doubt * self.without_terms) / (votes.sum() + doubt)), float(cosines[0])
 
@@ -177,7 +197,7 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
     for toxic, bound in ((1, TOXIC_EXAMPLES), (0, OTHER_EXAMPLES)):
         part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
         sample = part if sample is None else sample.union(part)
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "examples")  # bounded above
+    examples = stored(_without_copies(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "examples")
     found = dict(examples.groupBy("toxic").count().collect())
     yes, no = found.get(1, 0), found.get(0, 0)
     terms = _select_terms(examples, yes, no) if yes and no else []
