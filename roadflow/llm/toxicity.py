@@ -25,7 +25,8 @@ from roadflow.llm.words import hash_windows, hash_words
 
 #: Bounds of the sample: toxic and other examples, and terms.
 TOXIC_EXAMPLES, OTHER_EXAMPLES, TERMS = 2000, 6000, 600
-NEIGHBOURS, BLOCK = 10, 64
+NEIGHBOURS, BLOCK = 10, 32
+_BLOCKS_AT_ONCE = 8
 THRESHOLD = 0.3
 
 #: A term must be this many standard errors more common in toxic examples.
@@ -130,16 +131,12 @@ class Examples:
         vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (int(v[0][v[1].argmax()]), v[2]))
         self.toxic = np.array([v[2] for v in vectors], float)
         self.votes = np.where(self.toxic == 1, class_weights[1], class_weights[0])
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.peaks = np.zeros((len(idf), self.blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in idf]
+        blocks = -(-len(vectors) // BLOCK)
+        #: For each block and term, the weight in each of the block's examples.
+        self.postings = np.zeros((blocks, len(idf), BLOCK))
         for row, (ids, weights, _) in enumerate(vectors):
-            np.maximum.at(self.peaks, (ids, row // BLOCK), weights)
-            for i, w in zip(ids, weights, strict=True):
-                postings[i].append((row, w))
-        self.rows = [np.array([r for r, _ in p], int) for p in postings]
-        self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.cuts = [np.searchsorted(r, np.arange(self.blocks + 1) * BLOCK) for r in self.rows]
+            self.postings[row // BLOCK, ids, row % BLOCK] = weights
+        self.peaks = self.postings.max(axis=2, initial=0.0)
         yes, no = sum(empty) * class_weights[1], (len(empty) - sum(empty)) * class_weights[0]
         self.without_terms = yes / (yes + no + 1)
 
@@ -151,18 +148,17 @@ class Examples:
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` most similar examples, exactly; ties go to the smaller row."""
-        bounds = weights @ self.peaks[ids]
+        bounds = self.peaks[:, ids] @ weights
+        order = np.argsort(-bounds, kind="stable")
         rows, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-9:
+        for at in range(0, len(order), _BLOCKS_AT_ONCE):
+            blocks = order[at : at + _BLOCKS_AT_ONCE]
+            if bounds[blocks[0]] <= 0 or len(rows) == k and bounds[blocks[0]] < cosines[-1] - 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for i, w in zip(ids, weights, strict=True):
-                a, b = self.cuts[i][block], self.cuts[i][block + 1]
-                scores[self.rows[i][a:b] - block * BLOCK] += w * self.weights[i][a:b]
-            hits = np.flatnonzero(scores > 0)
-            rows = np.concatenate([rows, hits + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[hits]])
+            scores = weights @ self.postings[blocks[:, None], ids]
+            block, place = np.nonzero(scores > (cosines[-1] - 1e-9 if len(rows) == k else 0))
+            rows = np.concatenate([rows, blocks[block] * BLOCK + place])
+            cosines = np.concatenate([cosines, scores[block, place]])
             best = np.lexsort((rows, -cosines))[:k]
             rows, cosines = rows[best], cosines[best]
         return rows, cosines

@@ -239,8 +239,8 @@ def test_neighbours_are_exact():
     rows = [(ids, counts[: len(ids)], toxic) for ids, counts, toxic in rows]
     index = toxicity.Examples(rows, rng.random(40) + 0.5, (1.0, 1.0))
     dense = np.zeros((len(rows), 40))
-    for i, (members, weights) in enumerate(zip(index.rows, index.weights, strict=True)):
-        dense[members, i] = weights
+    flat = index.postings.transpose(0, 2, 1).reshape(-1, 40)
+    dense[: len(flat)] = flat[: len(rows)]
     for _ in range(50):
         ids, weights = index.weigh(rng.choice(40, 4, replace=False).tolist(), [2, 1, 1, 3])
         found, cosines = index.nearest(ids, weights)
