@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import tok
 
 # A plain decimal number with '.' as decimal point and no thousands separator.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # Unit-bearing texts that stand for "no value" in the daily-totals history.
 INDETERMINATE = "Indeterminate"
 INDETERMINATE_DISTANCE = "Indeterminate metros"

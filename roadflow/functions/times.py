@@ -36,8 +36,8 @@ def parse_closing(c: Column | str) -> Column:
 
 
 def minute_stamp(c: Column | str) -> Column:
-    """Format a time as the feed's minute text ``yyyy-MM-dd HH:mm``."""
-    return F.date_format(_c(c), MINUTE_FORMAT)
+    """A wall-clock time as the feed's minute text ``yyyy-MM-dd HH:mm``, whatever the session zone is."""
+    return F.substring(_c(c).cast("string"), 1, 16)
 
 
 def day_key(c: Column | str) -> Column:

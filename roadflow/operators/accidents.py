@@ -11,14 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadflow.functions.measures import PLAIN_INTEGER, default_count, default_label
 from roadflow.schemas import (ACCIDENT_2016_LAYOUT, ACCIDENT_RAW_COLUMNS, ACCIDENT_STANDARD_LAYOUT,
                               ACCIDENT_WIDTH, LAYOUT_2016_YEAR)
 
-_CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(ACCIDENT_WIDTH)])
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # File names look like Listado_accidentes_<year>[...].csv: the year is at 20-23.
 YEAR_START, YEAR_LEN = 20, 4
 
@@ -60,10 +57,23 @@ def layout_name(year: Column) -> Column:
     return F.when(year == F.lit(LAYOUT_2016_YEAR), F.lit("2016")).otherwise(F.lit("standard"))
 
 
+_HIDDEN = "\x1f"
+
+
+def split_fields(record: Column) -> Column:
+    """The fields between ';' outside double quotes; a field in quotes loses them."""
+    # Every second part between quotes lies inside them.
+    parts = F.transform(F.split(record, '"', -1),
+                        lambda x, i: F.when(i % 2 == 1, F.translate(x, ";", _HIDDEN)).otherwise(x))
+    fields = F.transform(F.split(F.array_join(parts, '"'), ";", -1), lambda x: F.translate(x, _HIDDEN, ";"))
+    quoted = r'(?s)^"(.*)"\z'
+    return F.transform(fields, lambda x: F.when(
+        x.rlike(quoted), F.replace(F.regexp_extract(x, quoted, 1), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
 def field_count(record: Column) -> Column:
     """Number of ';'-separated fields, not counting ';' inside double quotes."""
-    outside = F.regexp_replace(record, r'"[^"]*"', "")
-    return F.size(F.split(outside, ";", -1))
+    return F.size(split_fields(record))
 
 
 def files(records: DataFrame) -> DataFrame:
@@ -80,12 +90,12 @@ def split_records(records: DataFrame) -> DataFrame:
     data = records.filter(F.col("record_no") > 0)
     return data.select(
         "file_path", "record_no", file_year(F.col("file_path")).alias("year"),
-        field_count(F.col("record")).alias("fields"),
-        F.from_csv(F.col("record"), _CSV_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_f"))
+        F.inline(F.array(F.struct(split_fields(F.col("record")).alias("_f")))),
+    ).withColumn("fields", F.size("_f"))
 
 
 def _field(position: int) -> Column:
-    v = F.col(f"_f._c{position}")
+    v = F.get("_f", F.lit(position))
     return F.when(v != F.lit(""), v)
 
 

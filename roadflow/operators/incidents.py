@@ -137,11 +137,12 @@ def duration_by_code(incidents: DataFrame) -> DataFrame:
     first_at = parse_minute("first_seen")
     minutes = F.when(F.col("is_closed") & F.col("closed_at").isNotNull() & first_at.isNotNull(),
                      minutes_between(first_at, F.col("closed_at")))
-    rows = incidents.select("code", "is_closed", minutes.alias("minutes"))
+    timed = F.col("is_closed") & F.col("closed_at").isNotNull()
+    rows = incidents.select("code", "is_closed", timed.alias("timed"), minutes.alias("minutes"))
     stats = rows.groupBy("code").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("is_closed"), 1)).alias("closed"),
-        F.count("minutes").alias("timed"),
+        F.count(F.when(F.col("timed"), 1)).alias("timed"),
         F.avg("minutes").alias("mean_minutes"),
         F.max("minutes").alias("max_minutes"),
     )

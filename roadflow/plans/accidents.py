@@ -75,13 +75,13 @@ def served(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload all years into a fresh served table and return its rows."""
     base = _load_into_work_dir(spark, data_dir)
-    return spark.read.parquet(f"{base}/served").select(*ops.SERVED_COLUMNS)
+    return tables.read_or_empty(spark, f"{base}/served", served(spark, data_dir).schema).select(*ops.SERVED_COLUMNS)
 
 
 def archive_accidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw archive by file year and report what each year holds."""
     base = _load_into_work_dir(spark, data_dir)
-    archive = spark.read.parquet(f"{base}/archive")
+    archive = tables.read_or_empty(spark, f"{base}/archive", "file_path string, year int")
     return archive.groupBy("year").agg(F.count_distinct("file_path").alias("files"),
                                        F.count(F.lit(1)).alias("records"))
 

@@ -15,6 +15,7 @@ from roadflow.plans import totals as tot_plans
 from roadflow.plans import traffic as traffic_plans
 from roadflow.operators import totals as tot_ops
 from roadflow.session import read_table, work_dir
+from roadflow.sinks import tables
 from roadflow.sinks.documents import document, write_documents
 from roadflow.sources import messages as msgs
 
@@ -47,7 +48,7 @@ def accident_rate_per_vehicle_km(spark: SparkSession, data_dir: str) -> DataFram
     exposure = (tot_plans.latest(spark, data_dir)
                 .groupBy(F.trunc("day", "month").alias("month"))
                 .agg(F.sum("total_vehicle_km").alias("vehicle_km"))
-                .filter(F.col("vehicle_km").isNotNull()))
+                .filter(F.col("month").isNotNull()))
     rate = F.when(F.col("vehicle_km") != 0, F.col("accidents") / F.col("vehicle_km") * F.lit(1_000_000.0))
     return acc.join(exposure, "month").select("month", "accidents", "vehicle_km", rate.alias("rate"))
 
@@ -119,7 +120,8 @@ def archive_messages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive both topics by each message's own stated day; report what was written."""
     path = work_dir(spark, "message-archive")
     archive_ops.append_new(mon_plans.all_messages(spark, data_dir), path)
-    return (spark.read.parquet(path).groupBy("topic", "day")
+    archived = tables.read_or_empty(spark, path, "topic string, day date")
+    return (archived.groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 

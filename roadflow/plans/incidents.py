@@ -81,9 +81,8 @@ def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     the typed table, the others are the quarantine with the raw values.
     """
     path = work_dir(spark, "incident-decoded")
-    msgs.write_decoded(msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)),
-                                                     keep_raw=True), path)
-    decoded = spark.read.parquet(path)
+    decoded = msgs.write_decoded(
+        msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)), keep_raw=True), path)
     return decoded.select("kafka_partition", "kafka_offset", "kafka_ts", "status", "incident_id",
                           "lat", "lon", "code", "text", "fecha_cierre", "fecha", "is_closed")
 
@@ -220,7 +219,7 @@ INCIDENT_DURATION_BY_CODE_SQL = f"""
 WITH lc AS ({INCIDENT_LIFECYCLE_SQL}),
 d AS (SELECT incident_id, epoch(closed_at - try_strptime(first_seen, '%Y-%m-%d %H:%M')) / 60.0 AS minutes
       FROM lc WHERE is_closed AND closed_at IS NOT NULL)
-SELECT code, count(*) AS incidents, count(*) FILTER (WHERE is_closed) AS closed, count(d.minutes) AS timed,
+SELECT code, count(*) AS incidents, count(*) FILTER (WHERE is_closed) AS closed, count(*) FILTER (WHERE is_closed AND closed_at IS NOT NULL) AS timed,
        avg(d.minutes) AS mean_minutes, quantile_disc(d.minutes, 0.5) AS median_minutes, max(d.minutes) AS max_minutes
 FROM lc LEFT JOIN d USING (incident_id) GROUP BY code
 """

@@ -25,14 +25,9 @@ def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_minutes(messages: DataFrame) -> DataFrame:
     """Distinct messages whose value is a JSON object with a parseable Fecha,
     with ``lag_s``: arrival time minus the stated minute, in seconds."""
-    schema = T.StructType([T.StructField("Fecha", T.StringType()),
-                           T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json("msg_value", schema, {"mode": "PERMISSIVE",
-                                               "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = (msgs.distinct_messages(messages)
-          .select(*MESSAGE_KEY, "kafka_ts", F.inline(F.array(F.struct(parsed.alias("_j"))))))
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
-    df = df.filter(ok).select(*MESSAGE_KEY, "kafka_ts", F.col("_j.Fecha").alias("fecha"))
+    schema = T.StructType([T.StructField("Fecha", T.StringType())])
+    df = msgs.with_json_object(msgs.distinct_messages(messages), schema, "_j")
+    df = df.filter(F.col("_j").isNotNull()).select(*MESSAGE_KEY, "kafka_ts", F.col("_j.Fecha").alias("fecha"))
     df = df.withColumn("fecha_at", parse_minute("fecha")).filter(F.col("fecha_at").isNotNull())
     return (df.withColumn("lag_us", micros_between("fecha_at", "kafka_ts"))
             .withColumn("lag_s", F.col("lag_us") / F.lit(1_000_000.0)))

@@ -70,10 +70,11 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics, each delivered message exactly once."""
     base = work_dir(spark, "dedup-stream")
     both = message_stream(spark, data_dir, "incident_messages").unionByName(
-        message_stream(spark, data_dir, "status_messages"))
+        message_stream(spark, data_dir, "status_messages")).select(
+        "topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts")
     q = traffic_stream.start_dedup(both, f"{base}/messages", f"{base}/checkpoint", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/messages")
+    return tables.read_or_empty(spark, f"{base}/messages", both.schema).select(*both.columns)
 
 
 def stream_red_share_windows(spark: SparkSession, data_dir: str) -> DataFrame:

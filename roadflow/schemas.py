@@ -52,9 +52,8 @@ ACCIDENT_RECORD_SCHEMA = T.StructType([
 
 
 def json_schema(fields: list[str]) -> T.StructType:
-    """All-string schema for a flat JSON message, plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField("_corrupt_record", T.StringType())])
+    """All-string schema for a flat JSON message."""
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 _POSITION = T.StructType([T.StructField("Latitud", T.StringType()),

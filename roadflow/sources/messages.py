@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions.text import is_closed_text
 from roadflow.functions.times import parse_minute
+from roadflow.sinks.tables import read_or_empty
 from roadflow.schemas import INCIDENT_FIELDS, STATUS_FIELDS, json_schema
 
 RED = "#FF0000"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -24,13 +26,21 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def with_json_object(messages: DataFrame, schema: T.DataType, name: str) -> DataFrame:
+    """Add column ``name``: ``msg_value`` parsed, or null unless it is exactly one JSON object.
+
+    Read as the only element of an array, a value with anything before or after the object
+    does not parse. Parsing happens once, through a one-element generator: a filter on the
+    parsed fields then stays above it instead of parsing again per predicate.
+    """
+    whole = F.concat(F.lit("["), F.col("msg_value"), F.lit("]"))
+    items = F.from_json(whole, T.ArrayType(schema), _STRICT_JSON)
+    df = messages.select("*", F.inline(F.array(F.struct(items.alias("_items")))))
+    return df.withColumn(name, F.when(F.size("_items") == 1, F.get("_items", F.lit(0)))).drop("_items")
+
+
 def _parsed(messages: DataFrame, fields: list[str]) -> tuple[DataFrame, Column]:
-    # The JSON value is parsed once, through a one-element generator: a filter on
-    # the parsed fields then stays above it instead of re-parsing per predicate.
-    parsed = F.from_json("msg_value", json_schema(fields), _JSON_OPTIONS)
-    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
-    bad = F.col("_j").isNull() | F.col("_j._corrupt_record").isNotNull()
-    return df, bad
+    return with_json_object(messages, json_schema(fields), "_j"), F.col("_j").isNull()
 
 
 def decode_incident_messages(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -99,8 +109,8 @@ def decode_status_messages(messages: DataFrame, keep_raw: bool = False) -> DataF
     return df.select(*cols)
 
 
-def write_decoded(decoded: DataFrame, path: str) -> None:
-    """Write decoded messages once, partitioned by ``status``.
+def write_decoded(decoded: DataFrame, path: str) -> DataFrame:
+    """Write decoded messages once, partitioned by ``status``, and return them read back.
 
     The ``status=ok`` folder is the typed table; every other folder is the
     quarantine and keeps the raw key and value of its messages.
@@ -109,6 +119,7 @@ def write_decoded(decoded: DataFrame, path: str) -> None:
     (decoded.withColumn("msg_key", F.when(~ok, F.col("msg_key")))
      .withColumn("msg_value", F.when(~ok, F.col("msg_value")))
      .write.mode("overwrite").partitionBy("status").parquet(path))
+    return read_or_empty(decoded.sparkSession, path, decoded.schema)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

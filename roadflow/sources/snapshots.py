@@ -8,8 +8,12 @@ across tasks and a truncated document is rejected as a whole.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions.hashing import java_string_hash
 from roadflow.functions.text import OPEN_MARK, strip_spaces
@@ -18,10 +22,23 @@ from roadflow.schemas import (INCIDENT_FIELDS, INCIDENT_ROOT, INCIDENT_XML_SCHEM
                               STATUS_ROOT, STATUS_XML_SCHEMA)
 
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-# Name of the first element, after an optional declaration, comments or doctype.
-_ROOT_NAME = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?<([A-Za-z_][\w.:-]*)"
-_LAST_CLOSE = r"</\s*([A-Za-z_][\w.:-]*)\s*>\s*(?:<!--[\s\S]*?-->\s*)*$"
-_SELF_CLOSED_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<[A-Za-z_][\w.:-]*[^>]*/>\s*$"
+
+
+@F.pandas_udf(T.StringType())
+def root_element(documents: pd.Series) -> pd.Series:
+    """Name of each document's root element, as a parser finds it; null unless it is well-formed."""
+
+    def root(text: str | None) -> str | None:
+        names: list[str] = []
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = lambda name, _: names or names.append(name)
+        try:
+            parser.Parse(text or "", True)
+        except expat.ExpatError:
+            return None
+        return names[0]
+
+    return documents.map(root)
 
 
 def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, zone: str = "UTC") -> DataFrame:
@@ -43,15 +60,11 @@ def _validated(snapshots: DataFrame, schema, root: str) -> DataFrame:
     xml = F.col("xml")
     parsed = F.from_xml(xml, schema, _XML_OPTIONS)
     df = snapshots.select("*", F.inline(F.array(F.struct(parsed.alias("_doc")))))
-    root_name = F.regexp_extract(xml, _ROOT_NAME, 1)
-    well_formed = ((F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull())
-                   | F.col("_doc").isNull()) & (root_name != F.lit("")) & (
-        (F.regexp_extract(xml, _LAST_CLOSE, 1) == root_name) | xml.rlike(_SELF_CLOSED_ROOT))
     status = (F.when(xml.isNull() | ~xml.rlike(r"\S"), F.lit("empty"))
-              .when(~well_formed | F.col("_doc._corrupt_record").isNotNull(), F.lit("malformed"))
-              .when(root_name != F.lit(root), F.lit("wrong_root"))
+              .when(F.col("_root").isNull(), F.lit("malformed"))
+              .when(F.col("_root") != F.lit(root), F.lit("wrong_root"))
               .otherwise(F.lit("ok")))
-    return df.withColumn("status", status)
+    return df.withColumn("_root", root_element(xml)).withColumn("status", status).drop("_root")
 
 
 def _has_coordinates(p: Column) -> Column:

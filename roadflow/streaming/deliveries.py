@@ -1,0 +1,38 @@
+"""Exact removal of re-delivered messages across micro-batches.
+
+The keys of all messages seen so far lie in folders by topic, partition and block of offsets. A
+micro-batch reads only the folders of the blocks that its own messages fall in, so a copy is
+recognised however late it comes, and no message is dropped for being late.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadflow.schemas import MESSAGE_KEY
+from roadflow.sinks import tables
+from roadflow.sources.messages import distinct_messages
+
+BLOCK_OFFSETS = 1_000_000
+_FOLDERS = ["topic", "kafka_partition", "block", "batch_id"]
+_SCHEMA = "kafka_offset bigint, topic string, kafka_partition int, block bigint, batch_id bigint"
+
+
+def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The messages of a micro-batch that no other batch had, once each; their keys go to ``path``.
+
+    Keys that this batch wrote itself, before it was replayed, don't count. The result is
+    persisted; the caller releases it.
+    """
+    spark = batch.sparkSession
+    rows = distinct_messages(batch).withColumn("block", F.floor(F.col("kafka_offset") / BLOCK_OFFSETS)).persist()
+    # One row for about a million messages.
+    blocks = [r.block for r in rows.select("block").distinct().collect()]
+    seen = (tables.read_or_empty(spark, path, _SCHEMA)
+            .filter(F.col("block").isin(blocks) & (F.col("batch_id") != batch_id)).select(*MESSAGE_KEY))
+    fresh = rows.join(seen, MESSAGE_KEY, "left_anti").select(*rows.columns).persist()
+    tables.replace_partitions(fresh.select("kafka_offset", *_FOLDERS[:3], F.lit(batch_id).alias("batch_id")),
+                              path, _FOLDERS, micro_batch=True)
+    rows.unpersist()
+    return fresh.drop("block")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators import incidents as ops
 from roadflow.sinks import tables
 from roadflow.sources import messages as msgs
-from roadflow.streaming.sources import without_redeliveries
+from roadflow.streaming.deliveries import first_deliveries
 from roadflow.streaming.state import BucketedVersions
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -67,8 +67,9 @@ def _process(paths: IncidentPaths):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = msgs.decode_incident_messages(batch, keep_raw=True).persist()
-        if decoded.isEmpty():  # no-data batches that only move the watermark change nothing
+        fresh_messages = first_deliveries(batch, batch_id, f"{paths.root}/seen")
+        decoded = msgs.decode_incident_messages(fresh_messages, keep_raw=True).persist()
+        if decoded.isEmpty():  # only copies of earlier messages
             decoded.unpersist()
             return
         obs = decoded.filter(F.col("status") == F.lit("ok"))
@@ -122,7 +123,7 @@ def _process(paths: IncidentPaths):
 def start_incident_consumer(messages: DataFrame, paths: IncidentPaths,
                             trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Start the consumer on a stream of incident messages."""
-    writer = (without_redeliveries(messages).writeStream
+    writer = (messages.writeStream
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(_process(paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import wall_to_instant
-from roadflow.schemas import MESSAGE_KEY, MESSAGE_SCHEMA, SNAPSHOT_SCHEMA
-
-# How long after its arrival time a re-delivered copy may still show up.
-REDELIVERY_HORIZON = "2 days"
+from roadflow.schemas import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``data_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` landing in ``data_dir``, as Parquet files or as folders of them."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def message_stream(spark: SparkSession, data_dir: str, name: str,
@@ -43,16 +39,3 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 def snapshot_stream(spark: SparkSession, data_dir: str, name: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, data_dir, name, SNAPSHOT_SCHEMA, max_files_per_trigger)
-
-
-def without_redeliveries(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop re-delivered copies of a message (same topic, partition and offset).
-
-    Copies are exact, arrival time included, so a watermark on the arrival
-    time bounds the state: a key is forgotten once the stream has moved
-    ``horizon`` past it, and a copy arriving later than that is dropped as late.
-    """
-    return (messages.withColumn("_arrival", wall_to_instant("kafka_ts"))
-            .withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-            .drop("_arrival"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.sinks import tables
 from roadflow.sources import messages as msgs
 from roadflow.sources import snapshots as snap
-from roadflow.streaming.sources import without_redeliveries
+from roadflow.streaming.deliveries import first_deliveries
 
 DEFAULT_TRIGGER = "10 seconds"
 SERVED_COLUMNS = ["kafka_partition", "kafka_offset", "point_id", "lat", "lon", "color", "observed_at"]
@@ -53,8 +53,9 @@ def served_rows(decoded: DataFrame) -> DataFrame:
 
 def _process(paths: StatusPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = msgs.decode_status_messages(batch, keep_raw=True).persist()
-        if decoded.isEmpty():  # no-data batches that only move the watermark change nothing
+        fresh_messages = first_deliveries(batch, batch_id, f"{paths.root}/seen")
+        decoded = msgs.decode_status_messages(fresh_messages, keep_raw=True).persist()
+        if decoded.isEmpty():  # only copies of earlier messages
             decoded.unpersist()
             return
         ok = decoded.filter(F.col("status") == F.lit("ok"))
@@ -74,7 +75,7 @@ def _process(paths: StatusPaths):
 def start_status_consumer(messages: DataFrame, paths: StatusPaths, trigger: str = DEFAULT_TRIGGER,
                           available_now: bool = False) -> StreamingQuery:
     """Archive status messages by day and append one served row per coloured point."""
-    writer = (without_redeliveries(messages).writeStream
+    writer = (messages.writeStream
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(_process(paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -96,7 +97,13 @@ def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, trigger: st
                 available_now: bool = False) -> StreamingQuery:
     """Pass each delivered message exactly once despite re-deliveries."""
     cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts"]
-    writer = (without_redeliveries(messages).select(*cols).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, batch_id, f"{out_path}-seen")
+        tables.replace_partitions(fresh.select(*cols, F.lit(batch_id).alias("batch_id")), out_path, ["batch_id"],
+                                  micro_batch=True)
+        fresh.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start(out_path)
+    return writer.start()

@@ -21,7 +21,8 @@ from roadflow.sources import messages as msgs
 WATERMARK_DELAY = "12 hours"
 WINDOW = "5 minutes"
 # Minutes are whole, so a gap of at most ten minutes means less than eleven.
-SESSION_GAP = "11 minutes"
+# Spark also joins events exactly one gap apart. Minutes ten apart belong together, eleven don't.
+SESSION_GAP = "10 minutes 30 seconds"
 
 
 def timed_points(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
