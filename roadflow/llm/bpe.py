@@ -32,7 +32,7 @@ from roadflow.llm.tables import widened
 #: Stands for the end-of-word suffix, as one character that no token holds.
 _END = ""
 _BEYOND_LATIN = re.compile(r"[^\t\n\r\x20-\x7e¡-ɏ–-…]")
-_CACHED_WORDS, _CACHED_LENGTH, _CACHED_PAIRS = 250_000, 40, 1 << 18
+_CACHED_WORDS, _CACHED_LENGTH, _CACHED_PAIRS = 120_000, 40, 1 << 17
 _BATCH_CHARS = 1 << 20
 
 
