@@ -81,3 +81,13 @@ def red_road_length(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("segments"), (F.sum("m") / 1000.0).alias("road_km"),
                  (F.sum(F.when(red, F.col("m")).otherwise(0.0)) / 1000.0).alias("red_km"))
             .withColumn("red_share", F.when(F.col("road_km") > 0, F.col("red_km") / F.col("road_km"))))
+
+
+def segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each road segment, as the whole line that the feed draws, is reported red."""
+    reports = snap.segment_reports(read_table(spark, data_dir, "status_snapshots"))
+    is_red = F.upper(F.col("color")) == F.lit("#FF0000")
+    return reports.groupBy("segment", "points").agg(
+        F.count(F.lit(1)).alias("reports"), F.count(F.when(is_red, 1)).alias("red"),
+        F.count(F.when(F.col("color").isNull(), 1)).alias("uncoloured"),
+    ).withColumn("red_share", F.col("red") / F.col("reports"))

@@ -116,6 +116,20 @@ def traffic_points(snapshots: DataFrame) -> DataFrame:
         floor_to_seconds(F.col("fetched_at"), 60).alias("observed_at"))
 
 
+def segment_reports(snapshots: DataFrame) -> DataFrame:
+    """One row per reported road segment: its whole line as text, the line's points and its colour.
+
+    A line joins its positions that hold both coordinates, in document order, as
+    ``lat,lon;lat,lon``. Segments without any such position are left out.
+    """
+    df = classify_status_snapshots(snapshots).filter(F.col("status") == "ok")
+    segs = df.select(F.explode(F.col("_doc.Estado_trafico")).alias("seg"))
+    line = F.filter(F.coalesce("seg.Posicion", F.array()), _has_coordinates)
+    texts = F.transform(line, lambda p: F.concat(strip_spaces(p["Latitud"]), F.lit(","), strip_spaces(p["Longitud"])))
+    return segs.select(F.array_join(texts, ";").alias("segment"), F.size(line).alias("points"),
+                       strip_spaces(F.col("seg.Color")).alias("color")).filter(F.col("points") > 0)
+
+
 def snapshot_incidents(snapshots: DataFrame) -> DataFrame:
     """One observation row per listed incident, numbered from 1 in document order."""
     df = classify_incident_snapshots(snapshots).filter(F.col("status") == "ok")

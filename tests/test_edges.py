@@ -12,6 +12,7 @@ from roadflow.functions.times import minute_stamp
 from roadflow.operators import accidents as accident_ops
 from roadflow.operators import incidents as incident_ops
 from roadflow.plans import accidents, combined, incidents, streams, totals, traffic
+from roadflow.plans import snapshots as snapshot_plans
 from roadflow.schemas import MESSAGE_SCHEMA
 from roadflow.sinks import tables
 from roadflow.sources import messages, snapshots
@@ -146,3 +147,21 @@ def test_empty_tables_give_empty_results(spark, sf_dir, scratch_dir):
         result = job(spark, scratch_dir)
         assert result.count() == 0, job
         assert result.columns == job(spark, sf_dir).columns
+
+
+def test_segments_are_whole_lines(spark, scratch_dir):
+    def position(lat, lon="-3 "):
+        return f"<Posicion><Latitud>{lat}</Latitud>" + (f"<Longitud>{lon}</Longitud>" if lon else "") + "</Posicion>"
+
+    def segment(color, *positions):
+        return f"<Estado_trafico>{''.join(positions)}{color}</Estado_trafico>"
+
+    xml = "<Estados_trafico>" + "".join([
+        segment("<Color>#ff0000</Color>", position("40.10"), position("41")), segment("", position("40.10"), position("41")),
+        segment("<Color>#000000</Color>", position("41"), position("40.10"), position("42", None)),
+        segment("<Color>#FF0000</Color>", position("42", None)),
+    ]) + "</Estados_trafico>"
+    spark.createDataFrame([("f", dt.datetime(2018, 1, 1), xml)], "file_path string, fetched_at timestamp_ntz, xml string"
+                          ).write.parquet(f"{scratch_dir}/status_snapshots.parquet")
+    assert sorted(map(tuple, snapshot_plans.segment_congestion(spark, scratch_dir).collect())) == [
+        ("40.10,-3;41,-3", 2, 2, 1, 1, 0.5), ("41,-3;40.10,-3", 2, 1, 0, 0, 0.0)]
