@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from roadflow.llm.tables import widened
 
 #: Stands for the end-of-word suffix, as one character that no token holds.
-_END = ""
+_END = "\ue000"
 _BEYOND_LATIN = re.compile(r"[^\t\n\r\x20-\x7e¡-ɏ–-…]")
 _CACHED_WORDS, _CACHED_LENGTH, _CACHED_PAIRS = 150_000, 40, 1 << 18
 _BATCH_CHARS = 1 << 20

@@ -17,7 +17,6 @@ A second, independent hash of the 50 words at the source's coordinates verifies
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
