@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.tables import stored
+from roadflow.llm.tables import stored, widened
 
 FILE_BYTES = 256 << 20  # of a compressed file, about
 SHARD_BYTES = 64 << 20  # of html in a range
@@ -48,16 +49,19 @@ def _range_borders(pages: DataFrame, shards: int) -> list[int]:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, digest, refers_to) for pages whose payload a page with a smaller id has."""
+    """(page_id, copied, refers_to): pages, with their payload's digest, that repeat one with a smaller id."""
     content = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha2(content, 256).alias("digest"), F.octet_length(content).alias("size"))
     first = digests.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
         F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").where("page_id > refers_to").select(
+        "page_id", F.col("digest").alias("copied"), "refers_to").distinct()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int, url: str | None, payload: bytes, originals: dict[str, int], date: str) -> bytes:
+    """One compressed record; ``originals`` has the page to refer to for each digest that this page copies."""
     digest = hashlib.sha256(payload).hexdigest()
+    refers_to = originals.get(digest)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = [
@@ -117,13 +121,19 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         for batch in batches:
             shard = np.searchsorted(borders, batch.column(0).to_numpy(), "right").astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)],
-                                             names=["page_id", "url", "html", "refers_to", "shard"])
+                                             names=[*batch.schema.names, "shard"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, current, number = None, None, 0
+        copier, originals = None, {}
         for batch in batches:
-            for page_id, url, html, refers_to, shard in zip(*batch.columns, strict=True):
-                shard = shard.as_py()
+            for page_id, url, html, copied, refers_to, shard in zip(*batch.columns, strict=True):
+                page_id, shard = page_id.as_py(), shard.as_py()
+                if page_id != copier:
+                    copier, originals = page_id, {}
+                if copied.is_valid:  # a note on the page's payload, which follows
+                    originals[copied.as_py()] = refers_to.as_py()
+                    continue
                 if archive and (shard != current or archive.bytes >= file_bytes):
                     yield archive.close()
                     archive = None
@@ -131,13 +141,15 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
                 if archive is None:
                     archive = _Archive(folder, f"pages-{shard:05d}-{number:05d}.warc.gz")
                     number += 1
-                archive.add(_record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), refers_to.as_py(), date))
+                archive.add(_record(page_id, url.as_py(), (html.as_py() or "").encode(), originals, date))
         if archive:
             yield archive.close()
 
-    marked = pages.join(_revisits(pages), "page_id", "left").select("page_id", "url", "html", "refers_to")
-    ranged = marked.mapInArrow(ranges, "page_id long, url string, html string, refers_to long, shard int")
-    sorted_pages = ranged.repartition(len(borders) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    # Notes on copies travel beside the pages, so that the html is shuffled only once.
+    noted = pages.unionByName(_revisits(pages), allowMissingColumns=True)
+    ranged = noted.mapInArrow(ranges, widened(noted.schema, "shard int"))
+    sorted_pages = ranged.repartition(len(borders) + 1, "shard").sortWithinPartitions(
+        "shard", "page_id", F.col("copied").isNull(), "url", "html")
     written = stored(sorted_pages.mapInArrow(write, _MANIFEST), "warc-files")
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +165,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     return written.sparkSession.read.parquet(f"{folder}/manifest")
 
 
-def _parse(stream: gzip.GzipFile) -> Iterator[tuple]:
+def _parse(stream: io.BufferedReader) -> Iterator[tuple]:
     """The records of one archive, one at a time."""
     while stream.readline():
         headers = {}
@@ -186,7 +198,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             for name in batch.column(0).to_pylist():
                 rows, size = [], 0
                 with files.open_input_stream(f"{path}/{name}", compression=None) as raw, gzip.open(raw) as stream:
-                    for row in _parse(stream):
+                    for row in _parse(io.BufferedReader(stream, 1 << 20)):
                         rows.append(row)
                         size += len(row[-1] or "")
                         if size > 1 << 22 or len(rows) >= 10_000:

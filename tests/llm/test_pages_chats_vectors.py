@@ -30,6 +30,14 @@ def test_archives_round_trip(spark, scratch_dir):
     assert digests[0] == digests[1] and len(digests[0]) > 3
 
 
+def test_a_repeated_id_revisits_only_what_it_copies(spark, scratch_dir):
+    first, other = "first payload " * 20, "other payload " * 20
+    rows = [(1, "u", first), (2, "u", first), (2, "u", other)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/repeated")
+    found = warc.read_warc(spark, scratch_dir + "/repeated").collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.html or "") for r in found) == [(1, 0, first), (2, 0, other), (2, 1, "")]
+
+
 def test_no_pages(spark, scratch_dir):
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir + "/none")
     assert warc.read_warc(spark, scratch_dir + "/none").count() == 0
