@@ -148,7 +148,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     # Notes on copies travel beside the pages, so that the html is shuffled only once.
     noted = pages.unionByName(_revisits(pages), allowMissingColumns=True)
     ranged = noted.mapInArrow(ranges, widened(noted.schema, "shard int"))
-    sorted_pages = ranged.repartition(len(borders) + 1, "shard").sortWithinPartitions(
+    sorted_pages = ranged.repartitionById(len(borders) + 1, "shard").sortWithinPartitions(
         "shard", "page_id", F.col("copied").isNull(), "url", "html")
     written = stored(sorted_pages.mapInArrow(write, _MANIFEST), "warc-files")
 
