@@ -16,7 +16,7 @@ of the input into batches, in any order and with replays, gives one answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import epoch_micros, minutes_between, parse_closing, parse_minute
@@ -159,8 +159,6 @@ def lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     order with a running count: the median is the smallest value whose running
     count reaches half of the group. Only distinct values per group are sorted.
     """
-    from pyspark.sql import Window
-
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(value)
     ranked = (counts
@@ -194,8 +192,6 @@ def open_per_hour(intervals: DataFrame, first_hour: str, hours: int) -> DataFram
     import calendar
     import datetime as _dt
 
-    from pyspark.sql import Window
-
     spark = intervals.sparkSession
     hour_us = 3_600_000_000
     lo_us = int(calendar.timegm(_dt.datetime.fromisoformat(first_hour).timetuple())) * 1_000_000
@@ -241,6 +237,34 @@ def reopen_attempts(observations: DataFrame) -> DataFrame:
             .select("incident_id", "first_closed_raw", "open_after_close"))
 
 
+def _runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Consecutive rows (in order of ``seq``) with equal ``said`` as one row; ``n`` adds up."""
+    order = Window.partitionBy(*keys).orderBy("seq")
+    changed = ~F.col("said").eqNullSafe(F.lag("said").over(order))
+    numbered = rows.withColumn("_changed", changed.cast("int")).withColumn("run", F.sum("_changed").over(order))
+    return numbered.groupBy(*keys, "run").agg(
+        F.min(F.struct("seq", "said")).alias("first"), F.sum("n").alias("n")
+    ).select(*keys, F.col("run").cast("int").alias("run"), "first.seq", "first.said", "n")
+
+
+def incident_versions(observations: DataFrame) -> DataFrame:
+    """One row per run of consecutive observations that say the same of an incident.
+
+    ``observations`` must hold one row per distinct message. Runs are found within each day first,
+    so an incident that is reported all year is spread over many tasks; only the days' runs
+    of one incident meet afterwards.
+    """
+    rows = observations.select(
+        "incident_id", F.to_date("kafka_ts").alias("day"), F.struct("kafka_ts", "kafka_partition", "kafka_offset").alias("seq"),
+        F.struct("lat", "lon", "code", "text", "fecha_cierre").alias("said"), F.lit(1).cast("long").alias("n"))
+    versions = _runs(_runs(rows, ["incident_id", "day"]).drop("day", "run"), ["incident_id"])
+    return versions.select(
+        "incident_id", F.col("run").alias("version"), "said.lat", "said.lon", "said.code", "said.text",
+        F.col("said.fecha_cierre").alias("closed_raw"), F.col("seq.kafka_ts").alias("valid_from"),
+        F.lead("seq.kafka_ts").over(Window.partitionBy("incident_id").orderBy("run")).alias("valid_to"),
+        F.col("n").alias("observations"))
+
+
 # Serving document field names of an incident, in order, with their columns.
 INCIDENT_DOCUMENT_FIELDS = [
     ("idIncidencia", "incident_id"), ("latitud", "lat"), ("longitud", "lon"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.text import bare_letters
+from roadflow.functions.times import floor_to_seconds, parse_minute, parse_ntz, whole_minutes_between
 from roadflow.operators import accidents as acc_ops
 from roadflow.operators import archive as archive_ops
 from roadflow.plans import accidents as acc_plans
@@ -80,6 +82,50 @@ def daily_kpi_board(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("status_points") > 0, F.col("_red") / F.col("status_points")).alias("red_share")))
 
 
+def link_accidents_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accident, the live incident that reported it and how many minutes that took.
+
+    A candidate is first seen within an hour after the accident and names its junction. Accidents of
+    one junction and minute are looked up together.
+    """
+    at = parse_ntz(F.concat_ws(" ", "date_text", "time_text"), "d/M/yyyy H:mm")
+    accidents = acc_plans.served(spark, data_dir).select(
+        "file_path", "record_no", at.alias("accident_at"), bare_letters("junction").alias("place")
+    ).filter(F.col("accident_at").isNotNull())
+    asked = accidents.filter("place != ''").select("accident_at", "place").distinct().withColumn(
+        "hour", floor_to_seconds("accident_at", 3600))
+    seen = inc_plans.lifecycle_table(spark, data_dir).select(
+        "incident_id", parse_minute("first_seen").alias("seen_at"), bare_letters("text").alias("said")
+    ).filter(F.col("seen_at").isNotNull() & F.col("said").isNotNull())
+    started = floor_to_seconds("seen_at", 3600)
+    nearby = seen.withColumn("hour", F.explode(F.array(started, F.timestamp_add("HOUR", F.lit(-1), started))))
+    minutes = whole_minutes_between("accident_at", "seen_at")
+    found = (asked.join(nearby, "hour").filter(minutes.between(0, 60) & F.contains("said", "place"))
+             .groupBy("accident_at", "place")
+             .agg(F.count(F.lit(1)).alias("candidates"), F.min(F.struct("seen_at", "incident_id")).alias("first")))
+    return accidents.join(found, ["accident_at", "place"], "left").select(
+        "file_path", "record_no", "accident_at", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        "first.incident_id", whole_minutes_between("accident_at", "first.seen_at").cast("int").alias("minutes"))
+
+
+# Reference SQL (DuckDB) for the links between served accidents (a view) and incidents.
+ACCIDENT_LINKS_SQL = f"""
+WITH i AS (
+  SELECT incident_id, try_strptime(first_seen, '%Y-%m-%d %H:%M') AS seen,
+         regexp_replace(strip_accents(nfc_normalize(lower(text))), '\\s+', '', 'g') AS said
+  FROM ({inc_plans.INCIDENT_LIFECYCLE_SQL})
+), a AS (
+  SELECT file_path, record_no, try_strptime(date_text || ' ' || time_text, '%d/%m/%Y %H:%M') AS accident_at,
+         regexp_replace(strip_accents(nfc_normalize(lower(junction))), '\\s+', '', 'g') AS place
+  FROM served_accidents
+)
+SELECT file_path, record_no, accident_at, count(incident_id) AS candidates, arg_min(incident_id, (seen, incident_id)),
+       datediff('minute', accident_at, min(seen)) AS minutes
+FROM a LEFT JOIN i ON seen BETWEEN accident_at AND accident_at + INTERVAL 60 MINUTE AND place <> '' AND contains(said, place)
+WHERE accident_at IS NOT NULL GROUP BY file_path, record_no, accident_at
+"""
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, accepted and rejected by each ingest job."""
     def message_counts(table: str, decode) -> DataFrame:

@@ -70,8 +70,35 @@ def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = msgs.decode_incident_messages(msgs.distinct_messages(_messages(spark, data_dir)))
-    return decoded.filter(F.col("status") == F.lit("ok"))
+    return _observations(spark, data_dir).distinct()
+
+
+# Reference SQL (DuckDB) for the version history, over the raw message table.
+INCIDENT_VERSIONS_SQL = """
+WITH o AS (
+  SELECT DISTINCT kafka_ts, kafka_partition, kafka_offset, v->>'$.Identificador' AS incident_id,
+         v->>'$.Latitud' AS lat, v->>'$.Longitud' AS lon, v->>'$.Codigo' AS code, v->>'$.Texto' AS text,
+         v->>'$.FechaCierre' AS closed_raw
+  FROM (SELECT *, CASE WHEN CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END
+                       THEN msg_value END AS v FROM incident_messages)
+  WHERE v->>'$.Identificador' IS NOT NULL
+), c AS (
+  SELECT *, to_json([lat, lon, code, text, closed_raw]) AS said, lag(said) OVER w IS DISTINCT FROM said AS changed
+  FROM o WINDOW w AS (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset)
+), n AS (
+  SELECT *, sum(changed::int) OVER (PARTITION BY incident_id ORDER BY kafka_ts, kafka_partition, kafka_offset) AS version
+  FROM c
+)
+SELECT incident_id, version, any_value(lat), any_value(lon), any_value(code), any_value(text), any_value(closed_raw),
+       min(kafka_ts) AS valid_from, lead(min(kafka_ts)) OVER (PARTITION BY incident_id ORDER BY version) AS valid_to,
+       count(*) AS observations
+FROM n GROUP BY incident_id, version
+"""
+
+
+def incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of every live incident, with the time for which each version held."""
+    return ops.incident_versions(_distinct_observations(spark, data_dir))
 
 
 def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:

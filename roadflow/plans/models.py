@@ -13,16 +13,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import EARTH_RADIUS_M, haversine_m
-from roadflow.functions.times import parse_minute, weekday_iso, whole_minutes_between
+from roadflow.functions.times import minutes_between, parse_minute, weekday_iso
 from roadflow.operators import accidents as acc_ops
+from roadflow.operators import incidents as inc_ops
 from roadflow.plans import accidents as acc_plans
 from roadflow.plans import incidents as inc_plans
 from roadflow.plans import totals as tot_plans
-from roadflow.session import work_dir
+from roadflow.session import read_table, work_dir
+from roadflow.sources.messages import incident_observations
 
 _M_PER_DEG = math.pi * EARTH_RADIUS_M / 180.0
 SEED = 7
@@ -89,10 +91,6 @@ def forecast_daily_users(spark: SparkSession, data_dir: str, weeks: int = 4,
                     F.coalesce("basis_days", F.lit(0)).alias("basis_days")))
 
 
-# Incidents first seen before this time train the closure model; later ones test it.
-CLOSURE_SPLIT = "2018-10-01 00:00:00"
-
-
 def _encoded(cats: list[str], nums: list[str]) -> list:
     stages = []
     for c in cats:
@@ -104,37 +102,85 @@ def _encoded(cats: list[str], nums: list[str]) -> list:
     return stages
 
 
+def _classifier(cats: list[str], nums: list[str]) -> Pipeline:
+    """Logistic regression of ``label`` on text features and numbers."""
+    return Pipeline(stages=_encoded(cats, nums) + [
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
+
+
+def _closure_examples(messages: DataFrame) -> DataFrame:
+    """One row per incident with what its first observation tells, and whether it closed within an hour.
+
+    Incidents without a usable first minute, or closed without a stated time, are left out.
+    """
+    state = inc_ops.lifecycle_state(incident_observations(messages))
+    rows = inc_ops.finalize_state(state, keep_state=True)
+    seen = parse_minute("first_seen")
+    soon = F.col("is_closed") & (minutes_between(seen, F.col("closed_at")) <= 60)
+    return rows.filter(seen.isNotNull() & (~F.col("is_closed") | F.col("closed_at").isNotNull())).select(
+        "incident_id", "first_seen", seen.alias("seen_at"), F.coalesce("first.code", F.lit("?")).alias("code"),
+        F.hour(seen).cast("string").alias("hour"), weekday_iso(seen).cast("string").alias("weekday"),
+        soon.cast("double").alias("label"))
+
+
+def closure_predictions(messages: DataFrame, split: str) -> tuple[DataFrame, DataFrame]:
+    """Incidents first seen before ``split``, and the later ones with the ``probability`` learnt from those.
+
+    Without earlier incidents the probability is null.
+    """
+    spark, path = messages.sparkSession, work_dir(messages.sparkSession, "closure-examples")
+    _closure_examples(messages).write.parquet(path)
+    rows = spark.read.parquet(path)
+    earlier = F.col("seen_at") < F.lit(split).cast("timestamp_ntz")
+    train, test = rows.filter(earlier), rows.filter(~earlier)
+    if train.isEmpty():
+        return train, test.withColumn("probability", F.lit(None).cast("double"))
+    model = _classifier(["code", "hour", "weekday"], []).fit(train)
+    return train, model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+
+
 def predict_incident_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance, at first sighting, that an incident closes within one hour.
 
-    Features known at first sight: incident code, hour and weekday. Labels
-    come from the lifecycle table (closed with a stated time at most 60
-    minutes after first sighting). A logistic regression is trained on
-    incidents first seen before the split and scores the later ones, which
-    are returned with their actual outcome.
+    Learnt from the code, hour and weekday of incidents first seen before October 2018. The later
+    ones are returned with their actual outcome.
     """
-    inc = inc_plans.lifecycle_table(spark, data_dir)
-    seen = parse_minute("first_seen")
-    minutes = whole_minutes_between(seen, F.col("closed_at"))
-    rows = inc.select("incident_id", "first_seen", seen.alias("seen_at"),
-                      F.coalesce(F.col("code"), F.lit("?")).alias("code"),
-                      F.hour(seen).cast("string").alias("hour"),
-                      weekday_iso(seen).cast("string").alias("weekday"),
-                      F.coalesce(F.col("is_closed") & (minutes <= 60), F.lit(False)).cast("double").alias("label"))
-    # one row per incident, reused by every pass of the fit
-    rows = rows.filter(F.col("seen_at").isNotNull()).persist()
-    split = F.lit(CLOSURE_SPLIT).cast("timestamp_ntz")
-    train, test = rows.filter(F.col("seen_at") < split), rows.filter(F.col("seen_at") >= split)
-    pipe = Pipeline(stages=_encoded(["code", "hour", "weekday"], []) + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
-    model = pipe.fit(train)
-    path = work_dir(spark, "closure-predictions")
-    (model.transform(test)
-     .select("incident_id", "first_seen", vector_to_array("probability")[1].alias("probability"),
-             F.col("label").cast("boolean").alias("closed_within_hour"))
-     .write.parquet(path))
-    rows.unpersist()
-    return spark.read.parquet(path)
+    _, test = closure_predictions(read_table(spark, data_dir, "incident_messages"), "2018-10-01 00:00:00")
+    return test.select("incident_id", "first_seen", "probability", F.col("label").cast("boolean").alias("closed_within_hour"))
+
+
+def prediction_quality(train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row that compares ``probability`` in ``test`` with always predicting the share of ``train``.
+
+    Undefined values are null: losses without rows, the AUC without both outcomes.
+    """
+    # Equal predictions share a row, so few rows are ranked: one for each combination of features at most.
+    groups = test.groupBy("probability").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no"))
+    lower = Window.orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("yes") * (F.coalesce(F.sum("no").over(lower), F.lit(0.0)) + F.col("no") / 2)
+    yes, no = (F.coalesce(F.sum(c), F.lit(0.0)) for c in ("yes", "no"))
+
+    def log_loss(probability: Column) -> Column:
+        p = F.when(probability.isNotNull(), F.least(F.greatest(probability, F.lit(0.001)), F.lit(0.999)))
+        return F.try_divide(-F.sum(F.col("yes") * F.log(p) + F.col("no") * F.log(1 - p)), yes + no)
+
+    base_rate = train.select(F.avg("label")).scalar()
+    return groups.withColumns({"won": won, "base_rate": base_rate}).agg(
+        (yes + no).cast("long").alias("test"), yes.cast("long").alias("positives"),
+        log_loss(F.col("base_rate")).alias("base_log_loss"), log_loss(F.col("probability")).alias("log_loss"),
+        F.when(F.count("probability") > 0, F.try_divide(F.sum("won"), yes * no)).alias("auc"),
+    ).select(train.select(F.count(F.lit(1))).scalar().alias("train"), "test", "positives", base_rate.alias("base_rate"),
+             "base_log_loss", "log_loss", "auc")
+
+
+def incident_closure_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well closing within an hour is predicted for the last quarter of each feed's year."""
+    rows = None
+    for feed, year in (("incident_messages", 2018), ("incident_feed_2019", 2019)):
+        judged = prediction_quality(*closure_predictions(read_table(spark, data_dir, feed), f"{year}-10-01 00:00:00"))
+        judged = judged.select(F.lit(feed).alias("feed"), "*")
+        rows = judged if rows is None else rows.union(judged)
+    return rows
 
 
 def _slot_names(field, size: int) -> list[str]:
@@ -148,6 +194,25 @@ def _slot_names(field, size: int) -> list[str]:
     return names
 
 
+_ACCIDENT_TEXTS = ["accident_type", "collision_type", "carriageway", "surface_state", "traffic_state",
+                   "hour_band", "weekday"]
+_ACCIDENT_NUMBERS = ["vehicles", "cars", "motorcycles", "heavy_vehicles"]
+
+
+def _severity_examples(served: DataFrame) -> DataFrame:
+    """Served accidents as features and ``severe``: a serious injury or a death, null where a count is."""
+    t = F.col("time_text")
+    hour = F.when(t.rlike(r"^[0-9]{1,2}:[0-9]{2}$"), F.split(t, ":")[0].cast("int"))
+    harmed, died = F.col("serious_injuries"), F.col("fatalities")
+    return served.select(
+        "file_path", "record_no", "year",
+        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in _ACCIDENT_TEXTS[:5]],
+        F.coalesce((hour / 3).cast("int").cast("string"), F.lit("?")).alias("hour_band"),
+        F.coalesce(weekday_iso(acc_ops.accident_date("date_text")).cast("string"), F.lit("?")).alias("weekday"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in _ACCIDENT_NUMBERS],
+        ((harmed > 0) | (died > 0)).alias("severe"))
+
+
 def accident_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accident features go with serious injuries or fatalities.
 
@@ -156,23 +221,9 @@ def accident_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     counts) predicts whether an accident had a serious injury or a death.
     One row per feature value with its weight and odds ratio, strongest first.
     """
-    served = acc_plans.served(spark, data_dir)
-    t = F.col("time_text")
-    hour = F.when(t.rlike(r"^[0-9]{1,2}:[0-9]{2}$"), F.split(t, ":")[0].cast("int"))
-    day = acc_ops.accident_date("date_text")
-    cats = ["accident_type", "collision_type", "carriageway", "surface_state", "traffic_state",
-            "hour_band", "weekday"]
-    nums = ["vehicles", "cars", "motorcycles", "heavy_vehicles"]
-    rows = served.select(
-        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in cats[:5]],
-        F.coalesce((hour / 3).cast("int").cast("string"), F.lit("?")).alias("hour_band"),
-        F.coalesce(weekday_iso(day).cast("string"), F.lit("?")).alias("weekday"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in nums],
-        ((F.coalesce("serious_injuries", F.lit(0)) + F.coalesce("fatalities", F.lit(0))) > 0)
-        .cast("double").alias("label")).persist()
-    pipe = Pipeline(stages=_encoded(cats, nums) + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
-    model = pipe.fit(rows)
+    rows = _severity_examples(acc_plans.served(spark, data_dir)).withColumn(
+        "label", F.coalesce("severe", F.lit(False)).cast("double")).persist()
+    model = _classifier(_ACCIDENT_TEXTS, _ACCIDENT_NUMBERS).fit(rows)
     lr = model.stages[-1]
     weights = [float(w) for w in lr.coefficients.toArray()]
     names = _slot_names(model.transform(rows).schema["features"], len(weights))
@@ -181,3 +232,19 @@ def accident_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return (out.withColumn("odds_ratio", F.exp("weight"))
             .withColumn("rank", F.row_number().over(Window.orderBy(F.abs(F.col("weight")).desc(), "feature")))
             .select("rank", "feature", "weight", "odds_ratio"))
+
+
+def accident_severity_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a serious injury or a death for the last year's accidents, learnt from the years before."""
+    records = read_table(spark, data_dir, "recent_accident_records")
+    path = work_dir(spark, "severity-examples")
+    _severity_examples(acc_ops.serve(acc_ops.raw_accidents(records))).filter("severe is not null").withColumn(
+        "label", F.col("severe").cast("double")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    last = rows.agg(F.max("year")).first()[0]
+    train, test = rows.filter(F.col("year") < last), rows.filter(F.col("year") == last)
+    if train.isEmpty():
+        return rows.limit(0).select("file_path", "record_no", "severe", F.lit(0.0).alias("probability"))
+    model = _classifier(_ACCIDENT_TEXTS, _ACCIDENT_NUMBERS).fit(train)
+    return model.transform(test).select(
+        "file_path", "record_no", "severe", vector_to_array("probability")[1].alias("probability"))

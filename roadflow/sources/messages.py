@@ -133,6 +133,14 @@ def incident_observations(messages: DataFrame) -> DataFrame:
     return decode_incident_messages(messages).filter(F.col("status") == F.lit("ok"))
 
 
+def status_rows(messages: DataFrame) -> DataFrame:
+    """Usable traffic-status rows (status ok). Copies are not removed here."""
+    return decode_status_messages(messages).filter(F.col("status") == F.lit("ok"))
+
+
 def status_points(messages: DataFrame) -> DataFrame:
-    """Usable traffic-status rows (status ok), one per distinct message."""
-    return decode_status_messages(distinct_messages(messages)).filter(F.col("status") == F.lit("ok"))
+    """Usable traffic-status rows, one per distinct message.
+
+    Copies are removed after decoding, so the raw values are never shuffled.
+    """
+    return status_rows(messages).distinct()

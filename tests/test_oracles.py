@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from roadflow.plans import accidents, combined, incidents, monitoring, snapshots, streams, totals, traffic
+from roadflow.plans import accidents, combined, incidents, monitoring, snapshots, spatial, streams, totals, traffic
 from roadflow.schemas import ACCIDENT_2016_LAYOUT, ACCIDENT_RAW_COLUMNS, ACCIDENT_STANDARD_LAYOUT
 from tests.helpers import duck, rows_equal
 from tests.test_functions import java_hash
@@ -21,6 +21,8 @@ CASES = {
     "open_incidents_hourly": (incidents.open_incidents_hourly, incidents.OPEN_INCIDENTS_HOURLY_SQL),
     "stale_open_incidents": (incidents.stale_open_incidents, incidents.STALE_OPEN_INCIDENTS_SQL),
     "incident_reopen_attempts": (incidents.incident_reopen_attempts, incidents.INCIDENT_REOPEN_ATTEMPTS_SQL),
+    "incident_versions": (incidents.incident_versions, incidents.INCIDENT_VERSIONS_SQL),
+    "incidents_on_road": (spatial.incidents_on_road, spatial.INCIDENTS_ON_ROAD_SQL),
     "decode_status_messages": (traffic.decode_status_messages, traffic.DECODED_STATUS_MESSAGES_SQL),
     "congestion_by_observation": (traffic.congestion_by_observation, traffic.CONGESTION_BY_OBSERVATION_SQL),
     "congestion_by_weekday_hour": (traffic.congestion_by_weekday_hour, traffic.CONGESTION_BY_WEEKDAY_HOUR_SQL),
