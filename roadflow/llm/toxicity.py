@@ -1,18 +1,17 @@
 """Toxicity of documents by their nearest labelled examples.
 
-A sample of labelled documents serves as examples. The terms that mark toxic examples (words and
-the beginnings of words) span the space, weighted by TF-IDF with document frequencies of the
-whole corpus. Each document is compared with the examples by exact cosine. An inverted index
-lists, for each term, the examples that hold it, in blocks; the largest weights of a block bound
-what its members can reach, and blocks that cannot improve on the neighbours found so far are
-skipped. Neighbours vote with their closeness, and votes are weighted so that a class counts as
-in all labelled documents, whatever its share of the sample.
+A sample of labelled documents serves as examples. All their words span the space, weighted by
+TF-IDF with document frequencies of the whole corpus; a word weighs more the more clearly it is
+commoner in toxic examples, but none is left out. Each document is compared with every example
+by exact cosine. An inverted index lists, for each word, the examples that hold it; words of many
+examples are kept as full rows instead, which one matrix product compares for many documents.
+Neighbours vote with their closeness, and votes are weighted so that a class counts as in all
+labelled documents, whatever its share of the sample.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,17 +22,19 @@ from pyspark.sql import functions as F
 from roadflow.llm.tables import stored, widened
 from roadflow.llm.words import hash_windows, hash_words
 
-#: Bounds of the sample: toxic and other examples, and terms.
-TOXIC_EXAMPLES, OTHER_EXAMPLES, TERMS = 2000, 6000, 600
-NEIGHBOURS, BLOCK = 10, 32
-_BLOCKS_AT_ONCE = 8
+#: Bounds of the sample: toxic and other examples.
+TOXIC_EXAMPLES, OTHER_EXAMPLES = 2000, 6000
+NEIGHBOURS = 10
 THRESHOLD = 0.3
 
-#: A term must be this many standard errors more common in toxic examples.
+#: Evidence is this many standard errors more common in toxic examples.
 _MARKED = 5.0
-_PREFIXES = range(4, 8)
 _PUNCTUATION = ".,;:!?\"'()[]*_-"
 _CACHED_WORDS = 200_000
+_DOCS_AT_ONCE = 64
+
+#: Words of a larger share of the examples are kept as full rows.
+_COMMON = 0.05
 
 
 def held_out() -> F.Column:
@@ -41,25 +42,27 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def word_terms(word: str) -> list[str]:
-    """The lower-case word without punctuation, and its beginnings."""
-    word = word.strip(_PUNCTUATION)
-    return [word, *(word[:n] + "-" for n in _PREFIXES if len(word) > n)] if word else []
-
-
 class _TermIds(dict):
-    """Ids of the selected terms of each word."""
+    """The id of each word, lower-case and without punctuation; -1 if no example has it."""
 
-    def __init__(self, terms: list[str]):
-        self.ids = {t: i for i, t in enumerate(terms)}
+    def __init__(self, terms: pa.Array):
+        self.ids = {t: i for i, t in enumerate(terms.to_pylist())}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(self.ids[t] for t in word_terms(word) if t in self.ids)
+    def __missing__(self, word: str) -> int:
+        found = self.ids.get(word.strip(_PUNCTUATION), -1)
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = found
         return found
 
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, count) of every known term of each text, in this order."""
+        found = [np.fromiter(map(self.__getitem__, (x.as_py() or "").lower().split()), np.int64) for x in texts]
+        size = len(self.ids) + 1
+        known = [np.zeros(0, np.int64), *(i * size + x[x >= 0] for i, x in enumerate(found))]
+        keys, counts = np.unique(np.concatenate(known), return_counts=True)
+        return keys // size, keys % size, counts
+
 
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One example for each smallest hash of five-word runs, which most near copies share.
@@ -79,113 +82,124 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return marked.groupBy("low", "toxic").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
 
 
-def _select_terms(examples: DataFrame, toxic: int, others: int) -> list[str]:
-    """Terms that are significantly more common in toxic examples."""
+def _terms(examples: DataFrame) -> pa.Array:
+    """The distinct words of all examples."""
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                terms = {t for w in set((text.as_py() or "").lower().split()) for t in word_terms(w)}
-                yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "toxic": pa.array([label] * len(terms), pa.int32())})
+            for text in batch.column(0):
+                words = {w.strip(_PUNCTUATION) for w in (text.as_py() or "").lower().split()} - {""}
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], names=["term"])
 
-    counts = examples.select("text", "toxic").mapInArrow(distinct_terms, "term string, toxic int").groupBy("term").agg(
-        F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
-    share = (F.col("yes") + F.col("no")) / (toxic + others)
-    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / others))
-    marked = counts.withColumn("z", (F.col("yes") / toxic - F.col("no") / others) / error)
-    return [r.term for r in marked.where((F.col("z") >= _MARKED) & (F.col("yes") >= 3))
-            .orderBy(F.desc("z"), "term").limit(TERMS).collect()]
+    return examples.select("text").mapInArrow(run, "term string").distinct().orderBy("term").toArrow()["term"].combine_chunks()
 
 
-def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``docs`` with ``term_ids`` and ``term_counts`` of the whole text."""
+def _frequencies(docs: DataFrame, terms: pa.Array) -> tuple[np.ndarray, int]:
+    """In how many rows of ``docs`` each term occurs, and the number of rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _TermIds(terms)
+        known, total = _TermIds(terms), np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            ids, counts = [], []
-            for text in batch.column(batch.schema.get_field_index("text")):
-                found: Counter = Counter()
-                for word, n in Counter((text.as_py() or "").lower().split()).items():
-                    for i in known[word]:
-                        found[i] += n
-                ids.append(list(found.keys()))
-                counts.append(list(found.values()))
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, kind), pa.array(counts, kind)],
-                names=[*batch.schema.names, "term_ids", "term_counts"],
-            )
-
-    return docs.mapInArrow(run, widened(docs.schema, "term_ids array<int>, term_counts array<int>"))
+            for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+                texts = batch.column(0).slice(at, _DOCS_AT_ONCE)
+                total += np.bincount(known.count(texts)[1], minlength=len(total))
+                total[-1] += len(texts)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["term", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(terms) + 1, np.int64)
+    total[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return total[:-1], int(total[-1])
 
 
 class Examples:
-    """An inverted index of labelled examples, with the largest weight of each term in each block."""
-
-    def __init__(self, rows: list[tuple[list[int], list[int], int]], idf: np.ndarray, class_weights: tuple[float, float]):
-        self.idf = idf
-        vectors = [(*self.weigh(ids, counts), toxic) for ids, counts, toxic in rows]
-        empty = [toxic for ids, _, toxic in vectors if not len(ids)]
-        # Neighbouring rows share their heaviest term, which keeps the bounds of blocks low.
-        vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (int(v[0][v[1].argmax()]), v[2]))
-        self.toxic = np.array([v[2] for v in vectors], float)
+    """An inverted index of labelled examples.
+
+    ``rows``, ``terms`` and ``counts`` say how often each example has each of its terms, and
+    ``toxic`` has the label of each example.
+    """
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray, idf: np.ndarray,
+                 class_weights: tuple[float, float]):
+        self.toxic = np.asarray(toxic, float)
         self.votes = np.where(self.toxic == 1, class_weights[1], class_weights[0])
-        blocks = -(-len(vectors) // BLOCK)
-        #: For each block and term, the weight in each of the block's examples.
-        self.postings = np.zeros((blocks, len(idf), BLOCK))
-        for row, (ids, weights, _) in enumerate(vectors):
-            self.postings[row // BLOCK, ids, row % BLOCK] = weights
-        self.peaks = self.postings.max(axis=2, initial=0.0)
-        yes, no = sum(empty) * class_weights[1], (len(empty) - sum(empty)) * class_weights[0]
-        self.without_terms = yes / (yes + no + 1)
-
-    def weigh(self, ids: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """A document's TF-IDF vector of length one."""
-        ids = np.array(ids, int)
-        weights = (1 + np.log(np.array(counts, float))) * self.idf[ids]
-        return ids, weights / max(np.sqrt((weights**2).sum()), 1e-12)
-
-    def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` most similar examples, exactly; ties go to the smaller row."""
-        bounds = self.peaks[:, ids] @ weights
-        order = np.argsort(-bounds, kind="stable")
-        rows, cosines = np.zeros(0, int), np.zeros(0)
-        for at in range(0, len(order), _BLOCKS_AT_ONCE):
-            blocks = order[at : at + _BLOCKS_AT_ONCE]
-            if bounds[blocks[0]] <= 0 or len(rows) == k and bounds[blocks[0]] < cosines[-1] - 1e-9:
-                break
-            scores = weights @ self.postings[blocks[:, None], ids]
-            block, place = np.nonzero(scores > (cosines[-1] - 1e-9 if len(rows) == k else 0))
-            rows = np.concatenate([rows, blocks[block] * BLOCK + place])
-            cosines = np.concatenate([cosines, scores[block, place]])
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, ids: list[int], counts: list[int]) -> tuple[float, float]:
-        """Chance of being toxic, and the closest example's cosine."""
-        if not ids:
-            return self.without_terms, 0.0
-        rows, cosines = self.nearest(*self.weigh(ids, counts))
-        if not len(rows):
-            return self.without_terms, 0.0
-        votes = cosines**3 * self.votes[rows]
-        doubt = 0.1 * self.votes.min()
-        return float((votes @ self.toxic[rows] + doubt * self.without_terms) / (votes.sum() + doubt)), float(cosines[0])
+        yes, no = self.toxic.sum(), (1 - self.toxic).sum()
+        with_term = np.bincount(terms, minlength=len(idf))
+        toxic_with_term = np.bincount(terms, self.toxic[rows], len(idf))
+        share = with_term / max(yes + no, 1)
+        error = np.sqrt(share * (1 - share) * (1 / max(yes, 1) + 1 / max(no, 1)))
+        surplus = toxic_with_term / max(yes, 1) - (with_term - toxic_with_term) / max(no, 1)
+        #: How many standard errors more common each term is in toxic examples.
+        self.marks = np.divide(surplus, error, out=np.zeros(len(idf)), where=error > 0)
+        self.evident = (self.marks >= _MARKED) & (toxic_with_term >= 3)
+        self.term_weights = idf * (1 + np.maximum(self.marks, 0))
+
+        weights = self.weigh(rows, terms, counts, len(self.toxic))
+        common = with_term > _COMMON * len(self.toxic)
+        #: The full row of each common term, or -1.
+        self.places = np.where(common, np.cumsum(common) - 1, -1)
+        self.full = np.zeros((int(common.sum()), len(self.toxic)))
+        often = common[terms]
+        self.full[self.places[terms[often]], rows[often]] = weights[often]
+        order = np.flatnonzero(~often)[np.argsort(terms[~often], kind="stable")]
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.where(common, 0, with_term))])
+        wordless = np.bincount(rows, minlength=len(self.toxic)) == 0
+        yes, no = self.votes[wordless & (self.toxic == 1)].sum(), self.votes[wordless & (self.toxic == 0)].sum()
+        self.without_terms = float(yes / (yes + no + 1))
+
+    def weigh(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+        """Weights that give each of ``n`` texts a vector of length one."""
+        weights = (1 + np.log(counts)) * self.term_weights[terms]
+        return weights / np.sqrt(np.bincount(texts, weights**2, n))[texts]
+
+    def cosines(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+        """The cosine of each of ``n`` texts with every example."""
+        weights, places = self.weigh(texts, terms, counts, n), self.places[terms]
+        often = places >= 0
+        vectors = np.zeros((n, len(self.full)))
+        vectors[texts[often], places[often]] = weights[often]
+        found = vectors @ self.full
+        texts, terms, weights = texts[~often], terms[~often], weights[~often]
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(texts * len(self.toxic), sizes) + self.rows[at]
+        return found + np.bincount(cells, np.repeat(weights, sizes) * self.weights[at], found.size).reshape(found.shape)
+
+    def nearest(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int,
+                k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and cosines of the ``k`` most similar examples of each text; ties go to the smaller row."""
+        cosines = self.cosines(texts, terms, counts, n)
+        k = min(k, len(self.toxic))
+        least = np.partition(cosines, -k, axis=1)[:, -k] if k else np.zeros(n)
+        for own, low in zip(cosines, least, strict=True):
+            rows = np.flatnonzero((own >= low - 1e-9) & (own > 0))
+            found = own[rows].round(9)
+            best = np.lexsort((rows, -found))[:k]
+            yield rows[best], found[best]
+
+    def score(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> Iterator[tuple[float, float]]:
+        """Each text's chance of being toxic, and the closest example's cosine."""
+        for rows, cosines in self.nearest(texts, terms, counts, n):
+            votes = cosines**3 * self.votes[rows]
+            if votes.sum() > 0:
+                yield float(votes @ self.toxic[rows] / votes.sum()), float(cosines[0])
+            else:
+                yield self.without_terms, 0.0
 
 
 def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``held_out``, ``score``, ``predicted``, ``evidence`` and ``closest``.
 
     ``labels`` has (doc_id, toxic); rows without either value, and held-out rows, teach nothing.
-    Only the whole text decides a score. A text without any marked term, such as an empty or
-    null one, gets the share of toxic examples among those without terms. ``evidence`` lists the
-    marked terms found and ``closest`` is the cosine of the nearest example. Without toxic
-    examples every score is 0. Columns of these names are replaced;
-    ``text`` is returned unless ``keep_text`` is off.
+    Only the whole text decides a score. A text that shares no word with any example, such as an
+    empty or null one, gets the share of toxic examples among those without words. ``evidence``
+    lists the words found that mark toxic examples most clearly, and ``closest`` is the cosine of
+    the nearest example, over the words that examples have. Without toxic examples every score
+    is 0. Columns of these names are replaced; ``text`` is returned unless ``keep_text`` is off.
     """
-    docs = docs.drop("held_out", "score", "predicted", "evidence", "closest", "term_ids", "term_counts")
+    docs = docs.drop("held_out", "score", "predicted", "evidence", "closest")
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     totals = dict(known.groupBy("toxic").count().collect())
@@ -194,35 +208,32 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
         part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
         sample = part if sample is None else sample.union(part)
     examples = stored(_without_copies(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "examples")
-    found = dict(examples.groupBy("toxic").count().collect())
-    yes, no = found.get(1, 0), found.get(0, 0)
-    terms = _select_terms(examples, yes, no) if yes and no else []
-
-    vectors = _vectors(docs, terms)
-    vectors = stored(vectors if keep_text else vectors.drop("text"), "term-vectors")
-    frequency = np.ones(len(terms))
-    for r in vectors.select(F.explode("term_ids").alias("i")).groupBy("i").count().collect():
-        frequency[r.i] += r["count"]
-    idf = np.log((2 + vectors.count()) / frequency)
-    rows = [(r.term_ids, r.term_counts, r.toxic) for r in _vectors(examples, terms).select(
-        "term_ids", "term_counts", "toxic", "doc_id").orderBy("doc_id").collect()]
-    weights = totals.get(0, 0) / max(no, 1), totals.get(1, 0) / max(yes, 1)
+    terms = _terms(examples)
+    frequency, total = _frequencies(docs, terms)
+    learnt = examples.select("doc_id", "toxic", "text").orderBy("doc_id").toArrow()
+    toxic = learnt["toxic"].to_numpy()
+    yes = int(toxic.sum())
+    weights = totals.get(0, 0) / max(len(toxic) - yes, 1), totals.get(1, 0) / max(yes, 1)
+    index = Examples(*_TermIds(terms).count(learnt["text"]), toxic, np.log((2 + total) / (1 + frequency)), weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Examples(rows, idf, weights)
-        for batch in batches:
-            ids, counts = (batch.column(batch.schema.get_field_index(x)).to_pylist() for x in ("term_ids", "term_counts"))
-            scored = [index.score(i, n) for i, n in zip(ids, counts, strict=True)]
-            kept = batch.drop_columns(["term_ids", "term_counts"])
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array([x for x, _ in scored], pa.float64()),
-                 pa.array([[terms[i] for i in x] for x in ids], pa.list_(pa.string())),
-                 pa.array([x for _, x in scored], pa.float64())],
-                names=[*kept.schema.names, "score", "evidence", "closest"],
-            )
-
-    schema = widened(vectors.drop("term_ids", "term_counts").schema,
+        known = _TermIds(terms)
+        for whole in batches:
+            for at in range(0, whole.num_rows, _DOCS_AT_ONCE):
+                batch = whole.slice(at, _DOCS_AT_ONCE)
+                counted = known.count(batch.column(batch.schema.get_field_index("text")))
+                scores, closest = zip(*index.score(*counted, batch.num_rows), strict=True)
+                evident = index.evident[counted[1]]
+                ends = np.searchsorted(counted[0][evident], np.arange(batch.num_rows + 1))
+                evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), terms.take(pa.array(counted[1][evident])))
+                kept = batch if keep_text else batch.drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, pa.array(scores, pa.float64()), evidence, pa.array(closest, pa.float64())],
+                    names=[*kept.schema.names, "score", "evidence", "closest"],
+                )
+
+    schema = widened((docs if keep_text else docs.drop("text")).schema,
                      "score double, evidence array<string>, closest double")
-    return vectors.mapInArrow(run, schema).withColumns({
+    return docs.mapInArrow(run, schema).withColumns({
         "held_out": held_out(), "predicted": (F.col("score") >= THRESHOLD).cast("int"),
     })

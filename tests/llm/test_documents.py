@@ -232,16 +232,36 @@ def test_toxic_documents_are_found(spark, docs, nothing):
 
 
 def test_neighbours_are_exact():
-    """Skipping blocks changes nothing against comparing with every example."""
+    """The index finds what comparing with every example finds."""
     rng = np.random.default_rng(5)
-    rows = [(rng.choice(40, rng.integers(1, 6), replace=False).tolist(), [1] * 5, int(rng.integers(2)))
-            for _ in range(700)]
-    rows = [(ids, counts[: len(ids)], toxic) for ids, counts, toxic in rows]
-    index = toxicity.Examples(rows, rng.random(40) + 0.5, (1.0, 1.0))
-    dense = np.zeros((len(rows), 40))
-    flat = index.postings.transpose(0, 2, 1).reshape(-1, 40)
-    dense[: len(flat)] = flat[: len(rows)]
-    for _ in range(50):
-        ids, weights = index.weigh(rng.choice(40, 4, replace=False).tolist(), [2, 1, 1, 3])
-        found, cosines = index.nearest(ids, weights)
-        assert np.allclose(cosines, np.sort(dense[:, ids] @ weights)[::-1][: len(found)])
+    counts = rng.integers(1, 4, (700, 400)) * (rng.random((700, 400)) < np.linspace(0.001, 0.1, 400))
+    rows, terms = np.nonzero(counts)
+    toxic = rng.integers(2, size=700)
+    index = toxicity.Examples(rows, terms, counts[rows, terms], toxic, rng.random(400) + 0.5, (1.0, 1.0))
+    assert 0 < len(index.full) < 400
+
+    def vectors(counts):
+        weighted = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * index.term_weights
+        return weighted / np.maximum(np.linalg.norm(weighted, axis=1), 1e-12)[:, None]
+
+    asked = rng.integers(1, 3, (50, 400)) * (rng.random((50, 400)) < 0.02)
+    texts, terms = np.nonzero(asked)
+    every = vectors(asked) @ vectors(counts).T
+    for own, (found, cosines) in zip(every, index.nearest(texts, terms, asked[texts, terms], 50), strict=True):
+        assert len(found) == min(toxicity.NEIGHBOURS, (own > 0).sum())
+        assert np.allclose(cosines, np.sort(own)[::-1][: len(found)])
+        assert np.allclose(cosines, own[found])
+
+
+def test_rare_words_find_their_example(spark):
+    """Made-up texts: no word is in more than one toxic example, and copies of these are still found."""
+    toxic = {i: " ".join(f"bad{i}x{k}" for k in range(30)) for i in range(40)}
+    fine = {100 + i: " ".join(f"good{i % 7}x{k}" for k in range(i, i + 30)) for i in range(120)}
+    copies = {1000 + i: "also " + text for i, text in toxic.items()}
+    docs = spark.createDataFrame([*toxic.items(), *fine.items(), *copies.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in [*toxic, *fine]], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score(docs, labels).collect()}
+    learnt = [i for i in toxic if not found[i].held_out]
+    assert len(learnt) > 20
+    assert all(found[i + 1000].predicted == 1 and found[i + 1000].closest > 0.99 for i in learnt)
+    assert not any(found[i].predicted for i in fine)
