@@ -27,16 +27,16 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and one row of it; an id names one text."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages of earlier ones; those with nothing left go."""
-    cleaned = repeated_passages.without_repeats(docs).where("n_words > n_removed").select("doc_id", "text")
-    others = docs.drop("text", "n_chars")
-    return others.join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the long passages of earlier ones; those that lose all their words go."""
+    cleaned = repeated_passages.without_repeats(docs, others=[c for c in docs.columns if c not in ("doc_id", "text")])
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cleaned.where("n_words > n_removed").withColumn("n_chars", length).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ A second, independent hash of the 50 words at the source's coordinates verifies
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadflow.llm.tables import stored
 from roadflow.llm.words import hash_windows, hash_words, mix
@@ -115,16 +116,17 @@ def repeated_spans(docs: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHOR
     return profiles, spans.select("doc_id", "start", "words", "source_id", "source_start")
 
 
-def without_repeats(docs: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """(doc_id, n_words, n_removed, text) for every row of ``docs`` with an id.
+def without_repeats(docs: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHOR_WORDS,
+                    others: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_words, n_removed, text) and the columns ``others`` for every row of ``docs`` with an id.
 
     A word goes if some run of ``edge`` words around it also occurs in a document with a smaller
     id, be that run removed there or not. The text keeps its own white space, unless words go:
     then the remaining ones are joined by single spaces. A null text stays null and has no
     words. Rows without an id are left out; rows that repeat an id must repeat its text.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    profiles, spans = repeated_spans(docs, edge, anchor)
+    docs = docs.select("doc_id", "text", *others).where("doc_id is not null")
+    profiles, spans = repeated_spans(docs.select("doc_id", "text"), edge, anchor)
     profiles = profiles.dropDuplicates(["doc_id"])
     removed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
     decided = profiles.select("doc_id", "n_words", (F.col("first_id") < F.col("doc_id")).alias("copy")).join(
@@ -133,7 +135,8 @@ def without_repeats(docs: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHO
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256).to_pydict()
+                part = batch.slice(at, 256)
+                rows = part.select(range(5)).to_pydict()
                 gone = []
                 for i, (text, n, copy, spans) in enumerate(
                     zip(rows["text"], rows["n_words"], rows["copy"], rows["spans"], strict=True)
@@ -152,12 +155,13 @@ def without_repeats(docs: DataFrame, edge: int = EDGE_WORDS, anchor: int = ANCHO
                         gone.append(0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["n_words"], pa.int64()),
-                     pa.array(gone, pa.int64()), pa.array(rows["text"], pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "text"],
+                     pa.array(gone, pa.int64()), pa.array(rows["text"], pa.string()), *part.columns[5:]],
+                    names=["doc_id", "n_words", "n_removed", "text", *others],
                 )
 
-    joined = docs.join(decided, "doc_id").select("doc_id", "text", "n_words", "copy", "spans")
-    return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    joined = docs.join(decided, "doc_id").select("doc_id", "text", "n_words", "copy", "spans", *others)
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
+    return joined.mapInArrow(run, StructType([*schema.fields, *(docs.schema[c] for c in others)]))
 
 
 def kept_words_digest(cleaned: DataFrame) -> DataFrame:
