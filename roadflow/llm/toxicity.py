@@ -64,22 +64,25 @@ class _TermIds(dict):
         return keys // size, keys % size, counts
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example for each smallest hash of five-word runs, which most near copies share.
+def _without_copies(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, toxic): of ``known`` labels, one for each smallest hash of five-word runs, which most near copies share.
 
     Many copies of one toxic text would make all its words look like marks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words in hash_words(batch.column(batch.schema.get_field_index("text"))):
+            for first, words in hash_words(batch.column(1)):
                 runs = [hash_windows(words.hashes[a:b], min(5, b - a)) for a, b in itertools.pairwise(words.starts)]
                 lows = np.array([x.min() if len(x) else 0 for x in runs], np.uint64).view(np.int64)
-                part = batch.slice(first, len(lows))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lows)], names=[*part.schema.names, "low"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(lows)), pa.array(lows)],
+                                                 names=["doc_id", "low"])
 
-    marked = examples.mapInArrow(run, widened(examples.schema, "low long"))
-    return marked.groupBy("low", "toxic").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
+    # The texts are hashed before the join, so that it moves no text.
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    marked = texts.mapInArrow(run, widened(texts.drop("text").schema, "low long"))
+    return marked.join(known, "doc_id").groupBy("low", "toxic").agg(F.min("doc_id").alias("doc_id")).select(
+        "doc_id", "toxic").distinct()
 
 
 def _terms(examples: DataFrame) -> pa.Array:
@@ -203,11 +206,12 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     totals = dict(known.groupBy("toxic").count().collect())
-    sample = None
+    distinct, sample = stored(_without_copies(docs, known), "labelled"), None
     for toxic, bound in ((1, TOXIC_EXAMPLES), (0, OTHER_EXAMPLES)):
-        part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
+        part = distinct.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
         sample = part if sample is None else sample.union(part)
-    examples = stored(_without_copies(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "examples")
+    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = stored(examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
     terms = _terms(examples)
     frequency, total = _frequencies(docs, terms)
     learnt = examples.select("doc_id", "toxic", "text").orderBy("doc_id").toArrow()

@@ -265,3 +265,15 @@ def test_rare_words_find_their_example(spark):
     assert len(learnt) > 20
     assert all(found[i + 1000].predicted == 1 and found[i + 1000].closest > 0.99 for i in learnt)
     assert not any(found[i].predicted for i in fine)
+
+
+def test_copies_and_missing_documents_take_no_place_among_examples(spark, monkeypatch):
+    """Made-up texts: most toxic labels are of copies or of documents that are not at hand."""
+    monkeypatch.setattr(toxicity, "TOXIC_EXAMPLES", 20)
+    toxic = {i: " ".join(f"bad{i}x{k}" for k in range(30)) for i in range(20)}
+    copies = {100 + i: "the same bad words in every copy" for i in range(300)}
+    fine = {1000 + i: " ".join(f"good{i}x{k}" for k in range(30)) for i in range(20)}
+    docs = spark.createDataFrame([*toxic.items(), *copies.items(), *fine.items()], "doc_id long, text string")
+    labelled = [(i, 1) for i in [*toxic, *copies, *range(5000, 5300)]] + [(i, 0) for i in fine]
+    found = toxicity.score(docs, spark.createDataFrame(labelled, "doc_id long, toxic int")).collect()
+    assert all(r.closest > 0.99 and r.predicted == 1 for r in found if r.doc_id in toxic and not r.held_out)
