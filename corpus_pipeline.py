@@ -27,16 +27,24 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and one row of it; an id names one text."""
+    """One document of each group of near copies, and one row of it; an id names one text.
+
+    Rows without an id stay as they are.
+    """
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]).union(
+        docs.where("doc_id is null"))
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages of earlier ones; those that lose all their words go."""
+    """Documents without the long passages of earlier ones; those that lose all their words go.
+
+    Rows without an id stay as they are.
+    """
     cleaned = repeated_passages.without_repeats(docs, others=[c for c in docs.columns if c not in ("doc_id", "text")])
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.where("n_words > n_removed").withColumn("n_chars", length).select(docs.columns)
+    return cleaned.where("n_removed = 0 or n_words > n_removed").withColumn("n_chars", length).select(
+        docs.columns).union(docs.where("doc_id is null"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

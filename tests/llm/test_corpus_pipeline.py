@@ -25,3 +25,11 @@ def test_repeated_rows_do_not_multiply(spark):
     rows = [_row(1, _words("a"))] * 3 + [_row(2, "new " + _words("a"))] * 2 + [_row(3, _words("a"))] * 2
     found = corpus_pipeline.fresh_passages(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert Counter(map(tuple, found.collect())) == {_row(1, _words("a")): 3, _row(2, "new"): 2}
+
+
+def test_documents_without_fault_stay(spark):
+    """Neither a missing id nor a text without words is a reason to drop a row."""
+    rows = [_row(1, _words("a")), _row(None, _words("a")), _row(None, _words("a")), _row(2, ""), _row(3, None)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    for stage in corpus_pipeline.distinct_documents, corpus_pipeline.fresh_passages:
+        assert Counter(map(tuple, stage(spark, docs, "").collect())) == Counter(rows)
