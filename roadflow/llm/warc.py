@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.tables import stored, widened
 
-FILE_BYTES = 256 << 20  # of a compressed file, about
+FILE_BYTES = 8 << 20  # of a compressed file, about; a usual range fills several
 SHARD_BYTES = 64 << 20  # of html in a range
 MIN_REVISIT_BYTES = 100
 

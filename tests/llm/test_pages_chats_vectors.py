@@ -30,6 +30,15 @@ def test_archives_round_trip(spark, scratch_dir):
     assert digests[0] == digests[1] and len(digests[0]) > 3
 
 
+def test_files_of_one_range_end_at_their_size(spark, scratch_dir):
+    """Made-up digits that compress to about half."""
+    digits = F.expr("concat_ws('', transform(sequence(1, 8000), i -> sha2(concat(id, '-', i), 256)))")
+    pages = spark.range(50).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), digits.alias("html"))
+    files = warc.write_warc(pages, scratch_dir + "/rolled").collect()
+    assert len(files) > 1 and sum(r.records for r in files) == 50
+    assert all(r.bytes < warc.FILE_BYTES + (1 << 20) for r in files)
+
+
 def test_a_repeated_id_revisits_only_what_it_copies(spark, scratch_dir):
     first, other = "first payload " * 20, "other payload " * 20
     rows = [(1, "u", first), (2, "u", first), (2, "u", other)]
