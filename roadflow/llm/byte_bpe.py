@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Contractions, letters, digits and signs, each with a space before it, and white space.
@@ -30,8 +30,21 @@ FREQUENT_WORDS, FREQUENT_BYTES = 1 << 18, 64
 #: Longer words are merged outside the fold, whose time grows with the square of the length.
 FOLDED_BYTES = 1000
 
-_NO_RANK = 1 << 30
-_SHIFT = 32
+_FIELD = 20
+_NO_RANK = (1 << _FIELD) - 1
+_PAIR_SLOTS = 1 << 18
+
+
+def _pair(left: Column, right: Column) -> Column:
+    return F.shiftleft(left, _FIELD) + right
+
+
+def _token(part: Column) -> Column:
+    return part.bitwiseAND(F.lit(_NO_RANK))
+
+
+def _start(part: Column) -> Column:
+    return F.shiftright(part, _FIELD).bitwiseAND(F.lit(_NO_RANK))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,7 +76,7 @@ class _LiteralMap:
         self.table = _literal(every.agg(F.transform(ordered, lambda s: F.map_from_entries(s.entries)).alias("table")))
 
     def _slot(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.slots)).cast("int")
+        return F.hash(key).bitwiseAND(F.lit(self.slots - 1))
 
     def __call__(self, key: Column) -> Column:
         """The value of ``key``, or null."""
@@ -77,50 +90,58 @@ def _lines(spark, rank_file: str) -> DataFrame:
     return spark.range(1).select(lines).select(F.unbase64(parts[0]).alias("piece"), parts[1].cast("int").alias("rank"))
 
 
-def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The ids of one word, given as bytes.
+class _Merges:
+    """Folds the merges of a rank file over the bytes of words.
 
-    A part is kept as one number: the rank of its merge with the next part, then its first byte.
-    The smallest number is thus the merge to do next, the leftmost of equal ones.
+    A part of a word is one number: the rank of its merge with the next part, the place of its
+    first byte, and its token, in ``_FIELD`` bits each. The smallest number is thus the merge to do next,
+    and the leftmost of equal ones.
     """
-    size = F.octet_length(word)
-    no_rank = F.lit(_NO_RANK).cast("long")
-
-    def start(part: Column) -> Column:
-        return part.bitwiseAND(F.lit((1 << _SHIFT) - 1))
-
-    def span(first: Column, end: Column) -> Column:
-        return F.substring(word, (first + 1).cast("int"), (end - first).cast("int"))
-
-    def part(first: Column, end: Column | None) -> Column:
-        """A part whose merge with the next one would reach up to ``end`` (null: there is none)."""
-        return F.shiftleft(F.coalesce(rank(span(first, end)), no_rank).cast("long"), _SHIFT) + first
-
-    def merge(parts: Column, lowest: Column) -> Column:
-        def at(place: Column) -> Column:
-            def bound(i: int) -> Column:
-                """First byte of the part ``i`` places on; after the last part, the end of the word."""
-                follower = F.get(parts, place + i)
-                return F.when(place + i == F.size(parts), size.cast("long")).otherwise(start(follower))
-
-            before = F.when(place > 0, F.array(part(start(F.get(parts, place - 1)), bound(2)))).otherwise(
-                F.array().cast("array<bigint>"))
-            return F.concat(F.slice(parts, 1, F.greatest(place - 1, F.lit(0))), before,
-                            F.array(part(start(lowest), bound(3))), F.slice(parts, place + 3, F.size(parts)))
-
-        return _let((F.array_position(parts, lowest) - 1).cast("int"), at)
-
-    def step(parts: Column, _: Column) -> Column:
-        return _let(F.array_min(parts), lambda lowest: F.when(
-            lowest < F.shiftleft(no_rank, _SHIFT), merge(parts, lowest)).otherwise(parts))
 
-    singles = F.transform(F.sequence(F.lit(0), size - 1), lambda i: part(
-        i.cast("long"), F.when(i + 2 <= size, (i + 2).cast("long"))))
-    merged = F.aggregate(F.sequence(F.lit(1), size), singles, step)
-    ids = _let(merged, lambda parts: F.transform(parts, lambda p, i: rank(span(
-        start(p), F.coalesce(start(F.get(parts, i + 1)), size.cast("long"))))))
-    whole = rank(word)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(ids)
+    def __init__(self, spark: SparkSession, rank_file: str):
+        pieces = _lines(spark, rank_file)
+        self.whole = _LiteralMap(pieces, "piece", "rank", 1 << 16)
+        cuts = pieces.select("piece", "rank", F.explode(F.sequence(F.lit(1), F.octet_length("piece") - 1)).alias("cut")
+                             ).where("octet_length(piece) > 1")
+        left = pieces.select(F.col("piece").alias("left"), F.col("rank").alias("left_id"))
+        right = pieces.select(F.col("piece").alias("right"), F.col("rank").alias("right_id"))
+        pairs = (cuts.join(left, F.expr("left = substring(piece, 1, cut)"))
+                 .join(right, F.expr("right = substring(piece, cut + 1)")))
+        self.ranks = _LiteralMap(pairs.select(_pair(F.col("left_id").cast("long"), F.col("right_id")).alias("pair"),
+                                              F.col("rank").cast("long").alias("rank")), "pair", "rank", _PAIR_SLOTS)
+        singles = pieces.where("octet_length(piece) = 1").select(F.hex("piece").alias("byte"), F.col("rank").cast("long"))
+        self.bytes = _literal(singles.agg(F.transform(
+            F.sort_array(F.collect_list(F.struct("byte", "rank"))), lambda b: b["rank"]).alias("table")))
+
+    def ids(self, word: Column) -> Column:
+        """The tokens of one word."""
+        def parts(tokens: Column) -> Column:
+            return F.transform(tokens, lambda t, i: self._part(i.cast("long"), t, F.get(tokens, i + 1)))
+
+        tokens = F.transform(F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ""),
+                             lambda byte: F.get(self.bytes, F.ascii(byte)))
+        merged = F.aggregate(F.sequence(F.lit(2), F.octet_length(word)), _let(tokens, parts), self._step)
+        whole = self.whole(F.encode(word, "UTF-8"))
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(
+            F.transform(merged, lambda p: _token(p).cast("int")))
+
+    def _part(self, start: Column, token: Column, following: Column) -> Column:
+        """``following`` is the next part's token, or null."""
+        rank = F.coalesce(self.ranks(_pair(token, following)), F.lit(_NO_RANK))
+        return F.shiftleft(F.shiftleft(rank, _FIELD) + start, _FIELD) + token
+
+    def _step(self, parts: Column, _: Column) -> Column:
+        """Do the merge of the lowest rank, if there is one."""
+        def merge(place: Column) -> Column:
+            lowest = F.get(parts, place)
+            made = F.shiftright(lowest, 2 * _FIELD)
+            return F.transform(F.filter(parts, lambda _, i: i != place + 1), lambda p, i: F.when(
+                i == place, self._part(_start(lowest), made, _token(F.get(parts, place + 2)))).when(
+                i == place - 1, self._part(_start(p), _token(p), made)).otherwise(p))
+
+        lowest = F.array_min(parts)
+        place = (F.array_position(parts, lowest) - 1).cast("int")
+        return F.when(lowest < F.lit(_NO_RANK << 2 * _FIELD), _let(place, merge)).otherwise(parts)
 
 
 @lru_cache(4)
@@ -146,17 +167,17 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     pattern = F.lit(SPLIT_PATTERN.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}"))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, F.lit(0))
-    ranks = _LiteralMap(_lines(docs.sparkSession, rank_file), "piece", "rank", 1 << 16)
+    merges = _Merges(docs.sparkSession, rank_file)
 
     frequent = (docs.select(F.explode(words).alias("word")).groupBy("word").count()
                 .where(F.octet_length("word") <= FREQUENT_BYTES)
                 .orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").repartition("word"))
-    known = _LiteralMap(frequent.select("word", _fold(F.encode("word", "UTF-8"), ranks).alias("ids")),
+    known = _LiteralMap(frequent.select("word", merges.ids(F.col("word")).alias("ids")),
                         "word", "ids", 1 << 18)
 
     def ids(word: Column) -> Column:
         return F.coalesce(known(word), F.when(F.octet_length(word) > FOLDED_BYTES, F.element_at("long", word)).otherwise(
-            _let(F.encode(word, "UTF-8"), lambda data: _fold(data, ranks))))
+            merges.ids(word)))
 
     kept = [c for c in docs.columns if c.lower() != "ids"]
     rows = docs.select(F.struct(*kept).alias("row"), words.alias("words"))

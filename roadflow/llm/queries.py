@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, near_duplicates, nearest, packing, quality, repeated_passages, sharding, toxicity, warc
+from roadflow.llm import bpe, byte_bpe, near_duplicates, nearest, packing, quality, repeated_passages, sharding, toxicity, warc
 from roadflow.llm.tables import documents
 from roadflow.session import read_table, work_dir
 
@@ -39,6 +41,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@F.pandas_udf("string")
+def _ids_digest(ids: pd.Series) -> pd.Series:
+    """SHA-256 of tokens as little-endian 32-bit integers."""
+    return ids.map(lambda found: hashlib.sha256(found.astype("<u4").tobytes()).hexdigest())
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the bytes they decode to."""
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    tokens = byte_bpe.decode(byte_bpe.encode(documents(spark, data_dir), path).drop("text"), path)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     pieces = packing.cut(documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"), keep_ids=False)
