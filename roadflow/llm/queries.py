@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +42,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of tokens as little-endian 32-bit integers."""
-    return ids.map(lambda found: hashlib.sha256(found.astype("<u4").tobytes()).hexdigest())
+def _count_and_digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace ``ids`` by their number and the SHA-256 of them as little-endian 32-bit integers."""
+    for rows in batches:
+        ids = rows.pop("ids")
+        yield rows.assign(n_tokens=ids.map(len).astype("int64"), ids_sha256=ids.map(
+            lambda found: hashlib.sha256(found.astype("<u4").tobytes()).hexdigest()))
 
 
 def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the bytes they decode to."""
     path = _tokenizer("byte_bpe_50k.tiktoken")
     tokens = byte_bpe.decode(byte_bpe.encode(documents(spark, data_dir), path).drop("text"), path)
-    return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return tokens.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInPandas(
+        _count_and_digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
