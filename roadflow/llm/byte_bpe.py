@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 #: Contractions, letters, digits and signs, each with a space before it, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Frequent words in the plan and the bytes of the longest: at most 2**18 * 64 bytes of text.
-FREQUENT_WORDS, FREQUENT_BYTES = 1 << 18, 64
+#: Places for frequent words in the plan, and the bytes of the longest: at most 32 MB of text.
+WORD_SLOTS, FREQUENT_BYTES = 1 << 19, 64
 
 #: Longer words are merged outside the fold, whose time grows with the square of the length.
 FOLDED_BYTES = 1000
@@ -52,35 +52,71 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _literal(value: DataFrame) -> Column:
-    """The one value of ``value``, computed now, as a literal that array functions accept.
+class _Literals:
+    """Values that become literals of a plan, which array functions accept, unlike subqueries.
 
-    Subqueries are not allowed inside array functions, but the value of a session variable is.
+    Each value is held by a session variable until the plan is made.
     """
-    spark, name = value.sparkSession, f"value_{uuid.uuid4().hex}"
-    spark.sql(f"DECLARE VARIABLE {name} {value.schema[0].dataType.simpleString()}")
-    spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{value}})", value=value)
-    return F.expr(name)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.names: list[str] = []
+
+    def __enter__(self) -> _Literals:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TEMPORARY VARIABLE {name}")
+
+    def value(self, df: DataFrame) -> Column:
+        """The one value of ``df``, computed now."""
+        name = f"value_{uuid.uuid4().hex}"
+        self.spark.sql(f"DECLARE VARIABLE {name} {df.schema[0].dataType.simpleString()}")
+        self.names.append(name)
+        self.spark.sql(f"SET VARIABLE {name} = (SELECT * FROM {{df}})", df=df)
+        return F.expr(name)
+
+    def slots(self, entries: DataFrame, slots: int, form: Callable[[Column], Column] = lambda entry: entry) -> Column:
+        """``form`` of the column ``entry``, as an array in order of ``slot``, null where there is none."""
+        every = self.spark.range(slots).select(F.col("id").cast("int").alias("slot")).join(entries, "slot", "left")
+        return self.value(every.agg(F.transform(
+            F.sort_array(F.collect_list(F.struct("slot", "entry"))), lambda s: form(s.entry)).alias("entries")))
+
+
+def _slot(key: Column, slots: int) -> Column:
+    """``slots`` is a power of two."""
+    return F.hash(key).bitwiseAND(F.lit(slots - 1))
 
 
 class _LiteralMap:
     """A map of bounded size as a literal, split by a hash of the key for quick access."""
 
-    def __init__(self, entries: DataFrame, key: str, value: str, slots: int):
-        self.slots = slots
-        spark = entries.sparkSession
-        full = entries.groupBy(self._slot(F.col(key)).alias("slot")).agg(
-            F.collect_list(F.struct(key, value)).alias("entries"))
-        every = spark.range(slots).select(F.col("id").cast("int").alias("slot")).join(full, "slot", "left")
-        ordered = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("entries", F.array()).alias("entries"))))
-        self.table = _literal(every.agg(F.transform(ordered, lambda s: F.map_from_entries(s.entries)).alias("table")))
-
-    def _slot(self, key: Column) -> Column:
-        return F.hash(key).bitwiseAND(F.lit(self.slots - 1))
+    def __init__(self, literals: _Literals, entries: DataFrame, key: str, value: str, slots: int):
+        self.count = slots
+        lists = entries.groupBy(_slot(F.col(key), slots).alias("slot")).agg(
+            F.collect_list(F.struct(key, value)).alias("entry"))
+        self.table = literals.slots(lists, slots, F.map_from_entries)
 
     def __call__(self, key: Column) -> Column:
         """The value of ``key``, or null."""
-        return F.element_at(F.get(self.table, self._slot(key)), key)
+        return F.element_at(F.get(self.table, _slot(key, self.count)), key)
+
+
+class _FrequentWords:
+    """The ids of frequent words as a literal: of the words that share a slot, the most frequent one."""
+
+    def __init__(self, literals: _Literals, words: DataFrame, ids: Callable[[Column], Column]):
+        counts = words.where(F.octet_length("word") <= FREQUENT_BYTES).groupBy("word").count()
+        chosen = counts.groupBy(_slot(F.col("word"), WORD_SLOTS).alias("slot")).agg(
+            F.max_by("word", F.struct("count", "word")).alias("word"))
+        self.table = literals.slots(chosen.select("slot", F.struct("word", ids(F.col("word")).alias("ids")).alias("entry")),
+                                    WORD_SLOTS)
+
+    def __call__(self, word: Column) -> Column:
+        """The ids of ``word``, or null."""
+        entry = F.get(self.table, _slot(word, WORD_SLOTS))
+        return F.when(entry["word"] == word, entry["ids"])
 
 
 def _lines(spark, rank_file: str) -> DataFrame:
@@ -98,19 +134,20 @@ class _Merges:
     and the leftmost of equal ones.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str):
-        pieces = _lines(spark, rank_file)
-        self.whole = _LiteralMap(pieces, "piece", "rank", 1 << 16)
+    def __init__(self, literals: _Literals, rank_file: str):
+        pieces = _lines(literals.spark, rank_file)
+        self.whole = _LiteralMap(literals, pieces, "piece", "rank", 1 << 16)
         cuts = pieces.select("piece", "rank", F.explode(F.sequence(F.lit(1), F.octet_length("piece") - 1)).alias("cut")
                              ).where("octet_length(piece) > 1")
         left = pieces.select(F.col("piece").alias("left"), F.col("rank").alias("left_id"))
         right = pieces.select(F.col("piece").alias("right"), F.col("rank").alias("right_id"))
         pairs = (cuts.join(left, F.expr("left = substring(piece, 1, cut)"))
                  .join(right, F.expr("right = substring(piece, cut + 1)")))
-        self.ranks = _LiteralMap(pairs.select(_pair(F.col("left_id").cast("long"), F.col("right_id")).alias("pair"),
-                                              F.col("rank").cast("long").alias("rank")), "pair", "rank", _PAIR_SLOTS)
+        self.ranks = _LiteralMap(literals, pairs.select(
+            _pair(F.col("left_id").cast("long"), F.col("right_id")).alias("pair"), F.col("rank").cast("long").alias("rank")),
+            "pair", "rank", _PAIR_SLOTS)
         singles = pieces.where("octet_length(piece) = 1").select(F.hex("piece").alias("byte"), F.col("rank").cast("long"))
-        self.bytes = _literal(singles.agg(F.transform(
+        self.bytes = literals.value(singles.agg(F.transform(
             F.sort_array(F.collect_list(F.struct("byte", "rank"))), lambda b: b["rank"]).alias("table")))
 
     def ids(self, word: Column) -> Column:
@@ -167,23 +204,20 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     pattern = F.lit(SPLIT_PATTERN.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}"))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, F.lit(0))
-    merges = _Merges(docs.sparkSession, rank_file)
-
-    frequent = (docs.select(F.explode(words).alias("word")).groupBy("word").count()
-                .where(F.octet_length("word") <= FREQUENT_BYTES)
-                .orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").repartition("word"))
-    known = _LiteralMap(frequent.select("word", merges.ids(F.col("word")).alias("ids")),
-                        "word", "ids", 1 << 18)
-
-    def ids(word: Column) -> Column:
-        return F.coalesce(known(word), F.when(F.octet_length(word) > FOLDED_BYTES, F.element_at("long", word)).otherwise(
-            merges.ids(word)))
-
     kept = [c for c in docs.columns if c.lower() != "ids"]
     rows = docs.select(F.struct(*kept).alias("row"), words.alias("words"))
     rows = rows.withColumn("long", F.array_distinct(F.filter("words", lambda w: F.octet_length(w) > FOLDED_BYTES)))
     rows = rows.withColumn("long", F.map_from_arrays("long", _long_word_ids(rank_file)("long")))
-    return rows.select("row.*", F.flatten(F.transform("words", ids)).alias("ids"))
+
+    with _Literals(docs.sparkSession) as literals:
+        merges = _Merges(literals, rank_file)
+        known = _FrequentWords(literals, docs.select(F.explode(words).alias("word")), merges.ids)
+
+        def ids(word: Column) -> Column:
+            return F.coalesce(known(word), F.when(
+                F.octet_length(word) > FOLDED_BYTES, F.element_at("long", word)).otherwise(merges.ids(word)))
+
+        return rows.select("row.*", F.flatten(F.transform("words", ids)).alias("ids"))
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
@@ -191,10 +225,10 @@ def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
 
     A column named ``decoded`` is replaced. An unknown id is left out.
     """
-    pieces = _lines(tokens.sparkSession, rank_file)
-    ids = tokens.sparkSession.range(pieces.agg(F.max("rank") + 1).first()[0] or 0).withColumnRenamed("id", "rank")
     # In Latin-1 each byte is one character, so pieces that end inside a character join as strings.
-    every = ids.join(pieces, "rank", "left").select(F.struct("rank", F.decode("piece", "ISO-8859-1").alias("text")).alias("p"))
-    table = _literal(every.agg(F.transform(F.sort_array(F.collect_list("p")), lambda p: p.text).alias("table")))
-    joined = F.coalesce(F.array_join(F.transform("ids", lambda i: F.get(table, i)), ""), F.lit(""))
-    return tokens.withColumn("decoded", F.encode(joined, "ISO-8859-1"))
+    pieces = _lines(tokens.sparkSession, rank_file).select(
+        F.col("rank").alias("slot"), F.decode("piece", "ISO-8859-1").alias("entry"))
+    with _Literals(tokens.sparkSession) as literals:
+        table = literals.slots(pieces, pieces.agg(F.max("slot")).first()[0] + 1)
+        joined = F.coalesce(F.array_join(F.transform("ids", lambda i: F.get(table, i)), ""), F.lit(""))
+        return tokens.withColumn("decoded", F.encode(joined, "ISO-8859-1"))
