@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, byte_bpe, near_duplicates, nearest, packing, quality, repeated_passages, sharding, toxicity, warc
+from roadflow.llm import (
+    bpe, byte_bpe, collocations, near_duplicates, nearest, packing, quality, repeated_passages, sharding, toxicity, warc,
+)
 from roadflow.llm.tables import documents
 from roadflow.session import read_table, work_dir
 
@@ -91,3 +93,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     return warc.read_warc(spark, folder).drop("html", "url")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

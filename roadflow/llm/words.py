@@ -69,7 +69,8 @@ def _spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each ``first`` up to its ``last``."""
     powers, inverse = _byte_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
@@ -86,7 +87,7 @@ def _long_text(data: np.ndarray) -> np.ndarray:
         if end < len(data):
             end += int(gap[0])
         block = data[at:end]
-        parts.append(_hash_spans(block, *_spans(block)))
+        parts.append(hash_spans(block, *_spans(block)))
         at = end
     return np.concatenate(parts)
 
@@ -129,7 +130,7 @@ def block_words(bounds: np.ndarray, block: np.ndarray) -> Words:
     first, last = _spans(gapped)
     starts = np.searchsorted(first, bounds + np.arange(len(bounds)))
     starts[-1] = len(first)
-    return Words(starts, _hash_spans(gapped, first, last))
+    return Words(starts, hash_spans(gapped, first, last))
 
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
