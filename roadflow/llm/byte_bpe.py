@@ -217,7 +217,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
             return F.coalesce(known(word), F.when(
                 F.octet_length(word) > FOLDED_BYTES, F.element_at("long", word)).otherwise(merges.ids(word)))
 
-        return rows.select("row.*", F.flatten(F.transform("words", ids)).alias("ids"))
+        return rows.select("row", F.flatten(F.transform("words", ids)).alias("ids")).select("row.*", "ids")
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
