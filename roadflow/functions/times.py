@@ -73,6 +73,12 @@ def from_epoch_micros(m: Column) -> Column:
     return F.timestamp_add("MICROSECOND", m, F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
+def file_time(zone: str = "UTC") -> Column:
+    """When a file was last changed, as wall-clock time in ``zone`` whatever the session zone is."""
+    utc = from_epoch_micros(F.unix_micros(F.col("_metadata.file_modification_time")))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds (bigint)."""
     return epoch_micros(end) - epoch_micros(start)

@@ -8,43 +8,47 @@ served result, read back from what the stream wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.plans.incidents import INCIDENT_LIFECYCLE_SQL as _LIFECYCLE_SQL
 from roadflow.plans.incidents import INCIDENT_OBSERVATIONS_SQL
 from roadflow.plans.traffic import RED_EPISODES_SQL as _EPISODES_SQL
 from roadflow.plans.traffic import STATUS_POINTS_SQL
-from roadflow.session import work_dir
+from roadflow.schemas import INCIDENT_TOPIC, STATUS_TOPIC
+from roadflow.session import read_table, work_dir
 from roadflow.sinks import tables
+from roadflow.sinks.snapshots import land_snapshots
+from roadflow.sources.snapshots import read_landed_snapshots
 from roadflow.streaming import incidents as inc_stream
 from roadflow.streaming import traffic as traffic_stream
 from roadflow.streaming import windows as win_stream
+from roadflow.streaming.producers import FEED_MESSAGE_SCHEMA, start_feed_producer
 from roadflow.streaming.sources import message_stream, snapshot_stream
 
 
-def _run_incident_consumer(spark: SparkSession, data_dir: str) -> inc_stream.IncidentPaths:
+def _run_incident_queries(spark: SparkSession, data_dir: str, *starts) -> inc_stream.IncidentPaths:
     paths = inc_stream.IncidentPaths(work_dir(spark, "incident-stream"))
-    q = inc_stream.start_incident_consumer(message_stream(spark, data_dir, "incident_messages"), paths,
-                                           available_now=True)
-    q.awaitTermination()
+    messages = message_stream(spark, data_dir, "incident_messages")
+    for query in [start(messages, paths, available_now=True) for start in starts]:
+        query.awaitTermination()
     return paths
 
 
 def stream_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the incident topic: archive by day and upsert the incident table."""
-    paths = _run_incident_consumer(spark, data_dir)
+    """Consume the incident topic: archive by day and keep the incident table up to date."""
+    paths = _run_incident_queries(spark, data_dir, inc_stream.start_incident_archive, inc_stream.start_incident_table)
     return inc_stream.incident_table(spark, paths)
 
 
 def stream_incident_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closure alerts: each incident once, at its first closing observation."""
-    paths = _run_incident_consumer(spark, data_dir)
+    paths = _run_incident_queries(spark, data_dir, inc_stream.start_closure_alerts, inc_stream.start_incident_table)
     return inc_stream.closure_alerts(spark, paths)
 
 
 def stream_open_incident_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of open and closed incidents after the last micro-batch."""
-    paths = _run_incident_consumer(spark, data_dir)
-    return inc_stream.latest_counts(spark, paths)
+    """Count of open and closed incidents after the last micro-batch."""
+    return inc_stream.latest_counts(spark, _run_incident_queries(spark, data_dir, inc_stream.start_incident_table))
 
 
 def stream_traffic_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,21 @@ def stream_snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/points")
 
 
+def stream_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' producers: land every document as a file, and turn new files into keyed messages."""
+    base = work_dir(spark, "feed-producers")
+    running = []
+    for feed in ("status", "incident"):
+        land_snapshots(read_table(spark, data_dir, f"{feed}_snapshots"), f"{base}/landing-{feed}")
+        running.append(start_feed_producer(read_landed_snapshots(spark, f"{base}/landing-{feed}"), feed,
+                                           f"{base}/checkpoint-{feed}", f"{base}/topics", available_now=True))
+    for query in running:
+        query.awaitTermination()
+    sent = [tables.read_or_empty(spark, f"{base}/topics/topic={topic}", FEED_MESSAGE_SCHEMA).select(
+        F.lit(topic).alias("topic"), "file_path", "position", "msg_key", "msg_value") for topic in (STATUS_TOPIC, INCIDENT_TOPIC)]
+    return sent[0].union(sent[1])
+
+
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics, each delivered message exactly once."""
     base = work_dir(spark, "dedup-stream")

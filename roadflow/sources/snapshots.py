@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from roadflow.functions.hashing import java_string_hash
 from roadflow.functions.text import OPEN_MARK, strip_spaces
-from roadflow.functions.times import floor_to_seconds, from_epoch_micros, minute_stamp, parse_closing
+from roadflow.functions.times import file_time, floor_to_seconds, minute_stamp, parse_closing
 from roadflow.schemas import (INCIDENT_FIELDS, INCIDENT_ROOT, INCIDENT_XML_SCHEMA, STATUS_FIELDS,
                               STATUS_ROOT, STATUS_XML_SCHEMA)
 
@@ -50,12 +50,21 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, zone
     """
     reader = spark.readStream if streaming else spark.read
     df = reader.format("text").option("wholetext", "true").load(path)
-    utc_wall = from_epoch_micros(F.unix_micros(F.col("_metadata.file_modification_time")))
-    fetched = utc_wall if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), fetched.alias("fetched_at"),
+    return df.select(F.col("_metadata.file_path").alias("file_path"), file_time(zone).alias("fetched_at"),
                      F.col("value").alias("xml"))
 
 
+def read_landed_snapshots(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the files that :func:`roadflow.sinks.snapshots.land_snapshots` wrote, each one whole.
+
+    Their folders tell where and when a document was downloaded, however late its file is read.
+    """
+    files = (spark.readStream.schema("value string, file_path string, fetched_at string")
+             .option("maxFilesPerTrigger", files_per_trigger).text(path, wholetext=True))
+    return files.select("file_path", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+                        F.col("value").alias("xml"))
+
+
 def _validated(snapshots: DataFrame, schema, root: str) -> DataFrame:
     xml = F.col("xml")
     parsed = F.from_xml(xml, schema, _XML_OPTIONS)

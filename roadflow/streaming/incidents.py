@@ -1,27 +1,30 @@
-"""Streaming consumer of the incident topic.
-
-Each micro-batch archives its decoded observations under the day of their own
-Fecha, quarantines undecodable messages, and upserts the incident table: the
-stored per-id state and the batch's state are merged with the same min/max
-aggregates as the batch job, so the table after any sequence of batches
-(replays and restarts included) equals the batch lifecycle over all messages.
-The state holds one row per incident, spread over hash buckets of the id;
-a micro-batch rewrites only the buckets its incidents fall in.
+"""Streaming consumer of the incident topic, as three queries over the same messages.
+
+- The archive query writes each message once, under the day of its own Fecha, and keeps
+  undecodable messages apart.
+- The table query folds all observations of an incident into one row, with the same min/max
+  aggregates as the batch job. These aggregates are Spark's own stream state. It holds one row per
+  incident, a micro-batch updates only the incidents it has news of, and Spark removes old versions.
+  Copies of a message change nothing. The incident table is read from that state.
+- The alert query emits each incident once, when its first closing observation arrives.
+
+All three resume from their checkpoints, so stops, restarts and replayed micro-batches change nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadflow.operators import incidents as ops
+from roadflow.schemas import MESSAGE_SCHEMA
 from roadflow.sinks import tables
 from roadflow.sources import messages as msgs
-from roadflow.streaming.deliveries import first_deliveries
-from roadflow.streaming.state import BucketedVersions
+from roadflow.streaming.traffic import archive_by_day, first_deliveries
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -30,9 +33,9 @@ DEFAULT_TRIGGER = "10 seconds"
 class IncidentPaths:
     root: str
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+    def checkpoint(self, query: str) -> str:
+        """The checkpoint of the ``archive``, ``table`` or ``alerts`` query."""
+        return f"{self.root}/checkpoint-{query}"
 
     @property
     def archive(self) -> str:
@@ -43,121 +46,102 @@ class IncidentPaths:
         return f"{self.root}/quarantine"
 
     @property
-    def table(self) -> str:
-        return f"{self.root}/incidents"
+    def changes(self) -> str:
+        return f"{self.root}/incident_changes"
 
     @property
     def alerts(self) -> str:
         return f"{self.root}/closure_alerts"
 
-    @property
-    def counts(self) -> str:
-        return f"{self.root}/counts"
 
+def _observations(messages: DataFrame) -> DataFrame:
+    return msgs.decode_incident_messages(messages).filter(F.col("status") == F.lit("ok"))
 
-STATE_BUCKETS = 64
 
+def _state(messages: DataFrame) -> DataFrame:
+    return ops.lifecycle_state(_observations(messages), first_closed=True)
 
-def _state_table(paths: IncidentPaths) -> BucketedVersions:
-    return BucketedVersions(paths.table, "incident_id", STATE_BUCKETS)
 
+def _start(writer, checkpoint: str, trigger: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start(path)
 
-def _process(paths: IncidentPaths):
-    table = _state_table(paths)
 
+def start_incident_archive(messages: DataFrame, paths: IncidentPaths, trigger: str = DEFAULT_TRIGGER,
+                           available_now: bool = False) -> StreamingQuery:
+    """Archive each message once, by day."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh_messages = first_deliveries(batch, batch_id, f"{paths.root}/seen")
-        decoded = msgs.decode_incident_messages(fresh_messages, keep_raw=True).persist()
-        if decoded.isEmpty():  # only copies of earlier messages
+        decoded = msgs.decode_incident_messages(batch, keep_raw=True).persist()
+        try:
+            archive_by_day(decoded, batch_id, paths.archive, paths.quarantine)
+        finally:
             decoded.unpersist()
-            return
-        obs = decoded.filter(F.col("status") == F.lit("ok"))
-        day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
-        tables.replace_partitions(
-            obs.drop("msg_value").withColumn("day", day).withColumn("batch_id", F.lit(batch_id)),
-            paths.archive, ["day", "batch_id"], micro_batch=True)
-        tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.quarantine, ["batch_id"], micro_batch=True)
-
-        state = (ops.lifecycle_state(obs, first_closed=True)
-                 .withColumn("bucket", table.bucket_of(F.col("incident_id"))).persist())
-        # at most STATE_BUCKETS values reach the driver
-        touched = [r[0] for r in state.select("bucket").distinct().collect()]
-        previous = table.latest_before(spark, batch_id)
-        manifest = previous[1] if previous else {}
-        prior = table.read(spark, manifest, touched) if touched else None
-        if prior is not None:
-            state_columns = [c for c in state.columns if c != "bucket"]
-            merged = ops.merge_states(prior.select(*state_columns).unionByName(state.select(*state_columns)))
-            merged = merged.withColumn("bucket", table.bucket_of(F.col("incident_id")))
-        else:
-            merged = state
-        merged = ops.finalize_state(merged, keep_state=True).persist()
-        per_bucket = {r["bucket"]: {"incidents": r["n"], "open": r["o"], "closed": r["c"]}
-                      for r in merged.groupBy("bucket").agg(
-                          F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("is_closed"), 1)).alias("o"),
-                          F.count(F.when(F.col("is_closed"), 1)).alias("c")).collect()}
-        manifest = table.write(spark, merged, batch_id, manifest, per_bucket)
-
-        # Closure alerts: ids whose first closing observation arrived in this batch.
-        fresh = merged.filter(F.col("first_closed").isNotNull())
-        if prior is not None:
-            had = prior.filter(F.col("first_closed").isNotNull()).select("incident_id")
-            fresh = fresh.join(had, "incident_id", "left_anti")
-        tables.replace_partitions(
-            fresh.select("incident_id", F.col("first_closed.fecha_cierre").alias("closed_raw"),
-                         F.col("first_closed.kafka_ts").alias("alerted_at"))
-            .withColumn("batch_id", F.lit(batch_id)), paths.alerts, ["batch_id"], micro_batch=True)
-        totals = [sum(m[k] for m in manifest.values()) for k in ("incidents", "open", "closed")]
-        counts = spark.createDataFrame([(*totals, batch_id)],
-                                       "incidents bigint, open bigint, closed bigint, batch_id bigint")
-        tables.replace_partitions(counts, paths.counts, ["batch_id"], micro_batch=True)
-        merged.unpersist()
-        state.unpersist()
-        decoded.unpersist()
-
-    return process
-
-
-def start_incident_consumer(messages: DataFrame, paths: IncidentPaths,
-                            trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Start the consumer on a stream of incident messages."""
-    writer = (messages.writeStream
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_process(paths)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+
+    return _start(first_deliveries(messages).writeStream.foreachBatch(process), paths.checkpoint("archive"),
+                  trigger, available_now)
+
+
+def start_incident_table(messages: DataFrame, paths: IncidentPaths, trigger: str = DEFAULT_TRIGGER,
+                         available_now: bool = False) -> StreamingQuery:
+    """Keep the incident table up to date.
+
+    The rows that a micro-batch adds or changes also go to ``paths.changes``, by batch, for
+    serving stores that take upserts.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changed = ops.finalize_state(batch).withColumn("batch_id", F.lit(batch_id))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            paths.changes)
+
+    return _start(_state(messages).writeStream.outputMode("update").foreachBatch(process), paths.checkpoint("table"),
+                  trigger, available_now)
+
+
+def start_closure_alerts(messages: DataFrame, paths: IncidentPaths, trigger: str = DEFAULT_TRIGGER,
+                         available_now: bool = False) -> StreamingQuery:
+    """Emit each incident once, as soon as an observation closes it."""
+    closed = _observations(messages).filter("is_closed").select("incident_id").dropDuplicates(["incident_id"])
+    return _start(closed.writeStream.format("parquet").outputMode("append"), paths.checkpoint("alerts"),
+                  trigger, available_now, paths.alerts)
+
+
+def start_incident_consumer(messages: DataFrame, paths: IncidentPaths, trigger: str = DEFAULT_TRIGGER,
+                            available_now: bool = False) -> list[StreamingQuery]:
+    """Start the archive, table and alert queries on a stream of incident messages."""
+    return [start(messages, paths, trigger, available_now)
+            for start in (start_incident_archive, start_incident_table, start_closure_alerts)]
 
 
-INCIDENT_TABLE_SCHEMA = ("incident_id string, lat string, lon string, code string, text string, "
-                         "first_seen string, closed_raw string, is_closed boolean, closed_at timestamp_ntz")
+def _current_state(spark: SparkSession, paths: IncidentPaths) -> DataFrame:
+    """One row per incident after the last complete micro-batch, from Spark's stream state."""
+    schema = _state(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    checkpoint = paths.checkpoint("table")
+    if not tables.table_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], schema)
+    # The state names its fields by their aggregate functions; they are in the order of the columns.
+    value = F.col("value").cast(StructType(schema.fields[1:]))
+    return (spark.read.format("statestore").load(checkpoint)
+            .select(F.col("key.incident_id").alias("incident_id"), value.alias("value"))
+            .select("incident_id", "value.*"))
 
 
-def incident_table(spark, paths: IncidentPaths) -> DataFrame:
-    """The current incident table (latest complete version), served columns."""
-    t = _state_table(paths).current(spark)
-    if t is None:
-        return spark.createDataFrame([], INCIDENT_TABLE_SCHEMA)
-    return t.select(*ops.LIFECYCLE_COLUMNS)
+def incident_table(spark: SparkSession, paths: IncidentPaths) -> DataFrame:
+    """The current incident table, as served."""
+    return ops.finalize_state(_current_state(spark, paths)).select(*ops.LIFECYCLE_COLUMNS)
 
 
-def closure_alerts(spark, paths: IncidentPaths) -> DataFrame:
-    """Final closure state per incident: first closing observation and first sighting."""
-    t = _state_table(paths).current(spark)
-    if t is None:
-        return spark.createDataFrame(
-            [], "incident_id string, first_seen string, closed_raw string, alerted_at timestamp_ntz")
-    return (t.filter(F.col("first_closed").isNotNull())
+def closure_alerts(spark: SparkSession, paths: IncidentPaths) -> DataFrame:
+    """Every alert given so far, with the incident's first closing observation and first sighting."""
+    given = tables.read_or_empty(spark, paths.alerts, "incident_id string")
+    return (_current_state(spark, paths).filter(F.col("first_closed").isNotNull()).join(given, "incident_id")
             .select("incident_id", F.col("first.fecha").alias("first_seen"),
                     F.col("first_closed.fecha_cierre").alias("closed_raw"),
                     F.col("first_closed.kafka_ts").alias("alerted_at")))
 
 
-def latest_counts(spark, paths: IncidentPaths) -> DataFrame:
-    """Counts after the last micro-batch that changed the table (zeros before any)."""
-    if not tables.table_exists(spark, paths.counts):
-        return spark.createDataFrame([(0, 0, 0)], "incidents bigint, open bigint, closed bigint")
-    counts = spark.read.parquet(paths.counts)
-    last = counts.agg(F.max("batch_id").alias("batch_id"))
-    return counts.join(last, "batch_id").select("incidents", "open", "closed")
+def latest_counts(spark: SparkSession, paths: IncidentPaths) -> DataFrame:
+    """How many incidents there are after the last complete micro-batch, and how many are open and closed."""
+    return incident_table(spark, paths).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(~F.col("is_closed")).alias("open"),
+        F.count_if("is_closed").alias("closed"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.schemas import MESSAGE_KEY
 from roadflow.sinks import tables
 from roadflow.sources import messages as msgs
 from roadflow.sources import snapshots as snap
-from roadflow.streaming.deliveries import first_deliveries
 
 DEFAULT_TRIGGER = "10 seconds"
 SERVED_COLUMNS = ["kafka_partition", "kafka_offset", "point_id", "lat", "lon", "color", "observed_at"]
@@ -51,31 +51,43 @@ def served_rows(decoded: DataFrame) -> DataFrame:
         "color", "observed_at")
 
 
+def archive_by_day(decoded: DataFrame, batch_id: int, archive: str, quarantine: str) -> None:
+    """Write a micro-batch of decoded messages under their own day, and apart those without usable content."""
+    ok = decoded.filter(F.col("status") == F.lit("ok"))
+    day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
+    tables.replace_partitions(
+        ok.drop("msg_value").withColumn("day", day).withColumn("batch_id", F.lit(batch_id)),
+        archive, ["day", "batch_id"], micro_batch=True)
+    tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
+                              quarantine, ["batch_id"], micro_batch=True)
+
+
 def _process(paths: StatusPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh_messages = first_deliveries(batch, batch_id, f"{paths.root}/seen")
-        decoded = msgs.decode_status_messages(fresh_messages, keep_raw=True).persist()
-        if decoded.isEmpty():  # only copies of earlier messages
+        decoded = msgs.decode_status_messages(batch, keep_raw=True).persist()
+        try:
+            archive_by_day(decoded, batch_id, paths.archive, paths.quarantine)
+            tables.replace_partitions(served_rows(decoded).withColumn("batch_id", F.lit(batch_id)),
+                                      paths.served, ["batch_id"], micro_batch=True)
+        finally:
             decoded.unpersist()
-            return
-        ok = decoded.filter(F.col("status") == F.lit("ok"))
-        day = F.try_to_date(F.substring("fecha", 1, 10), "yyyy-MM-dd")
-        tables.replace_partitions(
-            ok.drop("msg_value").withColumn("day", day).withColumn("batch_id", F.lit(batch_id)),
-            paths.archive, ["day", "batch_id"], micro_batch=True)
-        tables.replace_partitions(msgs.quarantine(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.quarantine, ["batch_id"], micro_batch=True)
-        tables.replace_partitions(served_rows(decoded).withColumn("batch_id", F.lit(batch_id)),
-                                  paths.served, ["batch_id"], micro_batch=True)
-        decoded.unpersist()
 
     return process
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message once, however late a copy of it comes.
+
+    Spark's stream state holds the keys of all messages. There is no watermark, which would
+    drop the messages of a late backlog.
+    """
+    return messages.dropDuplicates(MESSAGE_KEY)
+
+
 def start_status_consumer(messages: DataFrame, paths: StatusPaths, trigger: str = DEFAULT_TRIGGER,
                           available_now: bool = False) -> StreamingQuery:
     """Archive status messages by day and append one served row per coloured point."""
-    writer = (messages.writeStream
+    writer = (first_deliveries(messages).writeStream
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(_process(paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -96,14 +108,7 @@ def start_snapshot_points(snapshots: DataFrame, out_path: str, checkpoint: str,
 def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                 available_now: bool = False) -> StreamingQuery:
     """Pass each delivered message exactly once despite re-deliveries."""
-    cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, f"{out_path}-seen")
-        tables.replace_partitions(fresh.select(*cols, F.lit(batch_id).alias("batch_id")), out_path, ["batch_id"],
-                                  micro_batch=True)
-        fresh.unpersist()
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = (first_deliveries(messages).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return writer.start(out_path)

@@ -62,8 +62,9 @@ def test_late_backlog_is_kept(spark, backlog):
     assert spark.read.parquet(paths.archive).count() == 18
 
     paths = incident_stream.IncidentPaths(f"{backlog}/out-incidents")
-    incident_stream.start_incident_consumer(message_stream(spark, backlog, "incident_messages", 1), paths,
-                                            available_now=True).awaitTermination()
+    for query in incident_stream.start_incident_consumer(message_stream(spark, backlog, "incident_messages", 1), paths,
+                                                         available_now=True):
+        query.awaitTermination()
     batch = incident_ops.incident_lifecycle(messages.incident_observations(incident_rows))
     assert sorted(map(str, incident_stream.incident_table(spark, paths).collect())) == sorted(
         map(str, batch.select(*incident_ops.LIFECYCLE_COLUMNS).collect()))

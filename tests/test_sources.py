@@ -78,6 +78,14 @@ def test_history_file_readers(spark, scratch_dir):
     assert clean[0][:4] == (dt.date(2018, 2, 1), 1200, 0.0, 750.0)
     assert clean[1][0] == dt.date(2018, 2, 2) and clean[1][1] is None
     assert tot_src.read_feed_metadata(spark, path).count() == 2
+    os.utime(path, (1530439200, 1530439200))  # 2018-07-01 10:00:00 UTC
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert tot_src.read_daily_totals(spark, path).first().fetched_at == dt.datetime(2018, 7, 1, 10, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
 
 
 def test_snapshot_fetch_times_in_a_given_zone(spark, scratch_dir):

@@ -1,16 +1,21 @@
 """Streaming consumers: stream equals batch, also across a stop and restart."""
 
+import datetime as dt
 import os
 import shutil
+from itertools import groupby
 
 import duckdb
 
 from roadflow.operators import traffic as traffic_ops
 from roadflow.plans import incidents, snapshots, streams, traffic
+from roadflow.schemas import SNAPSHOT_SCHEMA
+from roadflow.sinks.snapshots import land_snapshots
+from roadflow.sources.snapshots import read_landed_snapshots
 from roadflow.streaming import incidents as inc_stream
-from roadflow.streaming.state import BucketedVersions
 from roadflow.streaming import traffic as traffic_stream
 from roadflow.streaming import windows as win_stream
+from roadflow.streaming.producers import start_feed_producer
 from roadflow.streaming.sources import message_stream
 from tests.helpers import rows_equal
 
@@ -26,6 +31,22 @@ def split_table(src: str, name: str, dest: str, parts: int) -> None:
                     f"TO '{dest}/{name}-{i:03d}.parquet' (FORMAT PARQUET)")
 
 
+def consume(spark, landing, paths):
+    """Run the incident queries over what has landed, one file per micro-batch."""
+    for query in inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages", 1), paths,
+                                                    available_now=True):
+        query.awaitTermination()
+
+
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as a failure right before the end of its last micro-batch does."""
+    commits = f"{checkpoint}/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+
+
 def test_incident_stream_equals_batch_after_restart(spark, sf_dir, scratch_dir):
     staged, landing = f"{scratch_dir}/staged", f"{scratch_dir}/landing"
     split_table(sf_dir, "incident_messages", staged, 4)
@@ -36,15 +57,13 @@ def test_incident_stream_equals_batch_after_restart(spark, sf_dir, scratch_dir):
     # land while it is down, and the restart resumes from the checkpoint
     for f in files[:2]:
         shutil.copy(f"{staged}/{f}", landing)
-    q = inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages", 1), paths,
-                                           available_now=True)
-    q.awaitTermination()
+    consume(spark, landing, paths)
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
     for f in files[2:]:
         shutil.copy(f"{staged}/{f}", landing)
-    q = inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages", 1), paths,
-                                           available_now=True)
-    q.awaitTermination()
-    assert len(BucketedVersions(paths.table, "incident_id").versions(spark)) >= 4  # plus no-data batches
+    consume(spark, landing, paths)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached  # batches release what they cache
+    assert len(os.listdir(f"{paths.checkpoint('table')}/commits")) >= 4
     got = [tuple(r) for r in inc_stream.incident_table(spark, paths).collect()]
     expected = [tuple(r) for r in incidents.incident_lifecycle(spark, sf_dir).collect()]
     ok, why = rows_equal(got, expected)
@@ -53,7 +72,10 @@ def test_incident_stream_equals_batch_after_restart(spark, sf_dir, scratch_dir):
     assert counts.incidents == len(expected)
     assert counts.closed == sum(1 for r in expected if r[7])
     alerts = spark.read.parquet(paths.alerts)
-    assert alerts.count() == alerts.select("incident_id").distinct().count()  # never twice
+    assert alerts.count() == alerts.distinct().count() == counts.closed  # never twice
+    assert inc_stream.closure_alerts(spark, paths).count() == counts.closed
+    changes = spark.read.parquet(paths.changes)
+    assert changes.select("incident_id").distinct().count() == counts.incidents
     archived = spark.read.parquet(paths.archive)
     decoded = incidents.decode_incident_messages(spark, sf_dir)
     assert archived.count() == decoded.filter("status = 'ok'").count()
@@ -107,9 +129,7 @@ def test_consumers_on_an_empty_topic(spark, scratch_dir):
     os.makedirs(landing)
     spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{landing}/incident_messages-000.parquet")
     paths = inc_stream.IncidentPaths(f"{scratch_dir}/out")
-    q = inc_stream.start_incident_consumer(message_stream(spark, landing, "incident_messages"), paths,
-                                           available_now=True)
-    q.awaitTermination()
+    consume(spark, landing, paths)
     assert inc_stream.incident_table(spark, paths).count() == 0
     assert tuple(inc_stream.latest_counts(spark, paths).first()) == (0, 0, 0)
 
@@ -132,38 +152,59 @@ def test_snapshot_stream_processes_each_document_once_across_restart(spark, sf_d
     assert got == expected
 
 
-def test_replayed_micro_batch_changes_nothing(spark, sf_dir, scratch_dir):
-    """Run the consumer's batch function as Spark does after a failure: batch 1 twice."""
-    from pyspark.sql import functions as F
-
-    msgs_df = spark.read.parquet(f"{sf_dir}/incident_messages.parquet")
-    cut = msgs_df.select(F.expr("percentile_approx(kafka_ts, 0.5)")).first()[0]
-    first, second = msgs_df.filter(F.col("kafka_ts") < cut), msgs_df.filter(F.col("kafka_ts") >= cut)
-    paths = inc_stream.IncidentPaths(f"{scratch_dir}/replay")
-    process = inc_stream._process(paths)
-    process(first, 0)
-    process(second, 1)
-    once = sorted(map(tuple, inc_stream.incident_table(spark, paths).collect()), key=repr)
-    counts_once = tuple(inc_stream.latest_counts(spark, paths).first())
-    process(second, 1)  # replay
-    again = sorted(map(tuple, inc_stream.incident_table(spark, paths).collect()), key=repr)
-    assert once == again
-    assert tuple(inc_stream.latest_counts(spark, paths).first()) == counts_once
-    alerts = spark.read.parquet(paths.alerts)
-    assert alerts.count() == alerts.select("incident_id").distinct().count()
-    expected = sorted(map(tuple, incidents.incident_lifecycle(spark, sf_dir).collect()), key=repr)
-    ok, why = rows_equal(once, expected)
+def test_replayed_micro_batches_change_nothing(spark, sf_dir, scratch_dir):
+    """Fail after a micro-batch wrote its results but before it was marked as done."""
+    landing = f"{scratch_dir}/landing"
+    split_table(sf_dir, "incident_messages", landing, 2)
+    split_table(sf_dir, "status_messages", landing, 2)
+    paths = inc_stream.IncidentPaths(f"{scratch_dir}/incidents")
+    status = traffic_stream.StatusPaths(f"{scratch_dir}/status")
+
+    def run():
+        consume(spark, landing, paths)
+        traffic_stream.start_status_consumer(message_stream(spark, landing, "status_messages", 1), status,
+                                             available_now=True).awaitTermination()
+        tables = [inc_stream.incident_table(spark, paths), inc_stream.latest_counts(spark, paths),
+                  inc_stream.closure_alerts(spark, paths)]
+        written = [spark.read.parquet(p) for p in (paths.archive, paths.changes, status.served, status.archive)]
+        return [sorted(map(tuple, t.collect()), key=repr) for t in tables + written]
+
+    once = run()
+    for checkpoint in (paths.checkpoint("archive"), paths.checkpoint("table"), paths.checkpoint("alerts"), status.checkpoint):
+        forget_last_commit(checkpoint)
+    assert run() == once
+    ok, why = rows_equal(once[0], [tuple(r) for r in incidents.incident_lifecycle(spark, sf_dir).collect()])
     assert ok, why
-
-
-def test_status_replay_changes_nothing(spark, sf_dir, scratch_dir):
-    msgs_df = spark.read.parquet(f"{sf_dir}/status_messages.parquet")
-    paths = traffic_stream.StatusPaths(f"{scratch_dir}/status-replay")
-    process = traffic_stream._process(paths)
-    process(msgs_df.distinct(), 0)
-    served = spark.read.parquet(paths.served).count()
-    archived = spark.read.parquet(paths.archive).count()
-    process(msgs_df.distinct(), 0)  # replay of the same batch
-    assert spark.read.parquet(paths.served).count() == served
-    assert spark.read.parquet(paths.archive).count() == archived
-    assert served == traffic.points(spark, sf_dir).count()
+    assert len(once[5]) == traffic.points(spark, sf_dir).count()
+
+
+def test_landed_documents_become_messages(spark, sf_dir, scratch_dir):
+    sent = {t: sorted((r.file_path, r.position, r.msg_key, r.msg_value) for r in rows) for t, rows in groupby(
+        sorted(streams.stream_feed_messages(spark, sf_dir).collect()), lambda r: r.topic)}
+    incident_rows = snapshots.publish_incident_messages(spark, sf_dir)
+    assert sent["IncidenciasTR"] == sorted((r.file_path, r.position, r.msg_key, r.msg_value) for r in incident_rows.collect())
+    status_rows = sorted(snapshots.publish_status_messages(spark, sf_dir).collect(), key=lambda r: (r.file_path, r.segment, r.position))
+    expected = [(path, i, r.msg_key, r.msg_value) for path, rows in groupby(status_rows, lambda r: r.file_path)
+                for i, r in enumerate(rows, 1)]
+    assert sent["EstadoTrafico"] == expected
+
+
+def test_documents_landing_late_are_sent_once_and_bad_ones_listed(spark, scratch_dir):
+    # Documents made up for the test.
+    good = "<Incidencias><Incidencia><Identificador>I1</Identificador></Incidencia></Incidencias>"
+    start = dt.datetime(2018, 3, 1, 8, 0, 1, 5)
+
+    def land_and_run(names_and_texts):
+        rows = [(name, start, text) for name, text in names_and_texts]
+        land_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{scratch_dir}/landing")
+        start_feed_producer(read_landed_snapshots(spark, f"{scratch_dir}/landing", 1), "incident", f"{scratch_dir}/ck",
+                            f"{scratch_dir}/topics", available_now=True).awaitTermination()
+
+    land_and_run([("a/1: x.xml", good), ("a/2.xml", ""), ("a/3.xml", "<html>")])
+    land_and_run([("a/4.xml", good + "\n")])
+    sent = spark.read.parquet(f"{scratch_dir}/topics/topic=IncidenciasTR").collect()
+    assert sorted((r.file_path, r.position) for r in sent) == [("a/1: x.xml", 1), ("a/4.xml", 1)]
+    assert all('"Fecha":"2018-03-01 08:00"' in r.msg_value for r in sent)
+    skipped = spark.read.parquet(f"{scratch_dir}/topics/skipped=IncidenciasTR").collect()
+    assert sorted((r.file_path, r.status, r.fetched_at) for r in skipped) == [
+        ("a/2.xml", "empty", start), ("a/3.xml", "malformed", start)]
