@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,6 @@ TOXIC_EXAMPLES, OTHER_EXAMPLES = 2000, 6000
 NEIGHBOURS = 10
 THRESHOLD = 0.3
 
-#: Evidence is this many standard errors more common in toxic examples.
-_MARKED = 5.0
 _PUNCTUATION = ".,;:!?\"'()[]*_-"
 _CACHED_WORDS = 200_000
 _DOCS_AT_ONCE = 64
@@ -116,6 +115,22 @@ def _frequencies(docs: DataFrame, terms: pa.Array) -> tuple[np.ndarray, int]:
     return total[:-1], int(total[-1])
 
 
+def _counted(examples: DataFrame, terms: pa.Array) -> DataFrame:
+    """(doc_id, toxic, terms, counts): how often each example has each of its terms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _TermIds(terms)
+        for batch in batches:
+            texts, found, counts = known.count(batch.column(2))
+            ends = pa.array(np.searchsorted(texts, np.arange(batch.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(ends, pa.array(found)),
+                 pa.ListArray.from_arrays(ends, pa.array(counts))], names=["doc_id", "toxic", "terms", "counts"])
+
+    return examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text").mapInArrow(
+        run, "doc_id long, toxic int, terms array<long>, counts array<long>")
+
+
 class Examples:
     """An inverted index of labelled examples.
 
@@ -133,10 +148,9 @@ class Examples:
         share = with_term / max(yes + no, 1)
         error = np.sqrt(share * (1 - share) * (1 / max(yes, 1) + 1 / max(no, 1)))
         surplus = toxic_with_term / max(yes, 1) - (with_term - toxic_with_term) / max(no, 1)
-        #: How many standard errors more common each term is in toxic examples.
-        self.marks = np.divide(surplus, error, out=np.zeros(len(idf)), where=error > 0)
-        self.evident = (self.marks >= _MARKED) & (toxic_with_term >= 3)
-        self.term_weights = idf * (1 + np.maximum(self.marks, 0))
+        # How many standard errors more common each term is in toxic examples.
+        marks = np.divide(surplus, error, out=np.zeros(len(idf)), where=error > 0)
+        self.term_weights = idf * (1 + np.maximum(marks, 0))
 
         weights = self.weigh(rows, terms, counts, len(self.toxic))
         common = with_term > _COMMON * len(self.toxic)
@@ -170,36 +184,37 @@ class Examples:
         cells = np.repeat(texts * len(self.toxic), sizes) + self.rows[at]
         return found + np.bincount(cells, np.repeat(weights, sizes) * self.weights[at], found.size).reshape(found.shape)
 
-    def nearest(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int,
+    def nearest(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int, own: np.ndarray,
                 k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and cosines of the ``k`` most similar examples of each text; ties go to the smaller row."""
+        """Rows and cosines of the ``k`` most similar examples of each text; ties go to the smaller row.
+
+        ``own`` has the row of each text that is an example itself, else -1. It is not its own neighbour.
+        """
         cosines = self.cosines(texts, terms, counts, n)
+        cosines[own >= 0, own[own >= 0]] = 0
         k = min(k, len(self.toxic))
         least = np.partition(cosines, -k, axis=1)[:, -k] if k else np.zeros(n)
-        for own, low in zip(cosines, least, strict=True):
-            rows = np.flatnonzero((own >= low - 1e-9) & (own > 0))
-            found = own[rows].round(9)
+        for every, low in zip(cosines, least, strict=True):
+            rows = np.flatnonzero((every >= low - 1e-9) & (every > 0))
+            found = every[rows].round(9)
             best = np.lexsort((rows, -found))[:k]
             yield rows[best], found[best]
 
-    def score(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> Iterator[tuple[float, float]]:
-        """Each text's chance of being toxic, and the closest example's cosine."""
-        for rows, cosines in self.nearest(texts, terms, counts, n):
-            votes = cosines**3 * self.votes[rows]
-            if votes.sum() > 0:
-                yield float(votes @ self.toxic[rows] / votes.sum()), float(cosines[0])
-            else:
-                yield self.without_terms, 0.0
+    def score(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """The chance of being toxic of a text with these neighbours."""
+        votes = cosines**3 * self.votes[rows]
+        return float(votes @ self.toxic[rows] / votes.sum()) if votes.sum() > 0 else self.without_terms
 
 
 def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``held_out``, ``score``, ``predicted``, ``evidence`` and ``closest``.
 
     ``labels`` has (doc_id, toxic); rows without either value, and held-out rows, teach nothing.
-    Only the whole text decides a score. A text that shares no word with any example, such as an
+    Only the whole text decides a score; an example is compared with the other examples, so that its
+    own label has no part in it. A text that shares no word with any example, such as an
     empty or null one, gets the share of toxic examples among those without words. ``evidence``
-    lists the words found that mark toxic examples most clearly, and ``closest`` is the cosine of
-    the nearest example, over the words that examples have. Without toxic examples every score
+    lists the neighbours that voted, nearest first: doc_id, toxic and cosine over the words that
+    examples have. ``closest`` is the first of these cosines. Without toxic examples every score
     is 0. Columns of these names are replaced; ``text`` is returned unless ``keep_text`` is off.
     """
     docs = docs.drop("held_out", "score", "predicted", "evidence", "closest")
@@ -214,11 +229,14 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
     examples = stored(examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
     terms = _terms(examples)
     frequency, total = _frequencies(docs, terms)
-    learnt = examples.select("doc_id", "toxic", "text").orderBy("doc_id").toArrow()
-    toxic = learnt["toxic"].to_numpy()
+    learnt = _counted(examples, terms).orderBy("doc_id").toArrow()
+    ids, toxic = learnt["doc_id"].to_numpy(), learnt["toxic"].to_numpy()
     yes = int(toxic.sum())
     weights = totals.get(0, 0) / max(len(toxic) - yes, 1), totals.get(1, 0) / max(yes, 1)
-    index = Examples(*_TermIds(terms).count(learnt["text"]), toxic, np.log((2 + total) / (1 + frequency)), weights)
+    found = learnt["terms"].combine_chunks()
+    sizes = pc.list_value_length(found).to_numpy()
+    index = Examples(np.repeat(np.arange(len(ids)), sizes), found.flatten().to_numpy(),
+                     learnt["counts"].combine_chunks().flatten().to_numpy(), toxic, np.log((2 + total) / (1 + frequency)), weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _TermIds(terms)
@@ -226,10 +244,18 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
             for at in range(0, whole.num_rows, _DOCS_AT_ONCE):
                 batch = whole.slice(at, _DOCS_AT_ONCE)
                 counted = known.count(batch.column(batch.schema.get_field_index("text")))
-                scores, closest = zip(*index.score(*counted, batch.num_rows), strict=True)
-                evident = index.evident[counted[1]]
-                ends = np.searchsorted(counted[0][evident], np.arange(batch.num_rows + 1))
-                evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), terms.take(pa.array(counted[1][evident])))
+                own_ids = batch.column(batch.schema.get_field_index("doc_id")).fill_null(-1).to_numpy()
+                own = np.minimum(np.searchsorted(ids, own_ids), len(ids) - 1)
+                own = np.where(ids[own] == own_ids, own, -1) if len(ids) else np.full(len(own_ids), -1)
+                neighbours = list(index.nearest(*counted, batch.num_rows, own))
+                scores = [index.score(*n) for n in neighbours]
+                closest = [float(cosines[0]) if len(cosines) else 0.0 for _, cosines in neighbours]
+                rows, cosines = (np.concatenate(c) for c in zip(*neighbours, strict=True))
+                votes = pa.StructArray.from_arrays(
+                    [pa.array(ids[rows]), pa.array(toxic[rows], pa.int32()), pa.array(cosines, pa.float64())],
+                    names=["doc_id", "toxic", "cosine"])
+                ends = np.cumsum([0, *(len(n[0]) for n in neighbours)])
+                evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), votes)
                 kept = batch if keep_text else batch.drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [*kept.columns, pa.array(scores, pa.float64()), evidence, pa.array(closest, pa.float64())],
@@ -237,7 +263,7 @@ def score(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
                 )
 
     schema = widened((docs if keep_text else docs.drop("text")).schema,
-                     "score double, evidence array<string>, closest double")
+                     "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>, closest double")
     return docs.mapInArrow(run, schema).withColumns({
         "held_out": held_out(), "predicted": (F.col("score") >= THRESHOLD).cast("int"),
     })

@@ -247,7 +247,8 @@ def test_neighbours_are_exact():
     asked = rng.integers(1, 3, (50, 400)) * (rng.random((50, 400)) < 0.02)
     texts, terms = np.nonzero(asked)
     every = vectors(asked) @ vectors(counts).T
-    for own, (found, cosines) in zip(every, index.nearest(texts, terms, asked[texts, terms], 50), strict=True):
+    for own, (found, cosines) in zip(every, index.nearest(texts, terms, asked[texts, terms], 50,
+                                                              np.full(50, -1)), strict=True):
         assert len(found) == min(toxicity.NEIGHBOURS, (own > 0).sum())
         assert np.allclose(cosines, np.sort(own)[::-1][: len(found)])
         assert np.allclose(cosines, own[found])
@@ -273,7 +274,25 @@ def test_copies_and_missing_documents_take_no_place_among_examples(spark, monkey
     toxic = {i: " ".join(f"bad{i}x{k}" for k in range(30)) for i in range(20)}
     copies = {100 + i: "the same bad words in every copy" for i in range(300)}
     fine = {1000 + i: " ".join(f"good{i}x{k}" for k in range(30)) for i in range(20)}
-    docs = spark.createDataFrame([*toxic.items(), *copies.items(), *fine.items()], "doc_id long, text string")
+    asked = {2000 + i: text for i, text in toxic.items()}
+    docs = spark.createDataFrame([*toxic.items(), *copies.items(), *fine.items(), *asked.items()], "doc_id long, text string")
     labelled = [(i, 1) for i in [*toxic, *copies, *range(5000, 5300)]] + [(i, 0) for i in fine]
-    found = toxicity.score(docs, spark.createDataFrame(labelled, "doc_id long, toxic int")).collect()
-    assert all(r.closest > 0.99 and r.predicted == 1 for r in found if r.doc_id in toxic and not r.held_out)
+    found = {r.doc_id: r for r in toxicity.score(docs, spark.createDataFrame(labelled, "doc_id long, toxic int")).collect()}
+    for i in toxic:
+        if not found[i].held_out:
+            assert found[2000 + i].closest > 0.99 and found[2000 + i].predicted == 1
+            assert found[2000 + i].evidence[0].doc_id == i
+
+
+def test_a_label_has_no_part_in_its_own_score(spark):
+    """Made-up texts, of which one is labelled against all that resemble it: its score is the same either way."""
+    texts = [(i, f"{'awful' if i % 2 else 'lovely'} word{i % 4} w{i}") for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = {i: i % 2 for i, _ in texts}
+    scored = toxicity.score(docs, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")).collect()
+    assert all(n.doc_id != r.doc_id for r in scored for n in r.evidence)
+    assert all(r.predicted == r.doc_id % 2 for r in scored)
+    odd_one = next(r for r in scored if not r.held_out and r.doc_id % 2 == 0)
+    labels[odd_one.doc_id] = 1
+    again = toxicity.score(docs, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int"))
+    assert again.where(F.col("doc_id") == odd_one.doc_id).first().predicted == 0
