@@ -16,14 +16,25 @@ from roadflow.llm.tables import stored
 from roadflow.session import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, which no added column can replace."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True), *others).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    return _unpacked(quality.judge(_packed(docs)).where("kept"), docs.columns)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    return toxicity.score(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select(docs.columns)
+    scored = toxicity.score(_packed(docs), read_table(spark, sf_dir, "labels"))
+    return _unpacked(scored.where("predicted = 0"), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +52,12 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows without an id stay as they are.
     """
-    cleaned = repeated_passages.without_repeats(docs, others=[c for c in docs.columns if c not in ("doc_id", "text")])
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.where("n_removed = 0 or n_words > n_removed").withColumn("n_chars", length).select(
-        docs.columns).union(docs.where("doc_id is null"))
+    cleaned = repeated_passages.without_repeats(_packed(docs), others=["others"])
+    kept = cleaned.where("n_removed = 0 or n_words > n_removed")
+    counted = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+    columns = [F.coalesce(counted, F.col("others")[c]).alias(c) if c == "n_chars"
+               else c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns]
+    return kept.select(*columns).union(docs.where("doc_id is null"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
