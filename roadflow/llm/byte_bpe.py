@@ -3,7 +3,7 @@
 A text is split into words. A word's bytes start as parts of their own; the neighbours whose
 joint bytes have the lowest rank merge until none have a rank. The merges are folded over an
 array of parts, and ranks come from a map that is part of the plan, as a vocabulary has a fixed
-size. Frequent distinct words are folded once and their ids are looked up wherever they occur;
+size. Frequent distinct words are folded once, and tasks look up their ids wherever they occur;
 any other word is folded where it stands.
 
 Rank files hold one token a line: its bytes in base64, then its rank, which is its id.
@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 #: Contractions, letters, digits and signs, each with a space before it, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Places for frequent words in the plan, and the bytes of the longest: at most 32 MB of text.
-WORD_SLOTS, FREQUENT_BYTES = 1 << 19, 64
+#: Places for frequent words, and the bytes of the longest: at most 16 MB of text.
+WORD_SLOTS, FREQUENT_BYTES = 1 << 18, 64
 
 #: Longer words are merged outside the fold, whose time grows with the square of the length.
 FOLDED_BYTES = 1000
@@ -103,22 +105,6 @@ class _LiteralMap:
         return F.element_at(F.get(self.table, _slot(key, self.count)), key)
 
 
-class _FrequentWords:
-    """The ids of frequent words as a literal: of the words that share a slot, the most frequent one."""
-
-    def __init__(self, literals: _Literals, words: DataFrame, ids: Callable[[Column], Column]):
-        counts = words.where(F.octet_length("word") <= FREQUENT_BYTES).groupBy("word").count()
-        chosen = counts.groupBy(_slot(F.col("word"), WORD_SLOTS).alias("slot")).agg(
-            F.max_by("word", F.struct("count", "word")).alias("word"))
-        self.table = literals.slots(chosen.select("slot", F.struct("word", ids(F.col("word")).alias("ids")).alias("entry")),
-                                    WORD_SLOTS)
-
-    def __call__(self, word: Column) -> Column:
-        """The ids of ``word``, or null."""
-        entry = F.get(self.table, _slot(word, WORD_SLOTS))
-        return F.when(entry["word"] == word, entry["ids"])
-
-
 def _lines(spark, rank_file: str) -> DataFrame:
     with open(rank_file, encoding="ascii") as file:
         lines = F.explode(F.split(F.lit(file.read().strip()), "\n")).alias("line")
@@ -188,12 +174,50 @@ def _whole_words(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("whole words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
 
-def _long_word_ids(rank_file: str):
-    @F.pandas_udf("array<array<int>>")
-    def ids(words: pd.Series) -> pd.Series:
-        return words.map(lambda found: [_whole_words(rank_file).encode_ordinary(w) for w in found])
+def _frequent_words(words: DataFrame, ids: Callable[[Column], Column]) -> pa.Table:
+    """``word`` and ``ids`` of frequent words: of the words that share a slot, the most frequent one."""
+    counts = words.where(F.octet_length("word") <= FREQUENT_BYTES).groupBy("word").count()
+    chosen = counts.groupBy(_slot(F.col("word"), WORD_SLOTS).alias("slot")).agg(
+        F.max_by("word", F.struct("count", "word")).alias("word"))
+    return chosen.select("word", ids(F.col("word")).alias("ids")).toArrow()
+
+
+def _lists(values: pa.Array, sizes: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
 
-    return ids
+
+def _lookup(frequent: pa.Table, rank_file: str):
+    """Splits texts into words and looks up the frequent ones.
+
+    ``words`` has the other words of a text, and ``known`` the tokens before each of them and after the last.
+    """
+    pattern = SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
+
+    @F.arrow_udf("struct<known: array<array<int>>, words: array<string>>")
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = {word: np.array(ids, np.int32).tobytes() for word, ids in zip(*(c.to_pylist() for c in frequent.columns))}
+        find = regex.compile(pattern).findall
+        for texts in batches:
+            known, words, counts = [], [], []
+            for text in texts:
+                found = find(text.as_py() or "")
+                ids, start, before = list(map(tokens.get, found)), 0, len(words)
+                for place in [i for i, t in enumerate(ids) if t is None] if None in ids else ():
+                    word = found[place]
+                    if len(word.encode()) > FOLDED_BYTES:
+                        ids[place] = np.array(_whole_words(rank_file).encode_ordinary(word), np.int32).tobytes()
+                    else:
+                        known.append(b"".join(ids[start:place]))
+                        words.append(word)
+                        start = place + 1
+                known.append(b"".join(ids[start:]))
+                counts.append(len(words) - before)
+            values = pa.array(np.frombuffer(b"".join(known), np.int32))
+            yield pa.StructArray.from_arrays(
+                [_lists(_lists(values, [len(k) // 4 for k in known]), [n + 1 for n in counts]),
+                 _lists(pa.array(words, pa.string()), counts)], names=["known", "words"])
+
+    return split
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -203,21 +227,16 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     all others stay, whatever their names.
     """
     pattern = F.lit(SPLIT_PATTERN.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}"))
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, F.lit(0))
+    words = docs.select(F.explode(F.regexp_extract_all("text", pattern, F.lit(0))).alias("word"))
     kept = [c for c in docs.columns if c.lower() != "ids"]
-    rows = docs.select(F.struct(*kept).alias("row"), words.alias("words"))
-    rows = rows.withColumn("long", F.array_distinct(F.filter("words", lambda w: F.octet_length(w) > FOLDED_BYTES)))
-    rows = rows.withColumn("long", F.map_from_arrays("long", _long_word_ids(rank_file)("long")))
 
     with _Literals(docs.sparkSession) as literals:
         merges = _Merges(literals, rank_file)
-        known = _FrequentWords(literals, docs.select(F.explode(words).alias("word")), merges.ids)
-
-        def ids(word: Column) -> Column:
-            return F.coalesce(known(word), F.when(
-                F.octet_length(word) > FOLDED_BYTES, F.element_at("long", word)).otherwise(merges.ids(word)))
-
-        return rows.select("row", F.flatten(F.transform("words", ids)).alias("ids")).select("row.*", "ids")
+        split = _lookup(_frequent_words(words, merges.ids), rank_file)
+        rows = docs.select(F.struct(*kept).alias("row"), split("text").alias("parts"))
+        ids = F.flatten(F.zip_with("parts.known", "parts.words", lambda known, word: F.when(
+            word.isNull(), known).otherwise(F.concat(known, merges.ids(word)))))
+        return rows.select("row", ids.alias("ids")).select("row.*", "ids")
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
