@@ -24,7 +24,7 @@ from roadflow.llm.words import hash_spans, mix, text_blocks
 MAX_WORDS = 5
 
 #: Words whose phrases are sorted together, which bounds the memory of a task.
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 1_000_000
 _HASHED_BYTES = 1 << 20
 
 #: Pairs are counted by 32 bits of a hash, in this many ranges; the bitmap keeps 27 bits, or 16 MB.
