@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 #: Contractions, letters, digits and signs, each with a space before it, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Places for frequent words, and the bytes of the longest: at most 16 MB of text.
-WORD_SLOTS, FREQUENT_BYTES = 1 << 18, 64
+#: Places for frequent words, and the bytes of the longest: at most 64 MB of text.
+WORD_SLOTS, FREQUENT_BYTES = 1 << 20, 64
 
 #: Longer words are merged outside the fold, whose time grows with the square of the length.
 FOLDED_BYTES = 1000
@@ -156,11 +157,12 @@ class _Merges:
     def _step(self, parts: Column, _: Column) -> Column:
         """Do the merge of the lowest rank, if there is one."""
         def merge(place: Column) -> Column:
-            lowest = F.get(parts, place)
+            lowest, before = F.get(parts, place), F.get(parts, place - 1)
             made = F.shiftright(lowest, 2 * _FIELD)
-            return F.transform(F.filter(parts, lambda _, i: i != place + 1), lambda p, i: F.when(
-                i == place, self._part(_start(lowest), made, _token(F.get(parts, place + 2)))).when(
-                i == place - 1, self._part(_start(p), _token(p), made)).otherwise(p))
+            pair = F.array(self._part(_start(lowest), made, _token(F.get(parts, place + 2))))
+            rest = F.slice(parts, place + 3, F.size(parts))
+            return F.when(place == 0, F.concat(pair, rest)).otherwise(F.concat(
+                F.slice(parts, F.lit(1), place - 1), F.array(self._part(_start(before), _token(before), made)), pair, rest))
 
         lowest = F.array_min(parts)
         place = (F.array_position(parts, lowest) - 1).cast("int")
@@ -195,7 +197,10 @@ def _lookup(frequent: pa.Table, rank_file: str):
 
     @F.arrow_udf("struct<known: array<array<int>>, words: array<string>>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {word: np.array(ids, np.int32).tobytes() for word, ids in zip(*(c.to_pylist() for c in frequent.columns))}
+        tokens = {}
+        for batch in frequent.to_batches(10_000):
+            ids, ends = batch.column(1).flatten().to_numpy().tobytes(), np.cumsum([0, *pc.list_value_length(batch.column(1)).to_numpy()]) * 4
+            tokens |= {word: ids[a:b] for word, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:])}
         find = regex.compile(pattern).findall
         for texts in batches:
             known, words, counts = [], [], []
