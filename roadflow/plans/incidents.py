@@ -56,12 +56,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_messages")
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs.incident_observations(_messages(spark, data_dir))
 
 
 def lifecycle_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.incident_lifecycle(_observations(spark, data_dir))
+    return ops.incident_lifecycle(incident_observations(spark, data_dir))
 
 
 def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _observations(spark, data_dir).distinct()
+    return incident_observations(spark, data_dir).distinct()
 
 
 # Reference SQL (DuckDB) for the version history, over the raw message table.
@@ -120,7 +120,7 @@ CHANGE_BATCH_END = "2018-08-01 00:00:00"
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.change_sets(_observations(spark, data_dir),
+    return ops.change_sets(incident_observations(spark, data_dir),
                            F.lit(CHANGE_BATCH_START).cast("timestamp_ntz"),
                            F.lit(CHANGE_BATCH_END).cast("timestamp_ntz"))
 
@@ -162,7 +162,7 @@ def incidents_opened_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open incidents last listed more than a day before the feed's latest poll."""
-    state = ops.lifecycle_state(_observations(spark, data_dir))
+    state = ops.lifecycle_state(incident_observations(spark, data_dir))
     feed_end = state.select(F.max("last_seen")).scalar()
     hours = micros_between(F.col("last_seen"), feed_end) / F.lit(3_600_000_000.0)
     return (state.filter(F.col("last_closed").isNull() & F.col("last_seen").isNotNull())

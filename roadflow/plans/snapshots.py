@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.schemas import INCIDENT_TOPIC, STATUS_TOPIC
@@ -66,8 +66,6 @@ def red_road_length(spark: SparkSession, data_dir: str) -> DataFrame:
     Per snapshot: segments, total and red kilometres (colour compared
     case-insensitively to #FF0000) and the red share of the length.
     """
-    from pyspark.sql import Window
-
     from roadflow.functions.geo import haversine_m
 
     pts = snap.traffic_points(read_table(spark, data_dir, "status_snapshots"))
@@ -91,3 +89,36 @@ def segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reports"), F.count(F.when(is_red, 1)).alias("red"),
         F.count(F.when(F.col("color").isNull(), 1)).alias("uncoloured"),
     ).withColumn("red_share", F.col("red") / F.col("reports"))
+
+
+def unchanged_feed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a feed delivered the same document again and again, as failed downloads do.
+
+    Runs of equal documents are found within each day first. Only a day's first and last run can go on
+    in another day, so no more than these meet in one task.
+    """
+    periods = None
+    for feed, classify in (("status", snap.classify_status_snapshots), ("incident", snap.classify_incident_snapshots)):
+        snapshots = read_table(spark, data_dir, f"{feed}_snapshots")
+        order = Window.partitionBy("day").orderBy("seq")
+        rows = snapshots.select(F.to_date("fetched_at").alias("day"), F.struct("fetched_at", "file_path").alias("seq"),
+                                F.sha2("xml", 256).alias("digest"))
+        new = (~F.col("digest").eqNullSafe(F.lag("digest").over(order))).cast("int")
+        runs = rows.withColumn("new", new).withColumn("run", F.sum("new").over(order)).groupBy("day", "run", "digest").agg(
+            F.min("seq").alias("first"), F.max("seq").alias("last"), F.count("*").alias("documents"))
+        runs = runs.withColumn("inner", (F.col("run") > 1) & (F.col("run") < F.max("run").over(Window.partitionBy("day"))))
+
+        order = Window.orderBy("first")
+        going_on = F.col("digest").eqNullSafe(F.lag("digest").over(order)) & (F.col("day") != F.lag("day").over(order))
+        edges = runs.filter("not inner").withColumn("new", F.when(going_on, 0).otherwise(1)).withColumn(
+            "run", F.sum("new").over(order)).groupBy("run").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("documents").alias("documents"))
+        columns = ["first", "last", "documents"]
+        found = runs.filter("inner").select(columns).union(edges.select(columns)).filter("documents > 1")
+        found = found.select(F.col("first.file_path").alias("first_file"), F.col("first.fetched_at").alias("start"),
+                             F.col("last.fetched_at").alias("end"), "documents")
+        asked = snapshots.join(found, F.col("file_path") == F.col("first_file"), "left_semi")
+        status = classify(asked).select("feed", F.col("file_path").alias("first_file"), "status")
+        found = found.join(status, "first_file").select("feed", "first_file", "start", "end", "documents", "status")
+        periods = found if periods is None else periods.union(found)
+    return periods

@@ -139,6 +139,25 @@ def segment_reports(snapshots: DataFrame) -> DataFrame:
                        strip_spaces(F.col("seg.Color")).alias("color")).filter(F.col("points") > 0)
 
 
+def drawn_links(snapshots: DataFrame) -> DataFrame:
+    """One row for each two different neighbouring points of a reported segment: ``a`` and ``b``.
+
+    Each has lat_text, lon_text and ``node``, both joined by a comma. A position without a
+    coordinate separates its neighbours.
+    """
+    df = classify_status_snapshots(snapshots).filter(F.col("status") == "ok")
+    segs = df.select(F.explode(F.col("_doc.Estado_trafico")).alias("seg"))
+
+    def point(p: Column) -> Column:
+        lat, lon = strip_spaces(p["Latitud"]), strip_spaces(p["Longitud"])
+        return F.when(_has_coordinates(p), F.struct(
+            F.concat(lat, F.lit(","), lon).alias("node"), lat.alias("lat_text"), lon.alias("lon_text")))
+
+    line = segs.select(F.transform("seg.Posicion", point).alias("line")).filter(F.size("line") > 1)
+    links = F.zip_with("line", F.slice("line", F.lit(2), F.size("line")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return line.select(F.inline(links)).filter(F.col("a.node") != F.col("b.node"))
+
+
 def snapshot_incidents(snapshots: DataFrame) -> DataFrame:
     """One observation row per listed incident, numbered from 1 in document order."""
     df = classify_incident_snapshots(snapshots).filter(F.col("status") == "ok")
