@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.components import components
-from roadflow.llm.tables import stored
 from roadflow.llm.words import hash_windows, hash_words
+from roadflow.operators.graphs import components
+from roadflow.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75

@@ -1,28 +1,17 @@
-"""Reading the text tables and keeping intermediate results where all executors reach them."""
+"""Reading the text tables and widening their schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadflow.session import read_table, work_dir
+from roadflow.session import read_table
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared folder and read it back.
-
-    Later steps start from the files: they survive the loss of an executor, and nothing
-    before them runs again.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def widened(schema: StructType, fields: str) -> StructType:
     """``schema`` with more fields, given as in a CREATE TABLE statement."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])
