@@ -6,6 +6,7 @@ from itertools import groupby, pairwise
 from pyspark.sql import functions as F
 
 from roadflow.operators import graphs, spatial as ops
+from roadflow.operators.joins import salted_join
 from roadflow.plans import incidents, snapshots, spatial
 from tests.test_reports import hav
 
@@ -76,6 +77,20 @@ def test_chains_of_incidents_brute_force(spark):
         assert (row.root, row.depth) == (node, depth)
 
 
+def test_repeated_rows_are_not_broadcast(spark, scratch_dir):
+    # Made up: small as a file, so that Spark would broadcast it, but every incident lasts for years.
+    spark.range(50).selectExpr("string(id) AS incident_id", "40D + id AS lat", "-3D AS lon", "timestamp_ntz'2018-05-01 22:00' AS start",
+                               "timestamp_ntz'2022-05-01 22:00' AS end").write.parquet(f"{scratch_dir}/spans")
+    spans = spark.read.parquet(f"{scratch_dir}/spans")
+    joined = salted_join(spans, spans.select("incident_id", F.col("lat").alias("place")), ["incident_id"], F.col("lat"))
+    parents = ops.preceding_incidents(spans, 500.0)
+    assert joined.count() == 50 and parents.count() == 0
+    for table in (joined, parents):
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+        repeated = [part for part in plan.split("BroadcastHashJoin")[1:] if "LeftAnti" not in part.split("\n")[0]]
+        assert "SortMergeJoin" in plan and not repeated
+
+
 def test_secondary_incidents_cover_all_placed_incidents(spark, sf_dir):
     got = spatial.secondary_incidents(spark, sf_dir).collect()
     known = incidents.incident_lifecycle(spark, sf_dir).filter(
