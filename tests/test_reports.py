@@ -71,6 +71,23 @@ def test_incidents_near_congestion_brute_force(spark, sf_dir):
     assert got == expected
 
 
+def test_red_points_near_incidents_that_never_end(spark, monkeypatch):
+    # Made up: one red point for 3,000 minutes and another one every second minute, beside 40 open incidents.
+    monkeypatch.setattr(spatial.ops, "_BLOCK", 5_000)
+    red = spark.range(3000).selectExpr("40D AS lat", "-3D AS lon", "id").union(
+        spark.range(0, 3000, 2).selectExpr("40.001D", "-3D", "id")).selectExpr(
+        "lat", "lon", "timestampadd(MINUTE, id, timestamp_ntz'2018-05-01 00:00') AS observed_at", "2L AS messages")
+    intervals = spark.range(40).selectExpr(
+        "string(id) AS incident_id", "40.0005D AS lat", "-3D AS lon", "timestampadd(MINUTE, id, timestamp_ntz'2018-05-01 00:00') AS start",
+        "IF(id = 7, timestamp_ntz'9999-12-31 00:00', IF(id = 8, timestamp_ntz'2018-05-01 00:10', NULL)) AS end")
+    found = spatial.ops.incidents_near_red_points(intervals, red, 500.0)
+    start = pd.Timestamp("2018-05-01")
+    expected = {(str(i), 2 * (3000 - i + (3000 - i) // 2), 3000 - i, start + pd.Timedelta(minutes=i)) for i in range(40) if i != 8}
+    assert {tuple(r) for r in found.collect()} == expected | {("8", 6, 2, start + pd.Timedelta(minutes=8))}
+    # A row for each pair of incident and message would make this join the larger, the longer incidents last.
+    assert "Join" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_approximate_reports_within_bounds(spark, sf_dir):
     pts = traffic.points(spark, sf_dir).filter("observed_at is not null")
     exact = {r.day: (r.n, r.m) for r in pts.groupBy(F.to_date("observed_at").alias("day")).agg(
