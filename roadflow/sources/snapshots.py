@@ -54,7 +54,7 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, zone
                      F.col("value").alias("xml"))
 
 
-def read_landed_snapshots(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+def read_landed_snapshots(spark: SparkSession, path: str, files_per_trigger: int = 10_000) -> DataFrame:
     """Stream the files that :func:`roadflow.sinks.snapshots.land_snapshots` wrote, each one whole.
 
     Their folders tell where and when a document was downloaded, however late its file is read.

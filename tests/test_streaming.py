@@ -189,6 +189,14 @@ def test_landed_documents_become_messages(spark, sf_dir, scratch_dir):
     assert sent["EstadoTrafico"] == expected
 
 
+def test_small_documents_land_from_many_tasks(spark, scratch_dir):
+    # Documents made up for the test, small enough for adaptive execution to give them all to one task.
+    rows = [(f"{i}.xml", dt.datetime(2018, 3, 1), "<Incidencias/>") for i in range(100)]
+    land_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{scratch_dir}/landing")
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/landing") for name in names if name.startswith("part-")]
+    assert len(files) == 100 and len({name.split("-")[1] for name in files}) > 4
+
+
 def test_documents_landing_late_are_sent_once_and_bad_ones_listed(spark, scratch_dir):
     # Documents made up for the test.
     good = "<Incidencias><Incidencia><Identificador>I1</Identificador></Incidencia></Incidencias>"
