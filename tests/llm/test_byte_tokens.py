@@ -9,7 +9,7 @@ from roadflow.llm import byte_bpe
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-# Texts made up for the test: odd spaces, scripts, runs and words too long for the fold.
+# Texts made up for the test: odd spaces, scripts, runs and very long words.
 TEXTS = [
     "Hello  world\n\n  it's a  test, isn't it?", "", None, "x" * 3000 + " aaaaaaa " + "ab" * 700, "　 a\u0085b ​ c",
     "日本語のテキスト、これは長い文字列です。", "👩‍👩‍👧 ñandú <|endoftext|> I'LL don't", " " * 2000 + "z", "123456 78٣", "\x00\x1c x",
@@ -38,3 +38,17 @@ def test_other_columns_stay_and_an_empty_table_gives_no_rows(spark):
     row = byte_bpe.encode(rows, RANKS).first()
     assert (row.long, row.words) == (7, "w") and row.ids == library().encode_ordinary("a b")
     assert byte_bpe.decode(byte_bpe.encode(rows.limit(0), RANKS), RANKS).count() == 0
+
+
+def test_building_a_plan_runs_no_job_and_brings_no_words_to_the_driver(spark):
+    """Made-up ids: null ones, none, and two that no token has."""
+    texts = spark.range(3).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    ids = spark.createDataFrame([(1, None), (2, []), (3, [None, 10**6, -1, *library().encode_ordinary("a b")])], "doc_id long, ids array<int>")
+    spark.sparkContext.setJobGroup("byte tokens", "plans of byte-level tokens")
+    try:
+        encoded, decoded = byte_bpe.decode(byte_bpe.encode(texts, RANKS), RANKS), byte_bpe.decode(ids, RANKS)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("byte tokens")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.doc_id: bytes(r.decoded) for r in encoded.collect()} == {i: b"word%d" % i for i in range(3)}
+    assert {r.doc_id: bytes(r.decoded) for r in decoded.collect()} == {1: b"", 2: b"", 3: b"a b"}
